@@ -274,3 +274,96 @@ def dataset_profile(spark, root):
 
 def table_shape(spark, root):
     return Q.table_shape(curated_trips(spark, root))
+
+
+# Landed trip files.
+
+
+def _feed_lines(spark, root):
+    from ridelens.sources.tables import read_table
+
+    return read_table(spark, root, "trip_feed_lines")
+
+
+def ingest_trip_files(spark, root):
+    from ridelens.sources.feed import ingest_trip_files as ingest
+
+    return ingest(_feed_lines(spark, root))
+
+
+def feed_file_audit(spark, root):
+    from ridelens.sources.feed import feed_file_audit as audit
+
+    return audit(_feed_lines(spark, root))
+
+
+# Stores, exports and published reports. These write below a fresh folder
+# in the session's checkpoint folder and return what reads back.
+
+
+def _scratch(spark, purpose):
+    from ridelens.session import scratch_folder
+
+    return scratch_folder(spark, purpose)
+
+
+def store_curated_trips(spark, root):
+    from ridelens.sources.store import store_curated_trips as store
+
+    return store(curated_trips(spark, root), _scratch(spark, "trips"))
+
+
+def row_audit(spark, root):
+    stored = store_curated_trips(spark, root)
+    return Q.row_audit(raw_trips(spark, root), stored)
+
+
+def export_raw_trips_csv(spark, root):
+    from ridelens.sources.csv_files import export_raw_trips_csv as export
+
+    return export(raw_trips(spark, root), _scratch(spark, "raw-csv"))
+
+
+def publish_reports(spark, root):
+    from ridelens.plans.publish import publish_reports as publish
+
+    return publish(curated_trips(spark, root), _scratch(spark, "reports"))
+
+
+def run_trip_etl(spark, root):
+    from ridelens.plans.publish import run_trip_etl as etl
+
+    return etl(spark, _feed_lines(spark, root), _scratch(spark, "etl"))
+
+
+# Reports stored by earlier runs.
+
+
+def _report_lines(spark, root):
+    from ridelens.sources.tables import read_table
+
+    return read_table(spark, root, "report_lines")
+
+
+def load_stored_reports(spark, root):
+    from ridelens.operators.stored import load_stored_reports as load
+
+    return load(_report_lines(spark, root))
+
+
+def stored_leaderboard_summary(spark, root):
+    from ridelens.operators.stored import stored_leaderboard_summary as summary
+
+    return summary(_report_lines(spark, root))
+
+
+def stored_revenue_trend(spark, root):
+    from ridelens.operators.stored import stored_revenue_trend as trend
+
+    return trend(_report_lines(spark, root))
+
+
+def stored_report_reconciliation(spark, root):
+    from ridelens.operators.stored import stored_report_reconciliation as reconcile
+
+    return reconcile(_report_lines(spark, root))

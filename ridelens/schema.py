@@ -87,3 +87,27 @@ REPORT_NAMES = (
     "vendor_comparison",
     "business_summary",
 )
+
+# Column layout of each published report.
+REPORT_SCHEMAS = {
+    "city_revenue_analysis": "city string, trip_count bigint, total_revenue double, "
+    "avg_revenue_per_trip double, avg_distance_km double, total_distance_km double",
+    "peak_hours_analysis": "hour int, trip_count bigint, hourly_revenue double, avg_fare double, time_of_day string",
+    "fare_per_km_analysis": "city string, avg_fare_per_km double, min_fare_per_km double, "
+    "max_fare_per_km double, trip_count bigint",
+    "payment_type_analysis": "payment_type string, trip_count bigint, percentage double, "
+    "total_revenue double, avg_transaction_value double",
+    "distance_category_analysis": "distance_category string, trip_count bigint, avg_distance double, "
+    "avg_fare double, avg_duration_min double, total_revenue double",
+    "top_drivers": "driver_id string, total_trips bigint, total_revenue double, "
+    "avg_revenue_per_trip double, avg_rating double, total_distance_km double",
+    "time_of_day_analysis": "time_of_day string, trip_count bigint, total_revenue double, "
+    "avg_fare double, avg_distance double",
+    "rate_code_analysis": "rate_code int, rate_type string, trip_count bigint, avg_fare double, total_revenue double",
+    "monthly_trends": "month int, trip_count bigint, monthly_revenue double, avg_fare double, "
+    "active_drivers bigint, active_riders bigint",
+    "vendor_comparison": "vendor_id int, vendor_name string, trip_count bigint, total_revenue double, "
+    "avg_fare double, avg_rating double, avg_distance double",
+    "business_summary": "total_trips bigint, cities_covered bigint, total_drivers bigint, total_riders bigint, "
+    "total_revenue double, avg_fare double, avg_distance double, avg_duration_min double, avg_rating double",
+}
