@@ -367,3 +367,33 @@ def stored_report_reconciliation(spark, root):
     from ridelens.operators.stored import stored_report_reconciliation as reconcile
 
     return reconcile(_report_lines(spark, root))
+
+
+# Running reports fed by the raw trips table read as a stream.
+
+
+def _running(spark, root, report):
+    from ridelens.schema import RAW_SCHEMA
+    from ridelens.streaming.reports import READERS, start_running_report
+
+    base = _scratch(spark, f"running-{report}")
+    source = spark.readStream.schema(RAW_SCHEMA).parquet(f"{root.rstrip('/')}/{{trip_records.parquet}}")
+    query = start_running_report(source, report, f"{base}/totals", f"{base}/checkpoint")
+    query.awaitTermination()
+    return READERS[report](spark, f"{base}/totals")
+
+
+def stream_city_revenue(spark, root):
+    return _running(spark, root, "city_revenue")
+
+
+def stream_hourly_demand(spark, root):
+    return _running(spark, root, "hourly_demand")
+
+
+def stream_monthly_trends(spark, root):
+    return _running(spark, root, "monthly_trends")
+
+
+def stream_business_summary(spark, root):
+    return _running(spark, root, "business_summary")

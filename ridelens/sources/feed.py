@@ -25,19 +25,28 @@ HEADER_TEXT = ",".join(RAW_COLUMNS)
 HEADER, BLANK, DATA, REJECTED = "header", "blank", "data", "rejected"
 
 
+def _materialize(df: DataFrame, column: Column) -> DataFrame:
+    """Add a computed column through a one-row generator. Later projections
+    then read the computed value instead of the optimizer copying its
+    expression into each of them, which keeps each line's regular
+    expressions evaluated once and the generated code within the JVM's
+    method size limit when parsing and curation form one stage."""
+    return df.select("*", F.inline(F.array(F.struct(column))))
+
+
 def classify_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     """Add `clean` (the line without CR, BOM and EOF byte), `fields` (its
     raw fields) and `kind`: header, blank, data (exactly 20 fields) or
     rejected."""
-    cleaned = lines.withColumn("clean", clean_line(line))
-    fields = split_fields("clean")
+    cleaned = _materialize(lines, clean_line(line).alias("clean"))
+    cleaned = _materialize(cleaned, split_fields("clean").alias("fields"))
     kind = (
         F.when(F.col("clean") == F.lit(""), F.lit(BLANK))
         .when(F.col("clean") == F.lit(HEADER_TEXT), F.lit(HEADER))
         .when(F.size("fields") == F.lit(len(RAW_COLUMNS)), F.lit(DATA))
         .otherwise(F.lit(REJECTED))
     )
-    return cleaned.withColumn("fields", fields).withColumn("kind", kind)
+    return cleaned.withColumn("kind", kind)
 
 
 def _typed(field: Column, dtype: T.DataType) -> Column:
@@ -56,7 +65,7 @@ def ingest_trip_files(lines: DataFrame, keys=("file_name", "line_no")) -> DataFr
     `quarantined_lines`."""
     data = classify_lines(lines).filter(F.col("kind") == F.lit(DATA))
     cols = [_typed(F.get(F.col("fields"), i), dtype).alias(name) for i, (name, dtype) in enumerate(RAW_FIELDS)]
-    return data.select(*cols, *[F.col(k) for k in keys])
+    return data.select(F.inline(F.array(F.struct(*cols, *[F.col(k) for k in keys]))))
 
 
 def quarantined_lines(lines: DataFrame, keys=("file_name", "line_no")) -> DataFrame:
