@@ -46,6 +46,10 @@ def read_trips_csv(
     types, which costs an extra pass over the files)."""
     reader = (
         spark.read.options(**_OPTIONS)
+        # The parser gives an unquoted empty field the null marker and a
+        # quoted one the empty value; a marker that text never holds keeps
+        # NULL and empty text apart.
+        .option("nullValue", "\u0000")
         .option("emptyValue", "")
         .option("multiLine", "true")
         .option("mode", "PERMISSIVE")
