@@ -52,15 +52,66 @@ def round_half_up(value, places: int = 2) -> Column:
     return F.round(as_column(value), places).cast("double")
 
 
+# Values written with at most two decimals and below this magnitude take a
+# fast path in whole cents held in 64-bit integers and doubles; every
+# intermediate stays below 2**53, so the fast path is as exact as the
+# decimal one, which handles all other values.
+FAST_LIMIT = 1e10
+
+
+def cents(value) -> Column:
+    """The value times 100, to the nearest whole number (as a double)."""
+    return F.rint(as_column(value) * F.lit(100.0))
+
+
+def in_cents(value) -> Column:
+    """True when the value is a whole number of cents within the fast
+    range; false for NaN and infinity, NULL for NULL."""
+    c = as_column(value)
+    return (F.abs(c) < F.lit(FAST_LIMIT)) & (cents(c) / F.lit(100.0) == c)
+
+
+def exact_sum(value) -> Column:
+    """Aggregate: the exact sum of a double column as a decimal (NULL and
+    NaN left out; NULL when no value is left). Whole cents are summed as
+    64-bit integers and only other values as decimals."""
+    c = as_column(value)
+    ok = in_cents(c)
+    fast = F.sum(F.when(ok, cents(c).cast("long")))
+    slow = F.sum(F.when(~ok, exact(c)))
+    fast_dec = F.coalesce(fast, F.lit(0)).cast("decimal(38,0)") / F.lit(100)
+    total = fast_dec + F.coalesce(slow, F.lit(0).cast("decimal(24,6)"))
+    return F.when(F.count(F.when(ok, c)) + F.count(F.when(~ok, exact(c))) > 0, total)
+
+
+def exact_count(value) -> Column:
+    """Aggregate: the number of values `exact_sum` adds up."""
+    c = as_column(value)
+    ok = in_cents(c)
+    return F.count(F.when(ok, c)) + F.count(F.when(~ok, exact(c)))
+
+
 def money_sum(value, places: int = 2) -> Column:
     """Aggregate: exact sum of a double column, rounded half-up."""
-    return round_half_up(F.sum(exact(value)), places)
+    return round_half_up(exact_sum(value), places)
 
 
 def money_mean(value, places: int = 2) -> Column:
     """Aggregate: exact mean of the non-NULL, non-NaN values, rounded half-up."""
-    e = exact(value)
-    return half_up_div(F.sum(e), F.count(e), places)
+    return half_up_div(exact_sum(value), exact_count(value), places)
+
+
+def ratio_half_up(numerator, denominator, places: int = 2) -> Column:
+    """Row-wise numerator / denominator of two doubles, computed from their
+    written values and rounded half-up; NULL unless the denominator is
+    positive and both are numbers."""
+    a, b = as_column(numerator), as_column(denominator)
+    scale = float(10**places)
+    fast = F.signum(a) * F.floor(
+        (F.lit(2 * scale) * F.abs(cents(a)) + cents(b)) / (F.lit(2.0) * cents(b))
+    ) / F.lit(scale)
+    ok = in_cents(a) & in_cents(b) & (b > 0)
+    return F.when(ok, fast).otherwise(half_up_div(exact(a), exact(b), places))
 
 
 def whole_seconds(minutes) -> Column:

@@ -14,8 +14,21 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A stored Parquet table of a data folder."""
-    return spark.read.parquet(table_path(root, name))
+    """A stored Parquet table of a data folder, spread over the session's
+    cores when its files split into fewer scan tasks (see `spread`)."""
+    return spread(spark.read.parquet(table_path(root, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the session's default parallelism when the
+    input has fewer partitions than that, as a small file written as one
+    row group does; the per-row parsing and curation that follow then use
+    every core. A large input already has many more scan tasks than cores
+    and is returned unchanged, without a shuffle."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def read_raw_trips(spark: SparkSession, root: str, name: str = "trip_records") -> DataFrame:
