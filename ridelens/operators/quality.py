@@ -184,3 +184,20 @@ def table_shape(df: DataFrame) -> DataFrame:
         for i, f in enumerate(fields)
     ]
     return df.agg(F.count(F.lit(1)).alias("n")).select(F.inline(F.array(*rows)))
+
+
+def duplicate_trip_audit(raw: DataFrame, key: str = "trip_id") -> DataFrame:
+    """Trip ids reported more than once: rows, distinct versions (rows that
+    differ in any column) and exact copies (rows minus versions), most
+    repeated first. Rows without an id are left out. Two grouped
+    aggregations, both partially aggregated before their shuffle."""
+    versions = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies")).filter(F.col(key).isNotNull())
+    per_id = versions.groupBy(key).agg(
+        F.sum("copies").alias("rows"),
+        F.count(F.lit(1)).alias("versions"),
+    )
+    return (
+        per_id.filter(F.col("rows") > 1)
+        .select(key, "rows", "versions", (F.col("rows") - F.col("versions")).alias("exact_copies"))
+        .orderBy(F.desc("rows"), F.asc(key))
+    )

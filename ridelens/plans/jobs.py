@@ -397,3 +397,13 @@ def stream_monthly_trends(spark, root):
 
 def stream_business_summary(spark, root):
     return _running(spark, root, "business_summary")
+
+
+def quarantined_feed_lines(spark, root):
+    from ridelens.sources.feed import quarantined_lines
+
+    return quarantined_lines(_feed_lines(spark, root))
+
+
+def duplicate_trip_audit(spark, root):
+    return Q.duplicate_trip_audit(raw_trips(spark, root))

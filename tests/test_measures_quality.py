@@ -162,3 +162,23 @@ def test_preview(spark, sf0001):
     ids = [r.trip_id for r in jobs.curated_trips(spark, sf0001).collect() if r.trip_id is not None]
     assert [r.trip_id for r in rows] == sorted(ids)[:10]
     assert len(rows[0]) == 7
+
+
+def test_duplicate_trip_audit_against_pandas(spark, odd_dir):
+    raw = jobs.raw_trips(spark, odd_dir)
+    pdf = raw.toPandas()
+    got = {r.trip_id: (r.rows, r.versions, r.exact_copies) for r in jobs.duplicate_trip_audit(spark, odd_dir).collect()}
+    ids = pdf[pdf["trip_id"].notna()]
+    counts = ids.groupby("trip_id").size()
+    repeated = counts[counts > 1]
+    assert set(got) == set(repeated.index)
+    for tid, n in list(repeated.items())[:50]:
+        versions = len({tuple("NaN" if isinstance(v, float) and v != v else v for v in row) for row in ids[ids["trip_id"] == tid].itertuples(index=False)})
+        assert got[tid] == (n, versions, n - versions)
+
+
+def test_quarantined_feed_lines(spark, sf001):
+    rows = jobs.quarantined_feed_lines(spark, sf001).collect()
+    audit = jobs.feed_file_audit(spark, sf001).collect()
+    assert len(rows) == sum(r.rejected_lines for r in audit)
+    assert all(r.field_count != 20 for r in rows)
