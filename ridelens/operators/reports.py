@@ -6,15 +6,31 @@ input partition before the shuffle, so a key holding a third of all trips
 hot task. Sums are exact decimals and means are rounded half-up once (see
 `ridelens.functions.exact`), so results do not depend on partitioning.
 Output order is part of each report; ties are broken by the group key.
+
+Most reports are a final projection of grouped exact totals (sums and
+counts per group). Computed directly, the totals come from the trips;
+when the whole report set is published, they roll up from one small trip
+cube built in a single pass, so the trips are read once for eight reports.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.functions.columns import literal_lookup
-from ridelens.functions.exact import minutes_mean, money_mean, money_sum
+from ridelens.functions.exact import (
+    exact_count,
+    exact_sum,
+    half_up_div,
+    minutes_mean,
+    money_mean,
+    money_sum,
+    round_half_up,
+    whole_seconds,
+)
 from ridelens.operators.curate import hour_band
 from ridelens.operators.ordering import order_by_levels, top_k
 from ridelens.operators.windows import share_of_total
@@ -29,71 +45,247 @@ def _trips(name: str = "trip_count") -> Column:
     return F.count(F.lit(1)).alias(name)
 
 
-def city_revenue_analysis(trips: DataFrame) -> DataFrame:
-    """Revenue, trips and distance per city, largest revenue first."""
-    report = trips.groupBy("city").agg(
-        _trips(),
-        money_sum("total_amount").alias("total_revenue"),
-        money_mean("total_amount").alias("avg_revenue_per_trip"),
-        money_mean("distance_km").alias("avg_distance_km"),
-        money_sum("distance_km").alias("total_distance_km"),
+# Trip columns whose exact sums and counts the totals keep, by short name.
+_MEASURE_COLUMNS = {"total": "total_amount", "km": "distance_km", "fare": "fare_amount", "stars": "rating_filled"}
+
+
+def _partials(measures: Sequence[str]) -> list[Column]:
+    out = [F.count(F.lit(1)).alias("trips")]
+    for m in measures:
+        if m == "secs":
+            s = whole_seconds("trip_duration_minutes")
+            out += [F.sum(s).alias("secs_sum"), F.count(s).alias("secs_n")]
+        elif m == "fpk":
+            v = F.when(F.col("fare_per_km") > 0, F.col("fare_per_km"))
+            out += [
+                exact_sum(v).alias("fpk_sum"),
+                exact_count(v).alias("fpk_n"),
+                F.min(v).alias("fpk_min"),
+                F.max(v).alias("fpk_max"),
+            ]
+        else:
+            out += [exact_sum(_MEASURE_COLUMNS[m]).alias(f"{m}_sum"), exact_count(_MEASURE_COLUMNS[m]).alias(f"{m}_n")]
+    return out
+
+
+def totals(trips: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Per group of `keys`: trips, and the exact sum and count of each
+    measure (total, km, fare, stars, secs for whole seconds of duration,
+    fpk for positive fare per km with its least and greatest value)."""
+    return trips.groupBy(*keys).agg(*_partials(measures))
+
+
+def rollup(fine: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Totals of a coarser grouping, added up from finer totals. Exact sums
+    and counts add up without any rounding, so the result equals `totals`
+    computed from the trips."""
+    aggs = [F.sum("trips").alias("trips")]
+    for m in measures:
+        aggs += [F.sum(f"{m}_sum").alias(f"{m}_sum"), F.sum(f"{m}_n").alias(f"{m}_n")]
+        if m == "fpk":
+            aggs += [F.min("fpk_min").alias("fpk_min"), F.max("fpk_max").alias("fpk_max")]
+    return fine.groupBy(*keys).agg(*aggs)
+
+
+def _sum(m: str) -> Column:
+    return round_half_up(F.col(f"{m}_sum"), 2)
+
+
+def _mean(m: str) -> Column:
+    if m == "secs":
+        return half_up_div(F.col("secs_sum"), F.col("secs_n") * F.lit(60), 2)
+    return half_up_div(F.col(f"{m}_sum"), F.col(f"{m}_n"), 2)
+
+
+def _count() -> Column:
+    return F.col("trips").cast("long").alias("trip_count")
+
+
+def _city_revenue(t: DataFrame) -> DataFrame:
+    report = t.select(
+        "city",
+        _count(),
+        _sum("total").alias("total_revenue"),
+        _mean("total").alias("avg_revenue_per_trip"),
+        _mean("km").alias("avg_distance_km"),
+        _sum("km").alias("total_distance_km"),
     )
     return top_k(report, "total_revenue", tie_break=["city"])
 
 
+def _peak_hours(t: DataFrame) -> DataFrame:
+    return t.select(
+        F.col("pickup_hour").alias("hour"),
+        _count(),
+        _sum("total").alias("hourly_revenue"),
+        _mean("total").alias("avg_fare"),
+        hour_band("pickup_hour").alias("time_of_day"),
+    ).orderBy(F.asc_nulls_last("hour"))
+
+
+def _fare_per_km(t: DataFrame) -> DataFrame:
+    report = t.filter(F.col("fpk_n") > 0).select(
+        "city",
+        _mean("fpk").alias("avg_fare_per_km"),
+        F.col("fpk_min").alias("min_fare_per_km"),
+        F.col("fpk_max").alias("max_fare_per_km"),
+        F.col("fpk_n").cast("long").alias("trip_count"),
+    )
+    return top_k(report, "avg_fare_per_km", tie_break=["city"])
+
+
+def _payment_types(t: DataFrame) -> DataFrame:
+    report = t.select(
+        "payment_type",
+        _count(),
+        _sum("total").alias("total_revenue"),
+        _mean("total").alias("avg_transaction_value"),
+    )
+    report = share_of_total(report, "trip_count", "percentage")
+    report = report.select("payment_type", "trip_count", "percentage", "total_revenue", "avg_transaction_value")
+    return top_k(report, "trip_count", tie_break=["payment_type"])
+
+
+def _distance_bands(t: DataFrame) -> DataFrame:
+    report = t.select(
+        "distance_category",
+        _count(),
+        _mean("km").alias("avg_distance"),
+        _mean("fare").alias("avg_fare"),
+        _mean("secs").alias("avg_duration_min"),
+        _sum("total").alias("total_revenue"),
+    )
+    return order_by_levels(report, "distance_category", DISTANCE_BANDS)
+
+
+def _time_of_day(t: DataFrame) -> DataFrame:
+    report = t.select(
+        "time_of_day",
+        _count(),
+        _sum("total").alias("total_revenue"),
+        _mean("total").alias("avg_fare"),
+        _mean("km").alias("avg_distance"),
+    )
+    return order_by_levels(report, "time_of_day", TIME_OF_DAY_BANDS)
+
+
+def _rate_codes(t: DataFrame) -> DataFrame:
+    report = t.select(
+        "rate_code",
+        literal_lookup(RATE_TYPES, "rate_code").alias("rate_type"),
+        _count(),
+        _mean("fare").alias("avg_fare"),
+        _sum("total").alias("total_revenue"),
+    )
+    return top_k(report, "trip_count", tie_break=["rate_code"])
+
+
+def _vendors(t: DataFrame) -> DataFrame:
+    return t.select(
+        "vendor_id",
+        literal_lookup(VENDOR_NAMES, "vendor_id").alias("vendor_name"),
+        _count(),
+        _sum("total").alias("total_revenue"),
+        _mean("total").alias("avg_fare"),
+        _mean("stars").alias("avg_rating"),
+        _mean("km").alias("avg_distance"),
+    ).orderBy(F.asc_nulls_last("vendor_id"))
+
+
+def _per_city_hours(t: DataFrame) -> DataFrame:
+    return t.select(
+        "city",
+        F.col("pickup_hour").alias("hour"),
+        _count(),
+        _sum("total").alias("hourly_revenue"),
+        _mean("total").alias("avg_fare"),
+        hour_band("pickup_hour").alias("time_of_day"),
+    ).orderBy(F.asc_nulls_last("city"), F.asc_nulls_last("hour"))
+
+
+# Reports that are a final projection of grouped totals: group keys,
+# measures and the projection.
+TOTALS_REPORTS = {
+    "city_revenue_analysis": (("city",), ("total", "km"), _city_revenue),
+    "peak_hours_analysis": (("pickup_hour",), ("total",), _peak_hours),
+    "fare_per_km_analysis": (("city",), ("fpk",), _fare_per_km),
+    "payment_type_analysis": (("payment_type",), ("total",), _payment_types),
+    "distance_category_analysis": (("distance_category",), ("km", "fare", "secs", "total"), _distance_bands),
+    "time_of_day_analysis": (("time_of_day",), ("total", "km"), _time_of_day),
+    "rate_code_analysis": (("rate_code",), ("fare", "total"), _rate_codes),
+    "vendor_comparison": (("vendor_id",), ("total", "stars", "km"), _vendors),
+}
+
+# Keys and measures of the trip cube from which all of the above roll up.
+CUBE_KEYS = ("city", "pickup_hour", "time_of_day", "payment_type", "distance_category", "rate_code", "vendor_id")
+CUBE_MEASURES = ("total", "km", "fare", "stars", "secs", "fpk")
+
+
+def trip_cube(trips: DataFrame) -> DataFrame:
+    """Exact totals per combination of the low-cardinality report keys.
+    Its size is bounded by the product of the key domains (cities, 24
+    hours, payment types, 4 bands, rate codes, vendors), not by the number
+    of trips, and every report in `TOTALS_REPORTS` rolls up from it."""
+    return totals(trips, CUBE_KEYS, CUBE_MEASURES)
+
+
+def report_from_cube(cube: DataFrame, name: str) -> DataFrame:
+    """A report of `TOTALS_REPORTS` from the trip cube."""
+    keys, measures, final = TOTALS_REPORTS[name]
+    return final(rollup(cube, keys, measures))
+
+
+def _direct(name: str, trips: DataFrame) -> DataFrame:
+    keys, measures, final = TOTALS_REPORTS[name]
+    return final(totals(trips, keys, measures))
+
+
+def city_revenue_analysis(trips: DataFrame) -> DataFrame:
+    """Revenue, trips and distance per city, largest revenue first."""
+    return _direct("city_revenue_analysis", trips)
+
+
 def peak_hours_analysis(trips: DataFrame) -> DataFrame:
     """Trips and revenue per pickup hour, with the hour's time-of-day band."""
-    return (
-        trips.groupBy(F.col("pickup_hour").alias("hour"))
-        .agg(
-            _trips(),
-            money_sum("total_amount").alias("hourly_revenue"),
-            money_mean("total_amount").alias("avg_fare"),
-        )
-        .withColumn("time_of_day", hour_band("hour"))
-        .orderBy(F.asc_nulls_last("hour"))
-    )
+    return _direct("peak_hours_analysis", trips)
 
 
 def fare_per_km_analysis(trips: DataFrame) -> DataFrame:
     """Mean, least and greatest per-trip fare per km per city, over trips
     with a positive ratio; the mean is of the rounded per-trip ratios."""
-    report = (
-        trips.filter(F.col("fare_per_km") > 0)
-        .groupBy("city")
-        .agg(
-            money_mean("fare_per_km").alias("avg_fare_per_km"),
-            F.min("fare_per_km").alias("min_fare_per_km"),
-            F.max("fare_per_km").alias("max_fare_per_km"),
-            _trips(),
-        )
-    )
-    return top_k(report, "avg_fare_per_km", tie_break=["city"])
+    return _direct("fare_per_km_analysis", trips.filter(F.col("fare_per_km") > 0))
 
 
 def payment_type_analysis(trips: DataFrame) -> DataFrame:
     """Trips, share of trips, revenue and mean transaction per payment type."""
-    report = trips.groupBy("payment_type").agg(
-        _trips(),
-        money_sum("total_amount").alias("total_revenue"),
-        money_mean("total_amount").alias("avg_transaction_value"),
-    )
-    report = share_of_total(report, "trip_count", "percentage")
-    report = report.select("payment_type", "trip_count", "percentage", "total_revenue", "avg_transaction_value")
-    return top_k(report, "trip_count", tie_break=["payment_type"])
+    return _direct("payment_type_analysis", trips)
 
 
 def distance_category_analysis(trips: DataFrame) -> DataFrame:
     """Trips, mean distance, mean fare (fare_amount), mean duration and
     revenue per distance band, in band order."""
-    report = trips.groupBy("distance_category").agg(
-        _trips(),
-        money_mean("distance_km").alias("avg_distance"),
-        money_mean("fare_amount").alias("avg_fare"),
-        minutes_mean("trip_duration_minutes").alias("avg_duration_min"),
-        money_sum("total_amount").alias("total_revenue"),
-    )
-    return order_by_levels(report, "distance_category", DISTANCE_BANDS)
+    return _direct("distance_category_analysis", trips)
+
+
+def time_of_day_analysis(trips: DataFrame) -> DataFrame:
+    """Trips, revenue, mean total and mean distance per time-of-day band."""
+    return _direct("time_of_day_analysis", trips)
+
+
+def rate_code_analysis(trips: DataFrame) -> DataFrame:
+    """Trips, mean fare (fare_amount) and revenue per tariff code, most used
+    first; unknown codes keep a NULL name."""
+    return _direct("rate_code_analysis", trips)
+
+
+def vendor_comparison(trips: DataFrame) -> DataFrame:
+    """Trips, revenue, mean total, mean rating and mean distance per vendor."""
+    return _direct("vendor_comparison", trips)
+
+
+def per_city_peak_hours(trips: DataFrame) -> DataFrame:
+    """Trips and revenue per city and pickup hour, with the hour's band."""
+    return _per_city_hours(totals(trips, ("city", "pickup_hour"), ("total",)))
 
 
 def driver_totals(trips: DataFrame) -> DataFrame:
@@ -112,33 +304,6 @@ def top_drivers(trips: DataFrame, k: int = 20) -> DataFrame:
     return top_k(driver_totals(trips), "total_revenue", k, tie_break=["driver_id"])
 
 
-def time_of_day_analysis(trips: DataFrame) -> DataFrame:
-    """Trips, revenue, mean total and mean distance per time-of-day band."""
-    report = trips.groupBy("time_of_day").agg(
-        _trips(),
-        money_sum("total_amount").alias("total_revenue"),
-        money_mean("total_amount").alias("avg_fare"),
-        money_mean("distance_km").alias("avg_distance"),
-    )
-    return order_by_levels(report, "time_of_day", TIME_OF_DAY_BANDS)
-
-
-def rate_code_analysis(trips: DataFrame) -> DataFrame:
-    """Trips, mean fare (fare_amount) and revenue per tariff code, most used
-    first; unknown codes keep a NULL name."""
-    report = (
-        trips.groupBy("rate_code")
-        .agg(
-            _trips(),
-            money_mean("fare_amount").alias("avg_fare"),
-            money_sum("total_amount").alias("total_revenue"),
-        )
-        .withColumn("rate_type", literal_lookup(RATE_TYPES, "rate_code"))
-        .select("rate_code", "rate_type", "trip_count", "avg_fare", "total_revenue")
-    )
-    return top_k(report, "trip_count", tie_break=["rate_code"])
-
-
 def _monthly(trips: DataFrame, drivers: Column, riders: Column) -> DataFrame:
     return (
         trips.groupBy(F.col("pickup_month").alias("month"))
@@ -170,23 +335,6 @@ def approx_monthly_trends(trips: DataFrame, rsd: float = APPROX_DISTINCT_RSD) ->
     )
 
 
-def vendor_comparison(trips: DataFrame) -> DataFrame:
-    """Trips, revenue, mean total, mean rating and mean distance per vendor."""
-    return (
-        trips.groupBy("vendor_id")
-        .agg(
-            _trips(),
-            money_sum("total_amount").alias("total_revenue"),
-            money_mean("total_amount").alias("avg_fare"),
-            money_mean("rating_filled").alias("avg_rating"),
-            money_mean("distance_km").alias("avg_distance"),
-        )
-        .withColumn("vendor_name", literal_lookup(VENDOR_NAMES, "vendor_id"))
-        .select("vendor_id", "vendor_name", "trip_count", "total_revenue", "avg_fare", "avg_rating", "avg_distance")
-        .orderBy(F.asc_nulls_last("vendor_id"))
-    )
-
-
 def _summary_measures() -> list[Column]:
     return [
         money_sum("total_amount").alias("total_revenue"),
@@ -235,20 +383,6 @@ def per_city_business_summary(trips: DataFrame) -> DataFrame:
     )
 
 
-def per_city_peak_hours(trips: DataFrame) -> DataFrame:
-    """Trips and revenue per city and pickup hour, with the hour's band."""
-    return (
-        trips.groupBy("city", F.col("pickup_hour").alias("hour"))
-        .agg(
-            _trips(),
-            money_sum("total_amount").alias("hourly_revenue"),
-            money_mean("total_amount").alias("avg_fare"),
-        )
-        .withColumn("time_of_day", hour_band("hour"))
-        .orderBy(F.asc_nulls_last("city"), F.asc_nulls_last("hour"))
-    )
-
-
 # Each published report by name.
 REPORTS = {
     "city_revenue_analysis": city_revenue_analysis,

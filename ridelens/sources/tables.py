@@ -25,10 +25,13 @@ def spread(df: DataFrame) -> DataFrame:
     row group does; the per-row parsing and curation that follow then use
     every core. A large input already has many more scan tasks than cores
     and is returned unchanged, without a shuffle."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the input as is.
+        return df
+    return df.repartition(target) if splits < target else df
 
 
 def read_raw_trips(spark: SparkSession, root: str, name: str = "trip_records") -> DataFrame:

@@ -115,3 +115,9 @@ def test_per_city_summary_matches_slicing_each_city(curated):
         one = R.business_summary(curated.filter(F.col("city") == city)).collect()[0]
         assert per_city[city].total_riders == one.total_riders
         assert per_city[city].avg_duration_min == one.avg_duration_min
+
+
+@pytest.mark.parametrize("name", sorted(R.TOTALS_REPORTS))
+def test_cube_rollup_equals_direct_report(curated, name):
+    cube = R.trip_cube(curated)
+    assert R.report_from_cube(cube, name).collect() == R.REPORTS[name](curated).collect()
