@@ -135,11 +135,15 @@ def mean_rating(df: DataFrame, column: str = "rating", places: int = 1) -> DataF
     return df.agg(half_up_div(exact_sum(column), exact_count(column), places).alias("mean_rating"))
 
 
-def impute_rating(df: DataFrame, column: str = "rating", out: str = "rating_filled") -> DataFrame:
+def impute_rating(
+    df: DataFrame, column: str = "rating", out: str = "rating_filled", mean_over: DataFrame | None = None
+) -> DataFrame:
     """Add `out` = the rating, or the table-wide mean rating (1 place) where
     it is NULL. The mean covers every input row, repeats included, so apply
-    this before any filter that should not change it."""
-    mean = mean_rating(df, column).scalar()
+    this before any filter that should not change it. `mean_over` names an
+    equivalent, cheaper input for the mean (the same rows before row-wise
+    enrichment), so the mean's scan reads the rating column only."""
+    mean = mean_rating(mean_over if mean_over is not None else df, column).scalar()
     return df.withColumn(out, F.coalesce(F.col(column), mean))
 
 
@@ -211,7 +215,7 @@ def curate_trips(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     that fail the validity rule are dropped. Repeated rows and trip ids are
     kept: deduplication is a separate decision.
     """
-    enriched = impute_rating(enrich_trips(raw))
+    enriched = impute_rating(enrich_trips(raw), mean_over=raw)
     return keep_valid_trips(enriched).select(*CURATED_COLUMNS, *keep)
 
 

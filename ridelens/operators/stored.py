@@ -99,7 +99,7 @@ def stored_leaderboard_summary(report_lines: DataFrame) -> DataFrame:
         cells.groupBy("run_id")
         .agg(
             F.avg(_value("value", "avg_rating").try_cast("double")).alias("avg_driver_rating"),
-            F.count_distinct("row_no").alias("driver_count"),
+            F.count_if(F.col("column_name") == F.lit("driver_id")).alias("driver_count"),
             F.avg(_value("value", "total_revenue").try_cast("double")).alias("avg_revenue_per_driver"),
         )
         .orderBy("run_id")

@@ -342,7 +342,7 @@ def run_trip_etl(spark, root):
 def _report_lines(spark, root):
     from ridelens.sources.tables import read_table
 
-    return read_table(spark, root, "report_lines")
+    return read_table(spark, root, "report_lines", spread_rows=False)
 
 
 def load_stored_reports(spark, root):

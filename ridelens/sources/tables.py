@@ -13,10 +13,13 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, root: str, name: str, spread_rows: bool = True) -> DataFrame:
     """A stored Parquet table of a data folder, spread over the session's
-    cores when its files split into fewer scan tasks (see `spread`)."""
-    return spread(spark.read.parquet(table_path(root, name)))
+    cores when its files split into fewer scan tasks (see `spread`). Pass
+    `spread_rows=False` for small tables of fixed size, where the shuffle
+    costs more than it saves."""
+    df = spark.read.parquet(table_path(root, name))
+    return spread(df) if spread_rows else df
 
 
 def spread(df: DataFrame) -> DataFrame:
