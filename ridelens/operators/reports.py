@@ -36,9 +36,16 @@ from ridelens.operators.ordering import order_by_levels, top_k
 from ridelens.operators.windows import share_of_total
 from ridelens.schema import DISTANCE_BANDS, RATE_TYPES, TIME_OF_DAY_BANDS, VENDOR_NAMES
 
-# Relative standard error of the approximate distinct counts: 1%, so the
-# estimate lies well within 5% of the exact count.
-APPROX_DISTINCT_RSD = 0.01
+# Size of the HyperLogLog sketches behind approximate distinct counts:
+# 2**14 buckets, a relative standard error of about 0.8%, so estimates lie
+# well within 5% of the exact count. The sketch is an object buffer of a few
+# kilobytes per group and partition, and sketches merge across partitions.
+APPROX_LG_BUCKETS = 14
+
+
+def approx_distinct(column: str, lg_buckets: int = APPROX_LG_BUCKETS) -> Column:
+    """Aggregate: estimated number of distinct non-NULL values."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_buckets))
 
 
 def _trips(name: str = "trip_count") -> Column:
@@ -324,15 +331,11 @@ def monthly_trends(trips: DataFrame) -> DataFrame:
     return _monthly(trips, F.count_distinct("driver_id"), F.count_distinct("rider_id"))
 
 
-def approx_monthly_trends(trips: DataFrame, rsd: float = APPROX_DISTINCT_RSD) -> DataFrame:
+def approx_monthly_trends(trips: DataFrame, lg_buckets: int = APPROX_LG_BUCKETS) -> DataFrame:
     """`monthly_trends` with HyperLogLog estimates of the distinct drivers
     and riders: one aggregation with fixed-size sketches instead of the
     expand-and-shuffle plan that exact distinct counts need."""
-    return _monthly(
-        trips,
-        F.approx_count_distinct("driver_id", rsd),
-        F.approx_count_distinct("rider_id", rsd),
-    )
+    return _monthly(trips, approx_distinct("driver_id", lg_buckets), approx_distinct("rider_id", lg_buckets))
 
 
 def _summary_measures() -> list[Column]:
@@ -358,13 +361,13 @@ def business_summary(trips: DataFrame) -> DataFrame:
     )
 
 
-def approx_business_summary(trips: DataFrame, rsd: float = APPROX_DISTINCT_RSD) -> DataFrame:
+def approx_business_summary(trips: DataFrame, lg_buckets: int = APPROX_LG_BUCKETS) -> DataFrame:
     """`business_summary` with HyperLogLog estimates of the distinct counts."""
     return trips.agg(
         _trips("total_trips"),
-        F.approx_count_distinct("city", rsd).alias("cities_covered"),
-        F.approx_count_distinct("driver_id", rsd).alias("total_drivers"),
-        F.approx_count_distinct("rider_id", rsd).alias("total_riders"),
+        approx_distinct("city", lg_buckets).alias("cities_covered"),
+        approx_distinct("driver_id", lg_buckets).alias("total_drivers"),
+        approx_distinct("rider_id", lg_buckets).alias("total_riders"),
         *_summary_measures(),
     )
 

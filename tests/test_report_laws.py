@@ -121,3 +121,17 @@ def test_per_city_summary_matches_slicing_each_city(curated):
 def test_cube_rollup_equals_direct_report(curated, name):
     cube = R.trip_cube(curated)
     assert R.report_from_cube(cube, name).collect() == R.REPORTS[name](curated).collect()
+
+
+def test_approx_counts_within_five_percent_at_larger_scale(spark, data_dir):
+    import os
+
+    path = os.path.join(data_dir, "sf0.1")
+    if not os.path.isdir(path):
+        pytest.skip("sf0.1 not present")
+    trips = jobs.curated_trips(spark, path).cache()
+    exact = {r.month: r for r in R.monthly_trends(trips).collect()}
+    for r in R.approx_monthly_trends(trips).collect():
+        assert abs(r.active_drivers - exact[r.month].active_drivers) <= 0.05 * exact[r.month].active_drivers
+        assert abs(r.active_riders - exact[r.month].active_riders) <= 0.05 * exact[r.month].active_riders
+    trips.unpersist()
