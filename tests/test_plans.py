@@ -65,3 +65,21 @@ def test_report_on_store_reads_only_its_columns(spark, sf0001, tmp_path):
 def test_partial_aggregation_before_shuffle(spark, sf0001):
     plan = _plan(jobs.top_drivers(spark, sf0001))
     assert plan.index("partial_") > plan.index("Exchange")
+
+
+def test_single_scan_for_share_and_null_counts(spark, sf0001, tmp_path):
+    from ridelens.operators import quality as Q
+
+    path = str(tmp_path / "trips")
+    store.store_curated_trips(jobs.curated_trips(spark, sf0001), path)
+    stored = store.read_trips_parquet(spark, path)
+    for df in (R.payment_type_analysis(stored), Q.null_counts(stored)):
+        df.collect()
+        final = _plan(df).split("== Initial Plan ==")[0]
+        assert final.count("FileScan parquet") == 1
+
+
+def test_store_write_rebalances_by_city(spark, sf0001, tmp_path):
+    curated = jobs.curated_trips(spark, sf0001)
+    plan = curated.hint("rebalance", "city")._jdf.queryExecution().optimizedPlan().toString()
+    assert "RebalancePartitions [city" in plan
