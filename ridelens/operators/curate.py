@@ -147,7 +147,7 @@ def impute_rating(
     return df.withColumn(out, F.coalesce(F.col(column), mean))
 
 
-def _positive(column: str) -> Column:
+def positive_number(column: str) -> Column:
     c = F.col(column)
     if column == "trip_duration_minutes":
         return c > 0
@@ -159,14 +159,14 @@ def keep_valid_trips(df: DataFrame) -> DataFrame:
     numbers; NULL or NaN in any of them drops the row. No deduplication."""
     cond = None
     for c in VALIDITY_COLUMNS:
-        cond = _positive(c) if cond is None else cond & _positive(c)
+        cond = positive_number(c) if cond is None else cond & positive_number(c)
     return df.filter(cond)
 
 
 def failed_checks() -> Column:
     """Names of the validity columns that are NULL, NaN, 0 or negative."""
     return F.array_compact(
-        F.array(*[F.when(~F.coalesce(_positive(c), F.lit(False)), F.lit(c)) for c in VALIDITY_COLUMNS])
+        F.array(*[F.when(~F.coalesce(positive_number(c), F.lit(False)), F.lit(c)) for c in VALIDITY_COLUMNS])
     )
 
 

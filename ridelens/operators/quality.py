@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from ridelens.functions.exact import money_mean, money_sum
 from ridelens.functions.times import parse_time_text
-from ridelens.operators.curate import VALIDITY_COLUMNS, _positive, enrich_trips
+from ridelens.operators.curate import VALIDITY_COLUMNS, positive_number, enrich_trips
 from ridelens.functions.columns import level_position
 
 
@@ -31,7 +31,7 @@ def row_audit(raw: DataFrame, stored: DataFrame) -> DataFrame:
     pass over the raw trips."""
     valid = None
     for c in VALIDITY_COLUMNS:
-        valid = _positive(c) if valid is None else valid & _positive(c)
+        valid = positive_number(c) if valid is None else valid & positive_number(c)
     counted = enrich_trips(raw).agg(
         F.count(F.lit(1)).alias("input_rows"),
         F.count_if(F.coalesce(valid, F.lit(False))).alias("kept_rows"),

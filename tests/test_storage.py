@@ -104,6 +104,8 @@ def test_etl_rerun_is_a_full_refresh(spark, sf0001, tmp_path):
     second = run_trip_etl(spark, lines, root).collect()[0]
     assert first == second
     assert first.stored_rows == first.valid_rows
+    rejected = spark.read.parquet(f"{root}/rejected")
+    assert rejected.count() == first.removed_rows
     assert first.removed_rows == first.input_rows - first.valid_rows
     from ridelens.sources.feed import ingest_trip_files
 
