@@ -148,6 +148,9 @@ def impute_rating(
 
 
 def positive_number(column: str) -> Column:
+    """True when the column holds a number above 0; false for NaN (which
+    Spark orders above every number), NULL for NULL. Durations come from
+    whole seconds and are never NaN."""
     c = F.col(column)
     if column == "trip_duration_minutes":
         return c > 0
