@@ -71,24 +71,49 @@ def in_cents(value) -> Column:
     return (F.abs(c) < F.lit(FAST_LIMIT)) & (cents(c) / F.lit(100.0) == c)
 
 
+def _name(value) -> str | None:
+    """SQL reference for a column given by name; None for a Column."""
+    return f"`{value}`" if isinstance(value, str) else None
+
+
+# Largest magnitude that the decimal path represents (decimal(24,6)).
+_DECIMAL_LIMIT = "1.0E18D"
+
+
 def exact_sum(value) -> Column:
     """Aggregate: the exact sum of a double column as a decimal (NULL and
     NaN left out; NULL when no value is left). Whole cents are summed as
     64-bit integers and only other values as decimals."""
+    c = _name(value)
+    if c is not None:
+        # Built as one SQL expression: one call into the JVM instead of
+        # dozens, and a smaller tree for the optimizer.
+        ok = f"(abs({c}) < {FAST_LIMIT!r}D AND rint({c} * 100D) / 100D = {c})"
+        dec = f"CASE WHEN NOT isnan({c}) THEN try_cast({c} AS {AMOUNT_TYPE}) END"
+        fast = f"CAST(coalesce(sum(CASE WHEN {ok} THEN CAST(rint({c} * 100D) AS BIGINT) END), 0) AS DECIMAL(38,0)) / 100"
+        slow = f"coalesce(sum(CASE WHEN NOT ({ok}) THEN {dec} END), CAST(0 AS {AMOUNT_TYPE}))"
+        return F.expr(f"CASE WHEN {_count_sql(c)} > 0 THEN {fast} + {slow} END")
     c = as_column(value)
     ok = in_cents(c)
     fast = F.sum(F.when(ok, cents(c).cast("long")))
     slow = F.sum(F.when(~ok, exact(c)))
     fast_dec = F.coalesce(fast, F.lit(0)).cast("decimal(38,0)") / F.lit(100)
-    total = fast_dec + F.coalesce(slow, F.lit(0).cast("decimal(24,6)"))
-    return F.when(F.count(F.when(ok, c)) + F.count(F.when(~ok, exact(c))) > 0, total)
+    total = fast_dec + F.coalesce(slow, F.lit(0).cast(AMOUNT_TYPE))
+    return F.when(exact_count(c) > 0, total)
+
+
+def _count_sql(c: str) -> str:
+    return f"count(CASE WHEN NOT isnan({c}) AND abs({c}) < {_DECIMAL_LIMIT} THEN 1 END)"
 
 
 def exact_count(value) -> Column:
-    """Aggregate: the number of values `exact_sum` adds up."""
-    c = as_column(value)
-    ok = in_cents(c)
-    return F.count(F.when(ok, c)) + F.count(F.when(~ok, exact(c)))
+    """Aggregate: the number of values `exact_sum` adds up (not NULL, not
+    NaN, within the decimal range)."""
+    c = _name(value)
+    if c is not None:
+        return F.expr(_count_sql(c))
+    v = as_column(value)
+    return F.count(F.when(~F.isnan(v) & (F.abs(v) < F.lit(1e18)), F.lit(1)))
 
 
 def money_sum(value, places: int = 2) -> Column:
@@ -105,8 +130,20 @@ def ratio_half_up(numerator, denominator, places: int = 2) -> Column:
     """Row-wise numerator / denominator of two doubles, computed from their
     written values and rounded half-up; NULL unless the denominator is
     positive and both are numbers."""
-    a, b = as_column(numerator), as_column(denominator)
     scale = float(10**places)
+    a_sql, b_sql = _name(numerator), _name(denominator)
+    if a_sql is not None and b_sql is not None:
+        ok = " AND ".join(
+            f"(abs({x}) < {FAST_LIMIT!r}D AND rint({x} * 100D) / 100D = {x})" for x in (a_sql, b_sql)
+        )
+        fast = (
+            f"signum({a_sql}) * FLOOR(({2 * scale!r}D * abs(rint({a_sql} * 100D)) + rint({b_sql} * 100D))"
+            f" / (2D * rint({b_sql} * 100D))) / {scale!r}D"
+        )
+        return F.when(F.expr(f"{ok} AND {b_sql} > 0"), F.expr(fast)).otherwise(
+            half_up_div(exact(numerator), exact(denominator), places)
+        )
+    a, b = as_column(numerator), as_column(denominator)
     fast = F.signum(a) * F.floor(
         (F.lit(2 * scale) * F.abs(cents(a)) + cents(b)) / (F.lit(2.0) * cents(b))
     ) / F.lit(scale)

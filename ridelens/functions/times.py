@@ -19,6 +19,19 @@ def parse_time_text(text) -> Column:
     so no session time zone or daylight-saving rule is involved, and
     impossible dates such as 2024-02-30 or hour 24 give NULL.
     """
+    if isinstance(text, str):
+        # One SQL expression: a single call into the JVM.
+        c = f"`{text}`"
+
+        def sql_part(start: int, length: int, kind: str = "INT") -> str:
+            return f"CAST(substring({c}, {start}, {length}) AS {kind})"
+
+        pattern = TIME_TEXT_PATTERN.replace("\\", "\\\\")
+        return F.expr(
+            f"CASE WHEN {c} RLIKE '{pattern}' AND {sql_part(18, 2)} < 60 THEN try_make_timestamp_ntz("
+            f"{sql_part(1, 4)}, {sql_part(6, 2)}, {sql_part(9, 2)}, {sql_part(12, 2)}, {sql_part(15, 2)}, "
+            f"{sql_part(18, 2, 'DECIMAL(8,6)')}) END"
+        )
     t = as_column(text)
 
     def part(start: int, length: int, kind: str = "int") -> Column:
