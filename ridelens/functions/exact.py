@@ -29,6 +29,19 @@ def exact(value) -> Column:
     return F.when(~F.isnan(c), c.try_cast(AMOUNT_TYPE))
 
 
+def half_up_sql(num: str, den: str, places: int) -> str:
+    """SQL text of `half_up_div` for two SQL operands (column references
+    or aggregate expressions)."""
+    n = f"CAST(CAST(abs({num}) AS DECIMAL(38,6)) * {_UNIT} AS DECIMAL(38,0))"
+    d = f"CAST(CAST({den} AS DECIMAL(38,6)) * {_UNIT} AS DECIMAL(38,0))"
+    x = f"({n} * {2 * 10**places} + {d})"
+    y = f"({d} * 2)"
+    return (
+        f"CASE WHEN {d} > 0 THEN signum({num}) * "
+        f"(CAST(({x} - pmod({x}, {y})) / {y} AS DOUBLE) / {float(10**places)!r}D) END"
+    )
+
+
 def half_up_div(numerator, denominator, places: int = 2) -> Column:
     """numerator / denominator rounded half-up (away from zero) to `places`
     decimals, as a double; NULL when the denominator is NULL or not positive.
@@ -37,6 +50,8 @@ def half_up_div(numerator, denominator, places: int = 2) -> Column:
     integers). The quotient is computed as an integer division of scaled
     integers, so it is never rounded twice, whatever the group size.
     """
+    if isinstance(numerator, str) and isinstance(denominator, str):
+        return F.expr(half_up_sql(f"`{numerator}`", f"`{denominator}`", places))
     num = as_column(numerator)
     den = as_column(denominator)
     n = (F.abs(num).cast("decimal(38,6)") * F.lit(_UNIT)).cast("decimal(38,0)")
@@ -49,6 +64,8 @@ def half_up_div(numerator, denominator, places: int = 2) -> Column:
 
 def round_half_up(value, places: int = 2) -> Column:
     """An exact decimal rounded half-up to `places` decimals, as a double."""
+    if isinstance(value, str):
+        return F.expr(f"CAST(round(`{value}`, {places}) AS DOUBLE)")
     return F.round(as_column(value), places).cast("double")
 
 
@@ -88,11 +105,7 @@ def exact_sum(value) -> Column:
     if c is not None:
         # Built as one SQL expression: one call into the JVM instead of
         # dozens, and a smaller tree for the optimizer.
-        ok = f"(abs({c}) < {FAST_LIMIT!r}D AND rint({c} * 100D) / 100D = {c})"
-        dec = f"CASE WHEN NOT isnan({c}) THEN try_cast({c} AS {AMOUNT_TYPE}) END"
-        fast = f"CAST(coalesce(sum(CASE WHEN {ok} THEN CAST(rint({c} * 100D) AS BIGINT) END), 0) AS DECIMAL(38,0)) / 100"
-        slow = f"coalesce(sum(CASE WHEN NOT ({ok}) THEN {dec} END), CAST(0 AS {AMOUNT_TYPE}))"
-        return F.expr(f"CASE WHEN {_count_sql(c)} > 0 THEN {fast} + {slow} END")
+        return F.expr(_sum_sql(c))
     c = as_column(value)
     ok = in_cents(c)
     fast = F.sum(F.when(ok, cents(c).cast("long")))
@@ -102,6 +115,14 @@ def exact_sum(value) -> Column:
     return F.when(exact_count(c) > 0, total)
 
 
+def _sum_sql(c: str) -> str:
+    ok = f"(abs({c}) < {FAST_LIMIT!r}D AND rint({c} * 100D) / 100D = {c})"
+    dec = f"CASE WHEN NOT isnan({c}) THEN try_cast({c} AS {AMOUNT_TYPE}) END"
+    fast = f"CAST(coalesce(sum(CASE WHEN {ok} THEN CAST(rint({c} * 100D) AS BIGINT) END), 0) AS DECIMAL(38,0)) / 100"
+    slow = f"coalesce(sum(CASE WHEN NOT ({ok}) THEN {dec} END), CAST(0 AS {AMOUNT_TYPE}))"
+    return f"CASE WHEN {_count_sql(c)} > 0 THEN {fast} + {slow} END"
+
+
 def _count_sql(c: str) -> str:
     return f"count(CASE WHEN NOT isnan({c}) AND abs({c}) < {_DECIMAL_LIMIT} THEN 1 END)"
 
@@ -118,11 +139,16 @@ def exact_count(value) -> Column:
 
 def money_sum(value, places: int = 2) -> Column:
     """Aggregate: exact sum of a double column, rounded half-up."""
+    if isinstance(value, str):
+        return F.expr(f"CAST(round({_sum_sql(_name(value))}, {places}) AS DOUBLE)")
     return round_half_up(exact_sum(value), places)
 
 
 def money_mean(value, places: int = 2) -> Column:
     """Aggregate: exact mean of the non-NULL, non-NaN values, rounded half-up."""
+    if isinstance(value, str):
+        c = _name(value)
+        return F.expr(half_up_sql(_sum_sql(c), _count_sql(c), places))
     return half_up_div(exact_sum(value), exact_count(value), places)
 
 
@@ -160,6 +186,9 @@ def whole_seconds(minutes) -> Column:
 def minutes_mean(minutes, places: int = 2) -> Column:
     """Aggregate: exact mean of durations in minutes (seconds / 60), rounded
     half-up: the sum of whole seconds over 60 times the count."""
+    if isinstance(minutes, str):
+        secs = f"CAST(round(`{minutes}` * 60D) AS BIGINT)"
+        return F.expr(half_up_sql(f"sum({secs})", f"(count({secs}) * 60)", places))
     s = whole_seconds(minutes)
     return half_up_div(F.sum(s), F.count(s) * F.lit(60), places)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridelens.functions.columns import literal_lookup
-from ridelens.functions.exact import exact_count, exact_sum, half_up_div, ratio_half_up
+from ridelens.functions.exact import money_mean, ratio_half_up
 from ridelens.functions.times import parse_time_text, seconds_between
 from ridelens.schema import (
     CURATED_COLUMNS,
@@ -132,7 +132,7 @@ def add_time_of_day(df: DataFrame, starts=TIME_OF_DAY_STARTS, labels=TIME_OF_DAY
 def mean_rating(df: DataFrame, column: str = "rating", places: int = 1) -> DataFrame:
     """One-row aggregate: the exact mean of the non-NULL ratings of every
     row, rounded half-up; NULL when there are none."""
-    return df.agg(half_up_div(exact_sum(column), exact_count(column), places).alias("mean_rating"))
+    return df.agg(money_mean(column, places).alias("mean_rating"))
 
 
 def impute_rating(

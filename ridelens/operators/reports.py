@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ridelens.functions.columns import literal_lookup
 from ridelens.functions.exact import (
+    half_up_sql,
     exact_count,
     exact_sum,
     half_up_div,
@@ -95,13 +96,13 @@ def rollup(fine: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> Dat
 
 
 def _sum(m: str) -> Column:
-    return round_half_up(F.col(f"{m}_sum"), 2)
+    return round_half_up(f"{m}_sum", 2)
 
 
 def _mean(m: str) -> Column:
     if m == "secs":
-        return half_up_div(F.col("secs_sum"), F.col("secs_n") * F.lit(60), 2)
-    return half_up_div(F.col(f"{m}_sum"), F.col(f"{m}_n"), 2)
+        return F.expr(half_up_sql("`secs_sum`", "(`secs_n` * 60)", 2))
+    return half_up_div(f"{m}_sum", f"{m}_n", 2)
 
 
 def _count() -> Column:
