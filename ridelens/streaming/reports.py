@@ -3,7 +3,8 @@
 Each `start_*` function curates the incoming raw trips row by row and
 starts the report's running aggregation; each `read_*` function turns the
 aggregation's latest state into the report, with the batch report's
-columns, rounding and order. Missing ratings are filled with a given value
+columns, rounding and order, optionally starting from a snapshot written
+by `ridelens.streaming.totals.snapshot_totals`. Missing ratings are filled with a given value
 (None leaves them NULL), since the mean of all ratings is not known while
 trips are still arriving.
 """
@@ -43,9 +44,9 @@ def start_running_report(
     return start_running_totals(totals, sink, checkpoint, available_now, processing_time)
 
 
-def read_city_revenue(spark: SparkSession, sink: str) -> DataFrame:
+def read_city_revenue(spark: SparkSession, sink: str, snapshot: str | None = None) -> DataFrame:
     """City revenue report from the running totals."""
-    m = grouped_measures(latest_totals(spark, sink, ["city"]), ["city"])
+    m = grouped_measures(latest_totals(spark, sink, ["city"], snapshot), ["city"])
     report = m.select(
         "city",
         "trip_count",
@@ -57,9 +58,9 @@ def read_city_revenue(spark: SparkSession, sink: str) -> DataFrame:
     return top_k(report, "total_revenue", tie_break=["city"])
 
 
-def read_hourly_demand(spark: SparkSession, sink: str) -> DataFrame:
+def read_hourly_demand(spark: SparkSession, sink: str, snapshot: str | None = None) -> DataFrame:
     """Peak-hours report from the running totals."""
-    m = grouped_measures(latest_totals(spark, sink, ["pickup_hour"]), ["pickup_hour"])
+    m = grouped_measures(latest_totals(spark, sink, ["pickup_hour"], snapshot), ["pickup_hour"])
     return m.select(
         F.col("pickup_hour").alias("hour"),
         "trip_count",
@@ -69,10 +70,10 @@ def read_hourly_demand(spark: SparkSession, sink: str) -> DataFrame:
     ).orderBy(F.asc_nulls_last("hour"))
 
 
-def read_monthly_trends(spark: SparkSession, sink: str) -> DataFrame:
+def read_monthly_trends(spark: SparkSession, sink: str, snapshot: str | None = None) -> DataFrame:
     """Monthly trends report, with exact distinct counts, from the totals."""
     keys, distinct = RUNNING_REPORTS["monthly_trends"]
-    m = grouped_measures(latest_totals(spark, sink, keys), keys, distinct)
+    m = grouped_measures(latest_totals(spark, sink, keys, snapshot), keys, distinct)
     return m.select(
         F.col("pickup_month").alias("month"),
         "trip_count",
@@ -83,10 +84,10 @@ def read_monthly_trends(spark: SparkSession, sink: str) -> DataFrame:
     ).orderBy(F.asc_nulls_last("month"))
 
 
-def read_business_summary(spark: SparkSession, sink: str) -> DataFrame:
+def read_business_summary(spark: SparkSession, sink: str, snapshot: str | None = None) -> DataFrame:
     """One-row business summary from the running totals."""
     keys, distinct = RUNNING_REPORTS["business_summary"]
-    m = grouped_measures(latest_totals(spark, sink, keys), keys, distinct)
+    m = grouped_measures(latest_totals(spark, sink, keys, snapshot), keys, distinct)
     return m.select(
         F.col("trip_count").alias("total_trips"),
         F.col("distinct_city").alias("cities_covered"),

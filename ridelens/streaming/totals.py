@@ -98,14 +98,42 @@ def start_running_totals(
     return writer.start()
 
 
-def latest_totals(spark: SparkSession, sink: str, keys: Sequence[str]) -> DataFrame:
-    """The current value of every key: its row from the highest batch."""
+def latest_totals(spark: SparkSession, sink: str, keys: Sequence[str], snapshot: str | None = None) -> DataFrame:
+    """The current value of every key: its row from the highest batch.
+
+    With a `snapshot` written by `snapshot_totals`, only the batches after
+    the snapshot are read from the sink (the batch folders are pruned by
+    their id) and merged with the snapshot's rows."""
     rows = spark.read.parquet(sink)
+    if snapshot is not None:
+        snap = spark.read.parquet(snapshot)
+        through = snap.agg(F.max("batch_id")).scalar()
+        rows = rows.filter(F.col("batch_id") > through).unionByName(snap.select(*rows.columns))
     group = [TOTALS_KEY, *keys, MEMBER]
     latest = rows.groupBy(*group).agg(F.max_by(F.struct(*MEASURES), "batch_id").alias("v"))
     return latest.select(*group, *[F.col(f"v.{m}").alias(m) for m in MEASURES])
 
 
+def snapshot_totals(
+    spark: SparkSession, sink: str, keys: Sequence[str], target: str, snapshot: str | None = None
+) -> None:
+    """Write the latest row of every key, with the batch it came from, to
+    `target` (replacing it), so readers need not go through every batch
+    folder of a long-running stream. Build each snapshot from the previous
+    one (`snapshot`) to keep the work proportional to the new batches.
+    `target` must differ from `snapshot`."""
+    rows = spark.read.parquet(sink)
+    if snapshot is not None:
+        snap = spark.read.parquet(snapshot)
+        through = snap.agg(F.max("batch_id")).scalar()
+        rows = rows.filter(F.col("batch_id") > through).unionByName(snap.select(*rows.columns))
+    group = [TOTALS_KEY, *keys, MEMBER]
+    latest = rows.groupBy(*group).agg(F.max_by(F.struct("batch_id", *MEASURES), "batch_id").alias("v"))
+    latest.select(*group, *[F.col(f"v.{m}").alias(m) for m in ("batch_id", *MEASURES)]).write.mode(
+        "overwrite"
+    ).parquet(target)
+
+
 def grouped_measures(latest: DataFrame, keys: Sequence[str], distinct: Sequence[str] = ()) -> DataFrame:
     """Per group: trips, rounded revenue, means and distinct counts, with
     the same rounding as the batch reports."""

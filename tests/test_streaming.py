@@ -55,3 +55,29 @@ def test_restart_and_late_rows(spark, odd_dir, tmp_path, report):
 def test_stream_jobs_match_batch(spark, sf0001):
     assert rows_of(jobs.stream_city_revenue(spark, sf0001)) == rows_of(jobs.city_revenue_analysis(spark, sf0001))
     assert rows_of(jobs.stream_monthly_trends(spark, sf0001)) == rows_of(jobs.monthly_trends(spark, sf0001))
+
+
+def test_snapshot_then_more_batches(spark, sf0001, tmp_path):
+    from ridelens.streaming.totals import latest_totals, snapshot_totals
+
+    raw = jobs.raw_trips(spark, sf0001)
+    source = str(tmp_path / "source")
+    raw.filter("rider_id < 'RDR0010003'").write.parquet(f"{source}/part=1")
+    sink, checkpoint = str(tmp_path / "sink"), str(tmp_path / "checkpoint")
+
+    def run():
+        stream = spark.readStream.schema(RAW_SCHEMA).parquet(f"{source}/*")
+        start_running_report(stream, "city_revenue", sink, checkpoint).awaitTermination()
+
+    run()
+    snap = str(tmp_path / "snapshot")
+    snapshot_totals(spark, sink, ["city"], snap)
+    raw.filter("rider_id >= 'RDR0010003' or rider_id is null").write.parquet(f"{source}/part=2")
+    run()
+    from ridelens.streaming.reports import read_city_revenue
+
+    full = read_city_revenue(spark, sink).collect()
+    via_snapshot = latest_totals(spark, sink, ["city"], snapshot=snap)
+    direct = latest_totals(spark, sink, ["city"])
+    assert sorted(map(tuple, via_snapshot.collect()), key=str) == sorted(map(tuple, direct.collect()), key=str)
+    assert rows_of(full) == rows_of(R.city_revenue_analysis(C.curate_with_rating(raw, None)))
