@@ -1,12 +1,12 @@
 """Running versions of four reports, fed by a stream of raw trips.
 
 Each `start_*` function curates the incoming raw trips row by row and
-starts the report's running aggregation; each `read_*` function turns the
+starts the report's running aggregation. Each `read_*` function turns the
 aggregation's latest state into the report, with the batch report's
-columns, rounding and order, optionally starting from a snapshot written
-by `ridelens.streaming.totals.snapshot_totals`. Missing ratings are filled with a given value
-(None leaves them NULL), since the mean of all ratings is not known while
-trips are still arriving.
+columns, rounding and order, optionally starting from a snapshot written by
+`ridelens.streaming.totals.snapshot_totals`. Missing ratings are filled
+with a given value (None leaves them NULL), since the mean of all ratings
+is not known while trips are still arriving.
 """
 
 from __future__ import annotations
