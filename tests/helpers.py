@@ -6,7 +6,7 @@ import math
 
 from ridelens.schema import RAW_COLUMNS, RAW_SCHEMA
 
-# A valid trip; tests change only the fields they are about.
+# A made-up valid trip; tests change only the fields they are about.
 BASE_TRIP = {
     "trip_id": "TRP00000000001",
     "driver_id": "DRV00000001",

@@ -13,13 +13,14 @@ from ridelens.plans import jobs
 
 
 def test_kpi_text(spark):
+    # Made-up summary values.
     summary = spark.createDataFrame(
-        [(10000, 8, 1987, 4324, 1752463.11, 175.25, 4.0, 36.45, 3.99)],
+        [(10000, 8, 1987, 4324, 2345678.91, 175.25, 4.0, 36.45, 3.99)],
         "total_trips bigint, cities_covered bigint, total_drivers bigint, total_riders bigint, total_revenue double, "
         "avg_fare double, avg_distance double, avg_duration_min double, avg_rating double",
     )
     got = {r.metric: (r.value, r.text) for r in M.kpi_table(summary).collect()}
-    assert got["total_revenue"] == (1752463.11, "1,752,463")
+    assert got["total_revenue"] == (2345678.91, "2,345,679")
     assert got["avg_fare"] == (175.25, "175.25")
     assert got["avg_rating"] == (3.99, "4.0")
     assert got["total_trips"] == (10000.0, "10,000")
