@@ -15,14 +15,9 @@ from ridelens.operators.curate import VALIDITY_COLUMNS, positive_number, enrich_
 from ridelens.functions.columns import level_position
 
 
-def _one_row(*frames_and_names: tuple[DataFrame, str]) -> DataFrame:
-    """Merge one-row counts of several inputs into one row, by union and a
-    final aggregate (no join)."""
-    parts = None
-    for frame, name in frames_and_names:
-        part = frame.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("what"), "n")
-        parts = part if parts is None else parts.unionByName(part)
-    return parts.agg(*[F.max(F.when(F.col("what") == name, F.col("n"))).alias(name) for _, name in frames_and_names])
+def _sql_text(text: str) -> str:
+    """A string literal for SQL text."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def row_audit(raw: DataFrame, stored: DataFrame) -> DataFrame:
@@ -59,9 +54,9 @@ def null_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFram
     """NULLs per column, in column order, from one aggregation pass. NaN
     and empty text are values, not NULLs."""
     cols = list(columns) if columns is not None else df.columns
-    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(cols)])
-    rows = [F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("null_count")) for i, c in enumerate(cols)]
-    return counts.select(F.inline(F.array(*rows)))
+    counts = df.selectExpr(*[f"count_if(`{c}` IS NULL) AS n{i}" for i, c in enumerate(cols)])
+    rows = [f"named_struct('column_name', {_sql_text(c)}, 'null_count', n{i})" for i, c in enumerate(cols)]
+    return counts.selectExpr(f"inline(array({', '.join(rows)}))")
 
 
 def value_counts(
@@ -106,47 +101,37 @@ def numeric_summary(df: DataFrame, columns: Sequence[str] = SUMMARY_COLUMNS) ->
     return df.agg(*aggs).select(F.inline(F.array(*rows)))
 
 
-def number_text(value: Column, data_type: T.DataType) -> Column:
-    """A number as the shortest decimal text that reads back to it;
-    whole numbers have no decimal point."""
+def _number_text_sql(ref: str, data_type: T.DataType) -> str:
     if isinstance(data_type, (T.DoubleType, T.FloatType)):
-        whole = ~F.isnan(value) & (F.abs(value) < F.lit(1e15)) & (value == F.floor(value))
-        return F.when(whole, value.cast("long").cast("string")).otherwise(value.cast("string"))
-    return value.cast("string")
+        whole = f"(NOT isnan({ref}) AND abs({ref}) < 1.0E15D AND {ref} = floor({ref}))"
+        return f"CASE WHEN {whole} THEN CAST(CAST({ref} AS BIGINT) AS STRING) ELSE CAST({ref} AS STRING) END"
+    return f"CAST({ref} AS STRING)"
 
 
 def describe_table(df: DataFrame) -> DataFrame:
     """For every numeric and text column, in order: count, mean and sample
-    deviation (NULL for text), and least and greatest value as text."""
-    fields = [
-        f
-        for f in df.schema.fields
-        if isinstance(f.dataType, (T.NumericType, T.StringType))
-    ]
-    aggs = []
-    rows = []
+    deviation (NULL for text), and least and greatest value as text.
+    Numbers are written in the shortest form that reads back to the same
+    value, whole numbers without a decimal point; NaN is greater than every
+    number. One aggregation pass, built as SQL expressions."""
+    fields = [f for f in df.schema.fields if isinstance(f.dataType, (T.NumericType, T.StringType))]
+    aggs, rows = [], []
     for i, f in enumerate(fields):
-        c = F.col(f.name)
+        c = f"`{f.name}`"
         numeric = isinstance(f.dataType, T.NumericType)
-        aggs += [F.count(c).alias(f"c{i}"), F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}")]
+        aggs += [f"count({c}) AS c{i}", f"min({c}) AS lo{i}", f"max({c}) AS hi{i}"]
         if numeric:
-            aggs += [F.avg(c.cast("double")).alias(f"m{i}"), F.stddev_samp(c.cast("double")).alias(f"s{i}")]
-            mean, dev = F.col(f"m{i}"), F.col(f"s{i}")
-            lo, hi = number_text(F.col(f"lo{i}"), f.dataType), number_text(F.col(f"hi{i}"), f.dataType)
+            aggs += [f"avg(CAST({c} AS DOUBLE)) AS m{i}", f"stddev_samp(CAST({c} AS DOUBLE)) AS s{i}"]
+            mean, dev = f"m{i}", f"s{i}"
+            lo, hi = _number_text_sql(f"lo{i}", f.dataType), _number_text_sql(f"hi{i}", f.dataType)
         else:
-            mean = dev = F.lit(None).cast("double")
-            lo, hi = F.col(f"lo{i}"), F.col(f"hi{i}")
+            mean = dev = "CAST(NULL AS DOUBLE)"
+            lo, hi = f"lo{i}", f"hi{i}"
         rows.append(
-            F.struct(
-                F.lit(f.name).alias("column_name"),
-                F.col(f"c{i}").alias("value_count"),
-                mean.alias("mean"),
-                dev.alias("stddev"),
-                lo.alias("min_value"),
-                hi.alias("max_value"),
-            )
+            f"named_struct('column_name', {_sql_text(f.name)}, 'value_count', c{i}, 'mean', {mean}, "
+            f"'stddev', {dev}, 'min_value', {lo}, 'max_value', {hi})"
         )
-    return df.agg(*aggs).select(F.inline(F.array(*rows)))
+    return df.selectExpr(*aggs).selectExpr(f"inline(array({', '.join(rows)}))")
 
 
 def dataset_profile(raw: DataFrame) -> DataFrame:

@@ -183,3 +183,11 @@ def test_quarantined_feed_lines(spark, sf001):
     audit = jobs.feed_file_audit(spark, sf001).collect()
     assert len(rows) == sum(r.rejected_lines for r in audit)
     assert all(r.field_count != 20 for r in rows)
+
+
+def test_profiles_with_awkward_column_names(spark):
+    df = spark.createDataFrame([(1.0, "a"), (None, "b")], "`it's x` double, `back\\\\slash` string")
+    quoted, slashed = df.columns
+    assert [tuple(r) for r in Q.null_counts(df).collect()] == [(quoted, 1), (slashed, 0)]
+    d = {r.column_name: r for r in Q.describe_table(df).collect()}
+    assert d[quoted].min_value == "1" and d[slashed].max_value == "b"
