@@ -51,7 +51,9 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     if args.command == "list":
-        print("\n".join(job_names()))
+        for name in job_names():
+            doc = (getattr(jobs, name).__doc__ or "").strip().splitlines()
+            print(f"{name:32} {doc[0] if doc else ''}")
         return 0
 
     spark = SparkSession.builder.appName(f"ridelens-{args.command}").getOrCreate()

@@ -32,10 +32,12 @@ EXAMPLE_SLICE = {
 
 
 def raw_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Raw trips of the folder with their declared column types."""
     return read_raw_trips(spark, root)
 
 
 def curated_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Curated trips: parsed, enriched, imputed and valid (30 columns)."""
     return C.curate_trips(raw_trips(spark, root))
 
 
@@ -47,46 +49,57 @@ def _parsed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_trip_times(spark: SparkSession, root: str) -> DataFrame:
+    """Raw trips with pickup and drop text parsed strictly into timestamps."""
     return _parsed(spark, root)
 
 
 def add_calendar_parts(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed trips with pickup year, month, day, hour and day of week."""
     return C.add_calendar_parts(_parsed(spark, root))
 
 
 def add_trip_duration(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed trips with the duration in minutes."""
     return C.add_duration(_parsed(spark, root))
 
 
 def add_fare_per_km(spark: SparkSession, root: str) -> DataFrame:
+    """Raw trips with fare per km, half-up to 2 places."""
     return C.add_fare_per_km(raw_trips(spark, root))
 
 
 def add_distance_category(spark: SparkSession, root: str) -> DataFrame:
+    """Raw trips with their distance band."""
     return C.add_distance_category(raw_trips(spark, root))
 
 
 def add_time_of_day(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed trips with pickup hour and time-of-day band."""
     return C.add_time_of_day(_parsed(spark, root))
 
 
 def impute_rating(spark: SparkSession, root: str) -> DataFrame:
+    """Raw trips with missing ratings filled by the mean rating."""
     return C.impute_rating(raw_trips(spark, root))
 
 
 def keep_valid_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed trips with a duration that pass the validity rule."""
     return C.keep_valid_trips(C.add_duration(_parsed(spark, root)))
 
 
 def rejected_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed trips that fail the validity rule, with the checks they fail."""
     return C.rejected_trips(C.add_duration(_parsed(spark, root)))
 
 
 def label_rate_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Raw trips with the tariff name of their rate code."""
     return C.label_rate_codes(raw_trips(spark, root))
 
 
 def label_vendors(spark: SparkSession, root: str) -> DataFrame:
+    """Raw trips with the name of their vendor."""
     return C.label_vendors(raw_trips(spark, root))
 
 
@@ -94,66 +107,82 @@ def label_vendors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def city_revenue_analysis(spark, root):
+    """Revenue, trips and distance per city."""
     return R.city_revenue_analysis(curated_trips(spark, root))
 
 
 def peak_hours_analysis(spark, root):
+    """Trips and revenue per pickup hour."""
     return R.peak_hours_analysis(curated_trips(spark, root))
 
 
 def fare_per_km_analysis(spark, root):
+    """Fare per km statistics per city."""
     return R.fare_per_km_analysis(curated_trips(spark, root))
 
 
 def payment_type_analysis(spark, root):
+    """Trips, share and revenue per payment type."""
     return R.payment_type_analysis(curated_trips(spark, root))
 
 
 def distance_category_analysis(spark, root):
+    """Trips, distance, fare, duration and revenue per distance band."""
     return R.distance_category_analysis(curated_trips(spark, root))
 
 
 def top_drivers(spark, root):
+    """The 20 drivers with the highest revenue."""
     return R.top_drivers(curated_trips(spark, root), 20)
 
 
 def top_15_drivers(spark, root):
+    """The 15 drivers with the highest revenue (the dashboard leaderboard)."""
     return R.top_drivers(curated_trips(spark, root), 15)
 
 
 def time_of_day_analysis(spark, root):
+    """Trips, revenue, fare and distance per time-of-day band."""
     return R.time_of_day_analysis(curated_trips(spark, root))
 
 
 def rate_code_analysis(spark, root):
+    """Trips, fare and revenue per tariff code."""
     return R.rate_code_analysis(curated_trips(spark, root))
 
 
 def monthly_trends(spark, root):
+    """Trips, revenue and distinct drivers and riders per month."""
     return R.monthly_trends(curated_trips(spark, root))
 
 
 def approx_monthly_trends(spark, root):
+    """Monthly trends with estimated distinct drivers and riders."""
     return R.approx_monthly_trends(curated_trips(spark, root))
 
 
 def vendor_comparison(spark, root):
+    """Trips, revenue, fare, rating and distance per vendor."""
     return R.vendor_comparison(curated_trips(spark, root))
 
 
 def business_summary(spark, root):
+    """One-row summary of all curated trips."""
     return R.business_summary(curated_trips(spark, root))
 
 
 def approx_business_summary(spark, root):
+    """Business summary with estimated distinct counts."""
     return R.approx_business_summary(curated_trips(spark, root))
 
 
 def per_city_business_summary(spark, root):
+    """The business summary of every city."""
     return R.per_city_business_summary(curated_trips(spark, root))
 
 
 def per_city_peak_hours(spark, root):
+    """Trips and revenue per city and pickup hour."""
     return R.per_city_peak_hours(curated_trips(spark, root))
 
 
@@ -161,18 +190,22 @@ def per_city_peak_hours(spark, root):
 
 
 def slice_trips(spark, root):
+    """Curated trips in the saved dashboard slice."""
     return S.slice_trips(curated_trips(spark, root), **EXAMPLE_SLICE)
 
 
 def sliced_city_revenue(spark, root):
+    """City revenue over the saved dashboard slice."""
     return R.city_revenue_analysis(slice_trips(spark, root))
 
 
 def sliced_business_summary(spark, root):
+    """Business summary over the saved dashboard slice."""
     return R.business_summary(slice_trips(spark, root))
 
 
 def preview_trips(spark, root):
+    """The first ten curated trips by trip id."""
     return S.preview(curated_trips(spark, root))
 
 
@@ -180,16 +213,19 @@ def preview_trips(spark, root):
 
 
 def best_city(spark, root):
+    """The city with the highest revenue."""
     report = city_revenue_analysis(spark, root)
     return top_k(report, "total_revenue", 1, tie_break=["city"]).select("city", "total_revenue")
 
 
 def best_hour(spark, root):
+    """The pickup hour with the most trips."""
     report = peak_hours_analysis(spark, root)
     return top_k(report, "trip_count", 1, tie_break=["hour"]).select("hour", "trip_count", "hourly_revenue")
 
 
 def best_payment_type(spark, root):
+    """The payment type used for the most trips."""
     report = payment_type_analysis(spark, root)
     return top_k(report, "trip_count", 1, tie_break=["payment_type"]).select(
         "payment_type", "trip_count", "percentage"
@@ -197,12 +233,14 @@ def best_payment_type(spark, root):
 
 
 def city_trip_share(spark, root):
+    """Each city's share of trips."""
     report = city_revenue_analysis(spark, root)
     shares = W.share_of_total(report, "trip_count", "share_pct")
     return top_k(shares, "total_revenue", tie_break=["city"]).select("city", "trip_count", "share_pct")
 
 
 def distance_band_share(spark, root):
+    """Each distance band's share of trips."""
     report = distance_category_analysis(spark, root)
     shares = W.share_of_total(report, "trip_count", "share_pct")
     return order_by_levels(shares, "distance_category", DISTANCE_BANDS).select(
@@ -211,6 +249,7 @@ def distance_band_share(spark, root):
 
 
 def rank_distance_bands(spark, root):
+    """Distance bands ranked by trips."""
     report = distance_category_analysis(spark, root)
     ranked = W.rank_by(report, "trip_count", "band_rank")
     return order_by_levels(ranked, "distance_category", DISTANCE_BANDS).select(
@@ -219,10 +258,12 @@ def rank_distance_bands(spark, root):
 
 
 def city_distribution(spark, root):
+    """Trips per city value, largest first."""
     return Q.value_counts(curated_trips(spark, root), "city")
 
 
 def distance_category_distribution(spark, root):
+    """Trips per distance band, largest first."""
     return Q.value_counts(curated_trips(spark, root), "distance_category", levels=DISTANCE_BANDS)
 
 
@@ -230,26 +271,32 @@ def distance_category_distribution(spark, root):
 
 
 def kpi_table(spark, root):
+    """Headline cards of the business summary."""
     return M.kpi_table(business_summary(spark, root))
 
 
 def leaderboard_summary(spark, root):
+    """Mean rating, size and mean revenue of the driver leaderboard."""
     return M.leaderboard_summary(top_drivers(spark, root))
 
 
 def revenue_measures(spark, root):
+    """Headline revenue measures over the city report."""
     return M.revenue_measures(city_revenue_analysis(spark, root))
 
 
 def flag_peak_hours(spark, root):
+    """Peak or Off-Peak for each pickup hour (threshold 500 trips)."""
     return M.flag_peak_hours(peak_hours_analysis(spark, root), 500)
 
 
 def demand_matrix(spark, root):
+    """Trip counts by hour and time-of-day band."""
     return M.demand_matrix(peak_hours_analysis(spark, root))
 
 
 def revenue_trend(spark, root):
+    """Least-squares trend of monthly revenue."""
     return M.revenue_trend(monthly_trends(spark, root))
 
 
@@ -257,22 +304,27 @@ def revenue_trend(spark, root):
 
 
 def null_counts(spark, root):
+    """NULLs per curated column."""
     return Q.null_counts(curated_trips(spark, root))
 
 
 def numeric_summary(spark, root):
+    """Count, mean, range and deviation of five trip measures."""
     return Q.numeric_summary(curated_trips(spark, root))
 
 
 def describe_table(spark, root):
+    """Profile of every numeric and text curated column."""
     return Q.describe_table(curated_trips(spark, root))
 
 
 def dataset_profile(spark, root):
+    """Profile of the raw trips."""
     return Q.dataset_profile(raw_trips(spark, root))
 
 
 def table_shape(spark, root):
+    """Columns, types and size of the curated trips."""
     return Q.table_shape(curated_trips(spark, root))
 
 
@@ -286,12 +338,14 @@ def _feed_lines(spark, root):
 
 
 def ingest_trip_files(spark, root):
+    """Raw trips parsed from the landed trip lines."""
     from ridelens.sources.feed import ingest_trip_files as ingest
 
     return ingest(_feed_lines(spark, root))
 
 
 def feed_file_audit(spark, root):
+    """Line counts per landed file."""
     from ridelens.sources.feed import feed_file_audit as audit
 
     return audit(_feed_lines(spark, root))
@@ -308,29 +362,34 @@ def _scratch(spark, purpose):
 
 
 def store_curated_trips(spark, root):
+    """Curated trips written to and read back from a city-partitioned store."""
     from ridelens.sources.store import store_curated_trips as store
 
     return store(curated_trips(spark, root), _scratch(spark, "trips"))
 
 
 def row_audit(spark, root):
+    """Input, kept, removed and stored trips of one curation run."""
     stored = store_curated_trips(spark, root)
     return Q.row_audit(raw_trips(spark, root), stored)
 
 
 def export_raw_trips_csv(spark, root):
+    """Raw trips written to and read back from headed CSV."""
     from ridelens.sources.csv_files import export_raw_trips_csv as export
 
     return export(raw_trips(spark, root), _scratch(spark, "raw-csv"))
 
 
 def publish_reports(spark, root):
+    """The eleven reports written as CSV files, with their row counts."""
     from ridelens.plans.publish import publish_reports as publish
 
     return publish(curated_trips(spark, root), _scratch(spark, "reports"))
 
 
 def run_trip_etl(spark, root):
+    """Full refresh from landed lines to store and reports, with the row audit."""
     from ridelens.plans.publish import run_trip_etl as etl
 
     return etl(spark, _feed_lines(spark, root), _scratch(spark, "etl"))
@@ -346,24 +405,28 @@ def _report_lines(spark, root):
 
 
 def load_stored_reports(spark, root):
+    """Cells of the reports stored by earlier runs."""
     from ridelens.operators.stored import load_stored_reports as load
 
     return load(_report_lines(spark, root))
 
 
 def stored_leaderboard_summary(spark, root):
+    """Leaderboard summary of each earlier run."""
     from ridelens.operators.stored import stored_leaderboard_summary as summary
 
     return summary(_report_lines(spark, root))
 
 
 def stored_revenue_trend(spark, root):
+    """Monthly revenue trend of each earlier run."""
     from ridelens.operators.stored import stored_revenue_trend as trend
 
     return trend(_report_lines(spark, root))
 
 
 def stored_report_reconciliation(spark, root):
+    """Whether each earlier run's breakdowns add up to its summary."""
     from ridelens.operators.stored import stored_report_reconciliation as reconcile
 
     return reconcile(_report_lines(spark, root))
@@ -384,26 +447,32 @@ def _running(spark, root, report):
 
 
 def stream_city_revenue(spark, root):
+    """City revenue kept by a streaming query over the raw trips."""
     return _running(spark, root, "city_revenue")
 
 
 def stream_hourly_demand(spark, root):
+    """Peak hours kept by a streaming query over the raw trips."""
     return _running(spark, root, "hourly_demand")
 
 
 def stream_monthly_trends(spark, root):
+    """Monthly trends kept by a streaming query over the raw trips."""
     return _running(spark, root, "monthly_trends")
 
 
 def stream_business_summary(spark, root):
+    """Business summary kept by a streaming query over the raw trips."""
     return _running(spark, root, "business_summary")
 
 
 def quarantined_feed_lines(spark, root):
+    """Malformed landed lines set aside by ingestion."""
     from ridelens.sources.feed import quarantined_lines
 
     return quarantined_lines(_feed_lines(spark, root))
 
 
 def duplicate_trip_audit(spark, root):
+    """Trip ids reported more than once."""
     return Q.duplicate_trip_audit(raw_trips(spark, root))
