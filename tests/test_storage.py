@@ -7,7 +7,7 @@ import pytest
 
 from ridelens.operators import curate as C
 from ridelens.plans import jobs
-from ridelens.plans.publish import publish_reports, run_trip_etl
+from ridelens.plans.publish import publish_reports, run_pipeline, run_trip_etl
 from ridelens.schema import CURATED_COLUMNS, REPORT_NAMES
 from ridelens.sources import csv_files, report_files, store
 from ridelens.sources.tables import read_table
@@ -118,3 +118,15 @@ def test_etl_rerun_is_a_full_refresh(spark, sf0001, tmp_path):
     from ridelens.operators.reports import city_revenue_analysis
 
     assert rows_of(city_report) == rows_of(city_revenue_analysis(expected))
+
+
+def test_pipeline_from_csv_files(spark, sf0001, tmp_path):
+    raw = jobs.raw_trips(spark, sf0001)
+    csv_path = str(tmp_path / "landed_csv")
+    csv_files.write_trips_csv(raw, csv_path)
+    from_csv = csv_files.read_trips_csv(spark, csv_path)
+    r = run_pipeline(spark, from_csv, str(tmp_path / "run")).collect()[0]
+    assert r.input_rows == raw.count()
+    assert r.kept_rows == r.stored_rows == C.curate_trips(raw).count()
+    inferred = csv_files.read_trips_csv(spark, csv_path, infer=True)
+    assert inferred.count() == raw.count()
