@@ -15,10 +15,15 @@ from ridelens.operators import measures as M
 from ridelens.operators import quality as Q
 from ridelens.operators import reports as R
 from ridelens.operators import slicing as S
+from ridelens.operators import stored
 from ridelens.operators import windows as W
 from ridelens.operators.ordering import order_by_levels, top_k
-from ridelens.schema import DISTANCE_BANDS
-from ridelens.sources.tables import read_raw_trips
+from ridelens.plans import publish
+from ridelens.schema import DISTANCE_BANDS, RAW_SCHEMA
+from ridelens.session import scratch_folder
+from ridelens.sources import csv_files, feed, store
+from ridelens.sources.tables import read_raw_trips, read_table
+from ridelens.streaming import reports as running
 
 # A saved dashboard view: March 2024, two cities, cash and UPI payments,
 # medium-distance trips.
@@ -332,23 +337,17 @@ def table_shape(spark, root):
 
 
 def _feed_lines(spark, root):
-    from ridelens.sources.tables import read_table
-
     return read_table(spark, root, "trip_feed_lines")
 
 
 def ingest_trip_files(spark, root):
     """Raw trips parsed from the landed trip lines."""
-    from ridelens.sources.feed import ingest_trip_files as ingest
-
-    return ingest(_feed_lines(spark, root))
+    return feed.ingest_trip_files(_feed_lines(spark, root))
 
 
 def feed_file_audit(spark, root):
     """Line counts per landed file."""
-    from ridelens.sources.feed import feed_file_audit as audit
-
-    return audit(_feed_lines(spark, root))
+    return feed.feed_file_audit(_feed_lines(spark, root))
 
 
 # Stores, exports and published reports. These write below a fresh folder
@@ -356,16 +355,12 @@ def feed_file_audit(spark, root):
 
 
 def _scratch(spark, purpose):
-    from ridelens.session import scratch_folder
-
     return scratch_folder(spark, purpose)
 
 
 def store_curated_trips(spark, root):
     """Curated trips written to and read back from a city-partitioned store."""
-    from ridelens.sources.store import store_curated_trips as store
-
-    return store(curated_trips(spark, root), _scratch(spark, "trips"))
+    return store.store_curated_trips(curated_trips(spark, root), _scratch(spark, "trips"))
 
 
 def row_audit(spark, root):
@@ -376,74 +371,55 @@ def row_audit(spark, root):
 
 def export_raw_trips_csv(spark, root):
     """Raw trips written to and read back from headed CSV."""
-    from ridelens.sources.csv_files import export_raw_trips_csv as export
-
-    return export(raw_trips(spark, root), _scratch(spark, "raw-csv"))
+    return csv_files.export_raw_trips_csv(raw_trips(spark, root), _scratch(spark, "raw-csv"))
 
 
 def publish_reports(spark, root):
     """The eleven reports written as CSV files, with their row counts."""
-    from ridelens.plans.publish import publish_reports as publish
-
-    return publish(curated_trips(spark, root), _scratch(spark, "reports"))
+    return publish.publish_reports(curated_trips(spark, root), _scratch(spark, "reports"))
 
 
 def run_trip_etl(spark, root):
     """Full refresh from landed lines to store and reports, with the row audit."""
-    from ridelens.plans.publish import run_trip_etl as etl
-
-    return etl(spark, _feed_lines(spark, root), _scratch(spark, "etl"))
+    return publish.run_trip_etl(spark, _feed_lines(spark, root), _scratch(spark, "etl"))
 
 
 # Reports stored by earlier runs.
 
 
 def _report_lines(spark, root):
-    from ridelens.sources.tables import read_table
-
     return read_table(spark, root, "report_lines", spread_rows=False)
 
 
 def load_stored_reports(spark, root):
     """Cells of the reports stored by earlier runs."""
-    from ridelens.operators.stored import load_stored_reports as load
-
-    return load(_report_lines(spark, root))
+    return stored.load_stored_reports(_report_lines(spark, root))
 
 
 def stored_leaderboard_summary(spark, root):
     """Leaderboard summary of each earlier run."""
-    from ridelens.operators.stored import stored_leaderboard_summary as summary
-
-    return summary(_report_lines(spark, root))
+    return stored.stored_leaderboard_summary(_report_lines(spark, root))
 
 
 def stored_revenue_trend(spark, root):
     """Monthly revenue trend of each earlier run."""
-    from ridelens.operators.stored import stored_revenue_trend as trend
-
-    return trend(_report_lines(spark, root))
+    return stored.stored_revenue_trend(_report_lines(spark, root))
 
 
 def stored_report_reconciliation(spark, root):
     """Whether each earlier run's breakdowns add up to its summary."""
-    from ridelens.operators.stored import stored_report_reconciliation as reconcile
-
-    return reconcile(_report_lines(spark, root))
+    return stored.stored_report_reconciliation(_report_lines(spark, root))
 
 
 # Running reports fed by the raw trips table read as a stream.
 
 
 def _running(spark, root, report):
-    from ridelens.schema import RAW_SCHEMA
-    from ridelens.streaming.reports import READERS, start_running_report
-
     base = _scratch(spark, f"running-{report}")
     source = spark.readStream.schema(RAW_SCHEMA).parquet(f"{root.rstrip('/')}/{{trip_records.parquet}}")
-    query = start_running_report(source, report, f"{base}/totals", f"{base}/checkpoint")
+    query = running.start_running_report(source, report, f"{base}/totals", f"{base}/checkpoint")
     query.awaitTermination()
-    return READERS[report](spark, f"{base}/totals")
+    return running.READERS[report](spark, f"{base}/totals")
 
 
 def stream_city_revenue(spark, root):
@@ -468,9 +444,7 @@ def stream_business_summary(spark, root):
 
 def quarantined_feed_lines(spark, root):
     """Malformed landed lines set aside by ingestion."""
-    from ridelens.sources.feed import quarantined_lines
-
-    return quarantined_lines(_feed_lines(spark, root))
+    return feed.quarantined_lines(_feed_lines(spark, root))
 
 
 def duplicate_trip_audit(spark, root):
