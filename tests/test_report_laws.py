@@ -135,3 +135,27 @@ def test_approx_counts_within_five_percent_at_larger_scale(spark, data_dir):
         assert abs(r.active_drivers - exact[r.month].active_drivers) <= 0.05 * exact[r.month].active_drivers
         assert abs(r.active_riders - exact[r.month].active_riders) <= 0.05 * exact[r.month].active_riders
     trips.unpersist()
+
+
+def test_slice_edges(spark):
+    from ridelens.operators.slicing import slice_trips
+
+    df = C.curate_trips(
+        trips(
+            spark,
+            {"pickup_time": "2024-03-01 00:00:00", "drop_time": "2024-03-01 00:30:00"},
+            {"pickup_time": "2024-03-31 23:59:59", "drop_time": "2024-04-01 00:20:00"},
+            {"pickup_time": "2024-04-01 00:00:00", "drop_time": "2024-04-01 00:20:00"},
+            {"pickup_time": "2024-02-29 23:59:59", "drop_time": "2024-03-01 00:20:00"},
+            {"city": None},
+            {"payment_type": None},
+            {"payment_type": "cash"},
+        )
+    )
+    assert slice_trips(df).count() == df.count()
+    march = slice_trips(df, start="2024-03-01", end="2024-03-31")
+    assert sorted(r.trip_id for r in march.collect()) == ["TRP00000000000", "TRP00000000001"]
+    cities = slice_trips(df, cities=["Oakhollow"])
+    assert cities.count() == df.count() - 1
+    cash = slice_trips(df, payment_types=["Cash"])
+    assert cash.count() == df.count() - 2
