@@ -191,3 +191,26 @@ def test_profiles_with_awkward_column_names(spark):
     assert [tuple(r) for r in Q.null_counts(df).collect()] == [(quoted, 1), (slashed, 0)]
     d = {r.column_name: r for r in Q.describe_table(df).collect()}
     assert d[quoted].min_value == "1" and d[slashed].max_value == "b"
+
+
+def test_revenue_measures_from_city_report(spark, sf0001):
+    from decimal import Decimal
+
+    rows = jobs.city_revenue_analysis(spark, sf0001).collect()
+    r = jobs.revenue_measures(spark, sf0001).collect()[0]
+    total = sum(Decimal(repr(x.total_revenue)) for x in rows)
+    assert r.total_revenue == float(total)
+    assert r.total_trips == sum(x.trip_count for x in rows)
+    assert r.avg_fare == pytest.approx(float(sum(Decimal(repr(x.avg_revenue_per_trip)) for x in rows) / len(rows)))
+    assert r.revenue_per_trip == pytest.approx(float(total) / r.total_trips)
+
+
+def test_kpi_text_rounds_half_to_even(spark):
+    # Made-up summary values; 0.125 and 2.5 are exact in binary.
+    summary = spark.createDataFrame(
+        [(3, 1, 2, 2, 2.5, 0.125, 0.125, 0.25, 0.25)],
+        "total_trips bigint, cities_covered bigint, total_drivers bigint, total_riders bigint, total_revenue double, "
+        "avg_fare double, avg_distance double, avg_duration_min double, avg_rating double",
+    )
+    got = {r.metric: r.text for r in M.kpi_table(summary).collect()}
+    assert (got["total_revenue"], got["avg_fare"], got["avg_rating"], got["avg_duration_min"]) == ("2", "0.12", "0.2", "0.2")
