@@ -116,3 +116,30 @@ def test_lines_of_files(spark):
         ("trips_20240101_t.csv", 3, ""),
         ("trips_20240101_t.csv", 4, "e"),
     ]
+
+
+def test_late_rows_match_brute_force(spark, sf001):
+    import datetime as dt
+    import re
+
+    lines = _lines(spark, sf001)
+    raw = [(r.file_name, r.line_no, r.line) for r in lines.collect()]
+    late = {}
+    for file_name, _, line in raw:
+        s = _clean(line)
+        if s in ("", HEADER):
+            continue
+        fields = next(csv.reader([s]))
+        if len(fields) != 20:
+            continue
+        m = re.match(r"^trips_(\d{8})", file_name)
+        try:
+            pickup = dt.datetime.strptime(fields[8], "%Y-%m-%d %H:%M:%S")
+        except ValueError:
+            pickup = None
+        if pickup and not re.fullmatch(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}", fields[8]):
+            pickup = None
+        if m and pickup and (dt.datetime.strptime(m.group(1), "%Y%m%d").date() - pickup.date()).days > 1:
+            late[file_name] = late.get(file_name, 0) + 1
+    got = {r.file_name: r.late_rows for r in feed.feed_file_audit(lines).collect() if r.late_rows}
+    assert got == late
