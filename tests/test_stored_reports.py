@@ -53,3 +53,16 @@ def test_reconciliation(report_lines):
     assert len(rows) == 12 * 8 - 1
     assert all(r.balanced for r in rows)
     assert not any(r.run_id == 202408 and r.report_name == "vendor_comparison" for r in rows)
+
+
+def test_cells_equal_brute_force(report_lines):
+    lines = report_lines.collect()
+    headers = {(r.run_id, r.report_name): r.line.removesuffix("\x1a").split(",") for r in lines if r.line_no == 1}
+    want = []
+    for r in lines:
+        if r.line_no > 1:
+            values = r.line.removesuffix("\x1a").split(",")
+            for name, value in zip(headers[(r.run_id, r.report_name)], values):
+                want.append((r.run_id, r.report_name, r.line_no - 1, name, value))
+    got = [tuple(r) for r in stored.report_cells(report_lines).collect()]
+    assert sorted(got) == sorted(want)
