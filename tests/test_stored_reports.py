@@ -66,3 +66,29 @@ def test_cells_equal_brute_force(report_lines):
                 want.append((r.run_id, r.report_name, r.line_no - 1, name, value))
     got = [tuple(r) for r in stored.report_cells(report_lines).collect()]
     assert sorted(got) == sorted(want)
+
+
+def test_reconciliation_equals_brute_force(report_lines):
+    from decimal import Decimal
+
+    lines = report_lines.collect()
+    reports = {}
+    for r in sorted(lines, key=lambda r: (r.run_id, r.report_name, r.line_no)):
+        reports.setdefault((r.run_id, r.report_name), []).append(r.line.removesuffix("\x1a").split(","))
+    want = {}
+    for (run, name), rows in reports.items():
+        if name not in stored.BREAKDOWN_REVENUE:
+            continue
+        header, data = rows[0], rows[1:]
+        trips = sum(int(d[header.index("trip_count")]) for d in data)
+        revenue = sum(Decimal(d[header.index(stored.BREAKDOWN_REVENUE[name])]) for d in data)
+        summary = dict(zip(*reports[(run, "business_summary")]))
+        want[(run, name)] = (
+            trips,
+            float(revenue),
+            int(summary["total_trips"]),
+            float(Decimal(summary["total_revenue"])),
+            trips == int(summary["total_trips"]) and revenue == Decimal(summary["total_revenue"]),
+        )
+    got = {(r.run_id, r.report_name): tuple(r)[2:] for r in stored.stored_report_reconciliation(report_lines).collect()}
+    assert got == want
