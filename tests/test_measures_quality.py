@@ -214,3 +214,21 @@ def test_kpi_text_rounds_half_to_even(spark):
     )
     got = {r.metric: r.text for r in M.kpi_table(summary).collect()}
     assert (got["total_revenue"], got["avg_fare"], got["avg_rating"], got["avg_duration_min"]) == ("2", "0.12", "0.2", "0.2")
+
+
+def test_dataset_profile_money_against_decimal(spark, odd_dir):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    raw = jobs.raw_trips(spark, odd_dir).select("total_amount", "fare_amount", "distance_km").collect()
+
+    def exact(col):
+        return [Decimal(repr(getattr(r, col))) for r in raw if getattr(r, col) is not None and not math.isnan(getattr(r, col))]
+
+    def q(d):
+        return float(d.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+
+    r = jobs.dataset_profile(spark, odd_dir).collect()[0]
+    totals, fares, kms = exact("total_amount"), exact("fare_amount"), exact("distance_km")
+    assert r.total_revenue == q(sum(totals))
+    assert r.avg_fare == q(sum(fares) / len(fares))
+    assert r.avg_distance == q(sum(kms) / len(kms))
