@@ -22,13 +22,6 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def text_key(text: str | Column = "text") -> Column:
-    """Hash that, next to doc_id, tells rows apart: rows equal in both are
-    repeats of one document."""
-    text = F.col(text) if isinstance(text, str) else text
-    return F.xxhash64(F.coalesce(text, F.lit("")), text.isNull())
-
-
 def remainder(doc_id: Column, divisor: int) -> Column:
     """crc32 of the id as text, modulo `divisor`; a missing id counts as
     empty text. Splits documents into training and held-out rows."""
@@ -48,3 +41,13 @@ def trigram_buckets(text: str, bits: int) -> np.ndarray:
     h ^= h >> np.uint32(15)
     h *= np.uint32(0x27D4EB2F)
     return h >> np.uint32(32 - bits)
+
+
+def with_reference(docs: DataFrame) -> DataFrame:
+    """`docs` with _id and _key, never NULL, by which results find their rows
+    again. Rows equal in doc_id and text share them: they are one document."""
+    missing = F.col("doc_id").isNull()
+    return docs.withColumns({
+        "_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(0)),
+        "_key": F.xxhash64(F.coalesce("text", F.lit("")), F.col("text").isNull(), missing),
+    })
