@@ -10,6 +10,7 @@ words need no merging at all.
 from __future__ import annotations
 
 import json
+import os
 import unicodedata
 
 import numpy as np
@@ -204,8 +205,10 @@ def _worker_copy(definition: str) -> WordBpe:
     return _loaded[key]
 
 
-def load_definition(spark: SparkSession, path: str) -> str:
-    """A tokenizer file's text, from any file system that Spark reads."""
+def load_definition(spark: SparkSession, path: str | None = None) -> str:
+    """A tokenizer file's text, from any file system that Spark reads; without
+    a path, word_bpe_49k.json in the folder that TOKENIZER_DIR names."""
+    path = path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return spark.read.text(path, wholetext=True).first()[0]
 
 
@@ -239,7 +242,7 @@ def encode_documents(docs: DataFrame, definition: str) -> DataFrame:
     return docs.withColumn("ids", encode(F.col("text"), definition))
 
 
-def token_digests(spark: SparkSession, root: str, tokenizer: str) -> DataFrame:
+def token_digests(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
     """Every document's tokens and what they decode to, as digests."""
     definition = load_definition(spark, tokenizer)
     docs = encode_documents(read(spark, root, "documents").select("doc_id", "text"), definition)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridelens.llm.common import checkpoint, read
+from ridelens.llm.common import checkpoint, read, with_reference
 from ridelens.llm.components import components
 
 BITS = 64
@@ -141,9 +141,10 @@ def _fingerprints(texts: pd.Series, words: pd.Series) -> pd.Series:
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
-    """`docs` (doc_id, text and any others) with print, the SimHash of the whole
-    text, and component_id, the smallest doc_id that can be reached over
-    fingerprints at most `radius` bits apart.
+    """For each row of `docs` (doc_id, text) its doc_id, print, the SimHash of
+    the whole text, and component_id, the smallest doc_id that can be reached
+    over fingerprints at most `radius` bits apart. doc_id may be of any type
+    that has an order.
 
     Words are parted by ASCII white space and A-Z count as a-z. Texts with fewer
     words than a shingle are one shingle; texts without words, NULL among them,
@@ -165,9 +166,11 @@ def fingerprint_components(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
     """One document of each near-duplicate component: the one with the smallest
-    id. Of repeated rows with that id one stays; rows without an id stay only
-    where their whole component has none, one of each."""
-    found = near_duplicates(docs).where("doc_id <=> component_id").select("doc_id").distinct()
-    return docs.dropDuplicates(["doc_id"]).join(found.withColumnRenamed("doc_id", "_keep"), F.col("doc_id").eqNullSafe(F.col("_keep")), "leftsemi")
+    doc_id. Documents without an id come last, and of repeated rows one stays."""
+    docs_by_name = with_reference(docs)
+    name = F.struct(F.col("doc_id").isNull().alias("unnamed"), "_id", "_key")
+    found = near_duplicates(docs_by_name.select(name.alias("doc_id"), "text"), shingle_words, radius)
+    chosen = found.select("component_id._id", "component_id._key").distinct()
+    return docs_by_name.join(chosen, ["_id", "_key"], "leftsemi").dropDuplicates(["_id", "_key"]).select(*docs.columns)
