@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ridelens.functions.columns import as_column
 
 # Trip times are written as yyyy-MM-dd HH:mm:ss, exactly.
-TIME_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIME_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def parse_time_text(text) -> Column:
@@ -46,5 +46,7 @@ def parse_time_text(text) -> Column:
 
 
 def seconds_between(start, end) -> Column:
-    """Whole seconds from `start` to `end` as written (no zone shift)."""
-    return F.timestamp_diff("SECOND", as_column(start), as_column(end))
+    """Whole seconds from `start` to `end`, two zone-less timestamps, as
+    written. Their difference is an interval, so that no session time zone or
+    daylight-saving rule comes in."""
+    return (as_column(end) - as_column(start)).cast("interval second").cast("long")

@@ -103,8 +103,12 @@ def numeric_summary(df: DataFrame, columns: Sequence[str] = SUMMARY_COLUMNS) ->
 
 def _number_text_sql(ref: str, data_type: T.DataType) -> str:
     if isinstance(data_type, (T.DoubleType, T.FloatType)):
-        whole = f"(NOT isnan({ref}) AND abs({ref}) < 1.0E15D AND {ref} = floor({ref}))"
-        return f"CASE WHEN {whole} THEN CAST(CAST({ref} AS BIGINT) AS STRING) ELSE CAST({ref} AS STRING) END"
+        # The shortest digits, through a decimal wide enough for them; numbers
+        # that no decimal holds keep their exponent.
+        digits = f"CAST({ref} AS STRING)"
+        tries = [f"try_cast({digits} AS DECIMAL(38,{places}))" for places in (0, 18, 37)]
+        plain = [f"CASE WHEN CAST({d} AS DOUBLE) = {ref} THEN regexp_replace(format_number({d}, '0.{'#' * 37}'), '\\\\.$', '') END" for d in tries]
+        return f"coalesce({', '.join(plain)}, {digits})"
     return f"CAST({ref} AS STRING)"
 
 

@@ -45,8 +45,9 @@ APPROX_LG_BUCKETS = 14
 
 
 def approx_distinct(column: str, lg_buckets: int = APPROX_LG_BUCKETS) -> Column:
-    """Aggregate: estimated number of distinct non-NULL values."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_buckets))
+    """Aggregate: estimated number of distinct non-NULL values. Sketches skip
+    empty text, so each value goes in behind a letter."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("v"), F.col(column).cast("string")), lg_buckets))
 
 
 def _trips(name: str = "trip_count") -> Column:

@@ -60,8 +60,8 @@ def load_stored_reports(
     report_names: Iterable[str] | None = None,
 ) -> DataFrame:
     """Cells of the stored reports, optionally of some runs and reports.
-    When both runs and reports are named, every named report must exist
-    for every named run, or StoredReportMissing is raised."""
+    Every named report must exist for every named run, or for every run in
+    `report_lines` where none is named, or StoredReportMissing is raised."""
     runs = list(run_ids) if run_ids is not None else None
     names = list(report_names) if report_names is not None else None
     lines = report_lines
@@ -69,7 +69,9 @@ def load_stored_reports(
         lines = lines.filter(F.col("run_id").isin(runs))
     if names is not None:
         lines = lines.filter(F.col("report_name").isin(names))
-    if runs is not None and names is not None:
+    if names is not None:
+        # A few runs: one row for each stored run.
+        runs = runs if runs is not None else [r.run_id for r in report_lines.select("run_id").distinct().collect()]
         present = {
             (r.run_id, r.report_name)
             for r in lines.filter(F.col("line_no") == 1).select(*_KEYS).distinct().collect()

@@ -21,9 +21,10 @@ from ridelens.operators.ordering import order_by_levels, top_k
 from ridelens.plans import publish
 from ridelens.schema import DISTANCE_BANDS, RAW_SCHEMA
 from ridelens.session import scratch_folder
-from ridelens.sources import csv_files, feed, store
+from ridelens.sources import csv_files, feed, report_files, store
 from ridelens.sources.tables import read_raw_trips, read_table
 from ridelens.streaming import reports as running
+from ridelens.streaming import trip_files
 
 # A saved dashboard view: March 2024, two cities, cash and UPI payments,
 # medium-distance trips.
@@ -108,37 +109,44 @@ def label_vendors(spark: SparkSession, root: str) -> DataFrame:
     return C.label_vendors(raw_trips(spark, root))
 
 
-# The eleven reports and their variants.
+# The eleven reports, each published as one headed CSV file, and their variants.
+
+
+def _published(report: DataFrame, name: str) -> DataFrame:
+    """Write a report in its order and return what reads back."""
+    folder = scratch_folder(report.sparkSession, "report")
+    report_files.write_report_csv(report, report_files.report_folder(folder, name))
+    return report_files.read_report(report.sparkSession, folder, name)
 
 
 def city_revenue_analysis(spark, root):
     """Revenue, trips and distance per city."""
-    return R.city_revenue_analysis(curated_trips(spark, root))
+    return _published(R.city_revenue_analysis(curated_trips(spark, root)), "city_revenue_analysis")
 
 
 def peak_hours_analysis(spark, root):
     """Trips and revenue per pickup hour."""
-    return R.peak_hours_analysis(curated_trips(spark, root))
+    return _published(R.peak_hours_analysis(curated_trips(spark, root)), "peak_hours_analysis")
 
 
 def fare_per_km_analysis(spark, root):
     """Fare per km statistics per city."""
-    return R.fare_per_km_analysis(curated_trips(spark, root))
+    return _published(R.fare_per_km_analysis(curated_trips(spark, root)), "fare_per_km_analysis")
 
 
 def payment_type_analysis(spark, root):
     """Trips, share and revenue per payment type."""
-    return R.payment_type_analysis(curated_trips(spark, root))
+    return _published(R.payment_type_analysis(curated_trips(spark, root)), "payment_type_analysis")
 
 
 def distance_category_analysis(spark, root):
     """Trips, distance, fare, duration and revenue per distance band."""
-    return R.distance_category_analysis(curated_trips(spark, root))
+    return _published(R.distance_category_analysis(curated_trips(spark, root)), "distance_category_analysis")
 
 
 def top_drivers(spark, root):
     """The 20 drivers with the highest revenue."""
-    return R.top_drivers(curated_trips(spark, root), 20)
+    return _published(R.top_drivers(curated_trips(spark, root), 20), "top_drivers")
 
 
 def top_15_drivers(spark, root):
@@ -148,17 +156,17 @@ def top_15_drivers(spark, root):
 
 def time_of_day_analysis(spark, root):
     """Trips, revenue, fare and distance per time-of-day band."""
-    return R.time_of_day_analysis(curated_trips(spark, root))
+    return _published(R.time_of_day_analysis(curated_trips(spark, root)), "time_of_day_analysis")
 
 
 def rate_code_analysis(spark, root):
     """Trips, fare and revenue per tariff code."""
-    return R.rate_code_analysis(curated_trips(spark, root))
+    return _published(R.rate_code_analysis(curated_trips(spark, root)), "rate_code_analysis")
 
 
 def monthly_trends(spark, root):
     """Trips, revenue and distinct drivers and riders per month."""
-    return R.monthly_trends(curated_trips(spark, root))
+    return _published(R.monthly_trends(curated_trips(spark, root)), "monthly_trends")
 
 
 def approx_monthly_trends(spark, root):
@@ -168,12 +176,12 @@ def approx_monthly_trends(spark, root):
 
 def vendor_comparison(spark, root):
     """Trips, revenue, fare, rating and distance per vendor."""
-    return R.vendor_comparison(curated_trips(spark, root))
+    return _published(R.vendor_comparison(curated_trips(spark, root)), "vendor_comparison")
 
 
 def business_summary(spark, root):
     """One-row summary of all curated trips."""
-    return R.business_summary(curated_trips(spark, root))
+    return _published(R.business_summary(curated_trips(spark, root)), "business_summary")
 
 
 def approx_business_summary(spark, root):
@@ -219,19 +227,19 @@ def preview_trips(spark, root):
 
 def best_city(spark, root):
     """The city with the highest revenue."""
-    report = city_revenue_analysis(spark, root)
+    report = R.city_revenue_analysis(curated_trips(spark, root))
     return top_k(report, "total_revenue", 1, tie_break=["city"]).select("city", "total_revenue")
 
 
 def best_hour(spark, root):
     """The pickup hour with the most trips."""
-    report = peak_hours_analysis(spark, root)
+    report = R.peak_hours_analysis(curated_trips(spark, root))
     return top_k(report, "trip_count", 1, tie_break=["hour"]).select("hour", "trip_count", "hourly_revenue")
 
 
 def best_payment_type(spark, root):
     """The payment type used for the most trips."""
-    report = payment_type_analysis(spark, root)
+    report = R.payment_type_analysis(curated_trips(spark, root))
     return top_k(report, "trip_count", 1, tie_break=["payment_type"]).select(
         "payment_type", "trip_count", "percentage"
     )
@@ -239,14 +247,14 @@ def best_payment_type(spark, root):
 
 def city_trip_share(spark, root):
     """Each city's share of trips."""
-    report = city_revenue_analysis(spark, root)
+    report = R.city_revenue_analysis(curated_trips(spark, root))
     shares = W.share_of_total(report, "trip_count", "share_pct")
     return top_k(shares, "total_revenue", tie_break=["city"]).select("city", "trip_count", "share_pct")
 
 
 def distance_band_share(spark, root):
     """Each distance band's share of trips."""
-    report = distance_category_analysis(spark, root)
+    report = R.distance_category_analysis(curated_trips(spark, root))
     shares = W.share_of_total(report, "trip_count", "share_pct")
     return order_by_levels(shares, "distance_category", DISTANCE_BANDS).select(
         "distance_category", "trip_count", "share_pct"
@@ -255,7 +263,7 @@ def distance_band_share(spark, root):
 
 def rank_distance_bands(spark, root):
     """Distance bands ranked by trips."""
-    report = distance_category_analysis(spark, root)
+    report = R.distance_category_analysis(curated_trips(spark, root))
     ranked = W.rank_by(report, "trip_count", "band_rank")
     return order_by_levels(ranked, "distance_category", DISTANCE_BANDS).select(
         "distance_category", "trip_count", "band_rank"
@@ -277,32 +285,32 @@ def distance_category_distribution(spark, root):
 
 def kpi_table(spark, root):
     """Headline cards of the business summary."""
-    return M.kpi_table(business_summary(spark, root))
+    return M.kpi_table(R.business_summary(curated_trips(spark, root)))
 
 
 def leaderboard_summary(spark, root):
     """Mean rating, size and mean revenue of the driver leaderboard."""
-    return M.leaderboard_summary(top_drivers(spark, root))
+    return M.leaderboard_summary(R.top_drivers(curated_trips(spark, root)))
 
 
 def revenue_measures(spark, root):
     """Headline revenue measures over the city report."""
-    return M.revenue_measures(city_revenue_analysis(spark, root))
+    return M.revenue_measures(R.city_revenue_analysis(curated_trips(spark, root)))
 
 
 def flag_peak_hours(spark, root):
     """Peak or Off-Peak for each pickup hour (threshold 500 trips)."""
-    return M.flag_peak_hours(peak_hours_analysis(spark, root), 500)
+    return M.flag_peak_hours(R.peak_hours_analysis(curated_trips(spark, root)), 500)
 
 
 def demand_matrix(spark, root):
     """Trip counts by hour and time-of-day band."""
-    return M.demand_matrix(peak_hours_analysis(spark, root))
+    return M.demand_matrix(R.peak_hours_analysis(curated_trips(spark, root)))
 
 
 def revenue_trend(spark, root):
     """Least-squares trend of monthly revenue."""
-    return M.revenue_trend(monthly_trends(spark, root))
+    return M.revenue_trend(R.monthly_trends(curated_trips(spark, root)))
 
 
 # Quality and profiles.
@@ -388,7 +396,7 @@ def run_trip_etl(spark, root):
 
 
 def _report_lines(spark, root):
-    return read_table(spark, root, "report_lines", spread_rows=False)
+    return read_table(spark, root, "report_lines")
 
 
 def load_stored_reports(spark, root):
@@ -442,6 +450,14 @@ def stream_business_summary(spark, root):
     return _running(spark, root, "business_summary")
 
 
+def stream_trip_files(spark, root):
+    """Curated trips from the landed lines read as a stream."""
+    base = scratch_folder(spark, "trip-line-stream")
+    lines = spark.readStream.schema(_feed_lines(spark, root).schema).parquet(f"{root.rstrip('/')}/{{trip_feed_lines.parquet}}")
+    trip_files.start_trip_line_stream(lines, base).awaitTermination()
+    return trip_files.read_line_store(spark, base)
+
+
 def quarantined_feed_lines(spark, root):
     """Malformed landed lines set aside by ingestion."""
     return feed.quarantined_lines(_feed_lines(spark, root))

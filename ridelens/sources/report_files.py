@@ -50,12 +50,21 @@ def read_report(spark: SparkSession, root: str, name: str) -> DataFrame:
     if name not in REPORT_SCHEMAS:
         raise ReportNotFound(f"unknown report {name!r}")
     try:
-        return (
+        report = (
             spark.read.schema(REPORT_SCHEMAS[name])
             .option("header", "true")
             .option("quote", '"')
             .option("escape", '"')
+            # An unquoted empty field is NULL, a quoted one empty text, and
+            # text may hold line breaks.
+            .option("nullValue", "\u0000")
+            .option("emptyValue", "")
+            .option("multiLine", "true")
             .csv(report_folder(root, name))
         )
+        found = bool(report.inputFiles())
     except AnalysisException as e:
         raise ReportNotFound(f"report {name!r} not found under {root}") from e
+    if not found:
+        raise ReportNotFound(f"report {name!r} not found under {root}")
+    return report

@@ -68,3 +68,28 @@ def read_streamed_store(spark: SparkSession, store: str) -> DataFrame:
     followed by file name and line number."""
     schema = T.StructType(CURATED_SCHEMA.fields + [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.IntegerType())])
     return spark.read.schema(schema).parquet(store).select(*CURATED_COLUMNS, "file_name", "line_no")
+
+
+def start_trip_line_stream(lines: DataFrame, base: str, fallback_rating: float | None = None) -> StreamingQuery:
+    """Ingest a stream of numbered landed lines (file_name, line_no, line) until
+    it has taken all there is: curated trips to `base`/trips and malformed
+    lines to `base`/quarantine, from one read.
+
+    Each micro-batch has a folder of its own and replaces it when it runs again
+    after a stop, so every line is there once. City stays a column of the files,
+    where NULL and empty text differ.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        trips = curate_with_rating(ingest_trip_files(batch), fallback_rating, keep=("file_name", "line_no"))
+        trips.write.mode("overwrite").parquet(f"{base}/trips/batch_id={batch_id}")
+        quarantined_lines(batch).write.mode("overwrite").parquet(f"{base}/quarantine/batch_id={batch_id}")
+        batch.unpersist()
+
+    return lines.writeStream.foreachBatch(write).option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start()
+
+
+def read_line_store(spark: SparkSession, base: str) -> DataFrame:
+    """The curated trips that the line stream has written to `base`."""
+    return read_streamed_store(spark, f"{base}/trips")
