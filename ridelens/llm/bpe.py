@@ -41,7 +41,8 @@ def byte_letters() -> dict[str, int]:
 
 class WordBpe:
     """A lower-casing byte-pair tokenizer with word ends, read from the text of
-    its JSON file (vocabulary, merges, special tokens)."""
+    its JSON file (vocabulary, merges, special tokens). Characters that Unicode
+    has assigned only lately may count as letters here and as signs elsewhere."""
 
     def __init__(self, definition: str):
         spec = json.loads(definition)
