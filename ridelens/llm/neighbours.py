@@ -20,6 +20,8 @@ from ridelens.llm.common import checkpoint, read
 
 #: Vectors and queries in one block; a pair of blocks is the unit of work.
 BLOCK, QUERY_BLOCK = 4096, 1024
+#: Blocks of vectors that one task compares with a block of queries.
+BLOCKS_IN_PART = 16
 #: Width of the error bounds, in standard deviations of the estimate.
 DEVIATIONS = 2.5
 
@@ -67,36 +69,53 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _search(k: int):
-    """The k nearest vectors of one block for each query of another."""
+    """The k nearest vectors for each query of a block, over all blocks of
+    vectors that follow each other for it. What is found so far sets the bar for
+    later blocks, and a query's k best leave once, at the end."""
+
+    def improve(row: dict, queries: np.ndarray, best: list[tuple[np.ndarray, np.ndarray]]) -> None:
+        ids, query_ids = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["query_ids"], np.int64)
+        vectors = np.frombuffer(row["vectors"], np.float64).reshape(len(ids), -1)
+        codes = np.frombuffer(row["codes"], np.uint8).reshape(len(ids), -1)
+        length, fit = np.frombuffer(row["scalars"], np.float64).reshape(2, -1)
+        slack = 1e-9 * length.max()
+        for i in range(0, len(queries), QUERY_BLOCK):
+            about, error = estimate(codes, length, fit, queries[i : i + QUERY_BLOCK])
+            high = (about + error).T.copy()
+            for q, reach in enumerate(high, i):
+                query, (found_ids, found) = queries[q], best[q]
+                reach[ids == query_ids[q]] = -np.inf
+                bar = found[-1] if len(found) == k else -np.inf
+                if len(ids) > 2 * k:
+                    # The best guesses of this block, compared exactly, may raise the bar.
+                    guesses = np.argpartition(-reach, k)[:k]
+                    bar = max(bar, (vectors[guesses] @ query).min() if np.isfinite(reach[guesses]).all() else -np.inf)
+                near = np.flatnonzero((reach >= bar - slack * np.linalg.norm(query)) & (reach > -np.inf))
+                names = np.concatenate([found_ids, ids[near]])
+                scores = np.concatenate([found, (vectors[near] * query).sum(1)])
+                order = np.lexsort((names, -scores))[:k]
+                best[q] = names[order], scores[order]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def result() -> pa.RecordBatch:
+            query_ids = np.repeat(np.frombuffer(last["query_ids"], np.int64), [len(x) for x, _ in best])
+            names, scores = (np.concatenate(x) for x in zip(*best, strict=True))
+            return pa.RecordBatch.from_pydict({"query_id": query_ids, "vec_id": names, "score": scores})
+
+        last: dict = {}
         for batch in batches:
-            for row in range(len(batch)):
-                size = batch["size"][row].as_py()
-                raw = {c: batch[c][row].as_py() for c in ("ids", "vectors", "codes", "scalars", "query_ids", "queries")}
-                ids, query_ids = np.frombuffer(raw["ids"], np.int64), np.frombuffer(raw["query_ids"], np.int64)
-                vectors, all_queries = (np.frombuffer(raw[c], np.float64).reshape(-1, size) for c in ("vectors", "queries"))
-                codes = np.frombuffer(raw["codes"], np.uint8).reshape(len(ids), -1)
-                for i in range(0, len(query_ids), QUERY_BLOCK):
-                    yield nearest(ids, vectors, codes, *np.frombuffer(raw["scalars"], np.float64).reshape(2, -1), query_ids[i : i + QUERY_BLOCK], all_queries[i : i + QUERY_BLOCK])
-
-    def nearest(ids, vectors, codes, length, fit, query_ids, queries) -> pa.RecordBatch:
-        about, error = estimate(codes, length, fit, queries)
-        found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-        for q, query in enumerate(queries):
-            other = ids != query_ids[q]
-            high = np.where(other, about[:, q] + error[:, q], -np.inf)
-            if len(ids) > k + 1:
-                # The k best guesses, compared exactly, set the bar for all others.
-                best = np.argpartition(-high, k)[:k]
-                bar = (vectors[best] @ query).min() - 1e-9 * length.max() * np.linalg.norm(query)
-                near = np.flatnonzero((high >= bar) & other)
-            else:
-                near = np.flatnonzero(other)
-            scores = (vectors[near] * query).sum(1)
-            order = np.lexsort((ids[near], -scores))[:k]
-            found.append((np.full(len(order), query_ids[q]), ids[near][order], scores[order]))
-        return pa.RecordBatch.from_pydict(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found, strict=True)), strict=True)))
+            for i in range(len(batch)):
+                row = batch.slice(i, 1).to_pylist()[0]
+                if last and (row["query_block"], row["part"]) != (last["query_block"], last["part"]):
+                    yield result()
+                    last = {}
+                if not last:
+                    queries = np.frombuffer(row["queries"], np.float64).reshape(-1, row["size"])
+                    best = [(np.zeros(0, np.int64), np.zeros(0))] * len(queries)
+                improve(row, queries, best)
+                last = row
+        if last:
+            yield result()
 
     return search
 
@@ -124,11 +143,12 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
     index = checkpoint(rows.select("vec_id", "vector").mapInArrow(_pack, columns))
     queries = rows.where("is_query").select("vec_id", "vector").mapInArrow(_pack, columns)
     queries = queries.select("size", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"))
-    # Each block of queries goes to every part of the index.
-    parts = max(index.count(), 1)
+    # Each block of queries meets every part of the index, block after block.
+    parts = -(-index.count() // BLOCKS_IN_PART) or 1
     index = index.withColumn("part", F.monotonically_increasing_id() % parts)
-    queries = queries.withColumn("part", F.explode(F.expr(f"sequence(0L, {parts - 1}L)")))
-    found = index.join(queries, ["size", "part"]).mapInArrow(_search(k), "query_id long, vec_id long, score double")
+    queries = queries.withColumn("query_block", F.xxhash64("query_ids")).withColumn("part", F.explode(F.expr(f"sequence(0L, {parts - 1}L)")))
+    pairs = index.join(queries, ["size", "part"]).repartition("query_block", "part").sortWithinPartitions("query_block", "part", "size")
+    found = pairs.mapInArrow(_search(k), "query_id long, vec_id long, score double")
     best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
