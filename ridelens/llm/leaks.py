@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -89,7 +90,7 @@ class Benchmark:
         """The items that a text holds."""
         words = words_of(text)
         get = self.vocabulary.get
-        known = np.fromiter((get(w, -1) for w in words), np.int64, len(words))
+        known = np.fromiter(map(get, words, repeat(-1)), np.int64, len(words))
         starts = np.array(_starts(len(known), STRIDE))
         if len(known) < PASSAGE:
             known = np.append(known, np.full(PASSAGE - len(known), -1))
