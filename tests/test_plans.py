@@ -42,12 +42,15 @@ def _plan(df):
 
 @pytest.mark.parametrize("name", PLANNED)
 def test_no_python_in_plan(spark, sf0001, name):
-    plan = _plan(getattr(jobs, name)(spark, sf0001))
+    # Report jobs return what they wrote; the plan to look at is the report's own.
+    report = getattr(R, name, None)
+    df = report(jobs.curated_trips(spark, sf0001)) if report else getattr(jobs, name)(spark, sf0001)
+    plan = _plan(df)
     assert not any(node in plan for node in PYTHON_NODES)
 
 
 def test_top_drivers_is_a_top_k(spark, sf0001):
-    plan = jobs.top_drivers(spark, sf0001)._jdf.queryExecution().sparkPlan().toString()
+    plan = R.top_drivers(jobs.curated_trips(spark, sf0001))._jdf.queryExecution().sparkPlan().toString()
     assert "TakeOrderedAndProject" in plan
 
 
@@ -63,7 +66,7 @@ def test_report_on_store_reads_only_its_columns(spark, sf0001, tmp_path):
 
 
 def test_partial_aggregation_before_shuffle(spark, sf0001):
-    plan = _plan(jobs.top_drivers(spark, sf0001))
+    plan = _plan(R.top_drivers(jobs.curated_trips(spark, sf0001)))
     assert plan.index("partial_") > plan.index("Exchange")
 
 
