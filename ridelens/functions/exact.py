@@ -4,9 +4,14 @@ Amounts arrive as doubles holding values written with a few decimal places
 (153.13 rupees, 4.29 km). Summing the doubles makes results depend on the
 summation order and on binary representation error, so two engines, or two
 runs with different partitioning, can disagree in the last cent. Here every
-amount is cast to a decimal that holds the value as written, sums are exact
-decimals, and a mean or ratio is rounded half-up with integer arithmetic, so
-the result is the exact rational value rounded once.
+amount is summed as the decimal it was written as, and a mean or ratio is
+rounded half-up with integer arithmetic, so the result is the exact rational
+value rounded once. Amounts that no such decimal holds (infinity, 1e18 and
+more, more than six places) are added up as doubles beside the others, so
+none is left out.
+
+Values are given as SQL text, such as a column name: one call into the JVM
+builds each expression, and the optimizer gets a small tree.
 """
 
 from __future__ import annotations
@@ -18,15 +23,14 @@ from ridelens.functions.columns import as_column
 
 # Exact representation for amounts: 18 integer digits and 6 decimal places.
 # Summed, it becomes decimal(34,6) in Spark.
-AMOUNT_TYPE = "decimal(24,6)"
+AMOUNT_TYPE = "DECIMAL(24,6)"
 _UNIT = 10**6
 
-
-def exact(value) -> Column:
-    """A double as the decimal value it was written with; NaN and values out
-    of range become NULL, so they stay out of sums and means."""
-    c = as_column(value)
-    return F.when(~F.isnan(c), c.try_cast(AMOUNT_TYPE))
+# Values written with at most two decimals and below this magnitude take a
+# fast path in whole cents held in 64-bit integers and doubles; every
+# intermediate stays below 2**53, so the fast path is as exact as the
+# decimal one, which handles all other values.
+FAST_LIMIT = 1e10
 
 
 def half_up_sql(num: str, den: str, places: int) -> str:
@@ -51,7 +55,7 @@ def half_up_div(numerator, denominator, places: int = 2) -> Column:
     integers, so it is never rounded twice, whatever the group size.
     """
     if isinstance(numerator, str) and isinstance(denominator, str):
-        return F.expr(half_up_sql(f"`{numerator}`", f"`{denominator}`", places))
+        return F.expr(half_up_sql(numerator, denominator, places))
     num = as_column(numerator)
     den = as_column(denominator)
     n = (F.abs(num).cast("decimal(38,6)") * F.lit(_UNIT)).cast("decimal(38,0)")
@@ -62,135 +66,113 @@ def half_up_div(numerator, denominator, places: int = 2) -> Column:
     return F.when(d > 0, F.signum(num) * (q.cast("double") / F.lit(float(10**places))))
 
 
-def round_half_up(value, places: int = 2) -> Column:
-    """An exact decimal rounded half-up to `places` decimals, as a double."""
-    if isinstance(value, str):
-        return F.expr(f"CAST(round(`{value}`, {places}) AS DOUBLE)")
-    return F.round(as_column(value), places).cast("double")
+def _in_cents(c: str) -> str:
+    return f"(abs({c}) < {FAST_LIMIT!r}D AND rint({c} * 100D) / 100D = {c})"
 
 
-# Values written with at most two decimals and below this magnitude take a
-# fast path in whole cents held in 64-bit integers and doubles; every
-# intermediate stays below 2**53, so the fast path is as exact as the
-# decimal one, which handles all other values.
-FAST_LIMIT = 1e10
+def _as_written(c: str) -> str:
+    """True if a decimal holds the value; NaN, infinity and NULL give false."""
+    return f"coalesce(CAST(try_cast({c} AS {AMOUNT_TYPE}) AS DOUBLE) = {c}, false)"
 
 
-def cents(value) -> Column:
-    """The value times 100, to the nearest whole number (as a double)."""
-    return F.rint(as_column(value) * F.lit(100.0))
+def _sum_sql(c: str) -> str:
+    cents = f"sum(CASE WHEN {_in_cents(c)} THEN CAST(rint({c} * 100D) AS BIGINT) END)"
+    others = f"sum(CASE WHEN NOT {_in_cents(c)} AND {_as_written(c)} THEN try_cast({c} AS {AMOUNT_TYPE}) END)"
+    total = f"CAST(coalesce({cents}, 0) AS DECIMAL(38,0)) / 100 + coalesce({others}, CAST(0 AS {AMOUNT_TYPE}))"
+    return f"CASE WHEN {_count_sql(c)} > 0 THEN {total} END"
 
 
-def in_cents(value) -> Column:
-    """True when the value is a whole number of cents within the fast
-    range; false for NaN and infinity, NULL for NULL."""
-    c = as_column(value)
-    return (F.abs(c) < F.lit(FAST_LIMIT)) & (cents(c) / F.lit(100.0) == c)
+def _rest_sql(c: str) -> str:
+    return f"sum(CASE WHEN NOT {_in_cents(c)} AND NOT isnan({c}) AND NOT {_as_written(c)} THEN {c} END)"
 
 
-def _name(value) -> str | None:
-    """SQL reference for a column given by name; None for a Column."""
-    return f"`{value}`" if isinstance(value, str) else None
+def _count_sql(c: str) -> str:
+    return f"count(CASE WHEN NOT isnan({c}) THEN {c} END)"
 
 
-# Largest magnitude that the decimal path represents (decimal(24,6)).
-_DECIMAL_LIMIT = "1.0E18D"
+def sum_parts(value: str, name: str) -> list[Column]:
+    """Aggregates: what sums and means of a double column are made of, NULL and
+    NaN left out. `name`_sum is the exact sum as a decimal, `name`_rest the sum
+    of the values that no decimal holds (NULL if there are none) and `name`_n
+    the number of values. Each adds up over groups."""
+    parts = {"sum": _sum_sql(value), "rest": _rest_sql(value), "n": _count_sql(value)}
+    return [F.expr(sql).alias(f"{name}_{part}") for part, sql in parts.items()]
 
 
-def exact_sum(value) -> Column:
-    """Aggregate: the exact sum of a double column as a decimal (NULL and
-    NaN left out; NULL when no value is left). Whole cents are summed as
-    64-bit integers and only other values as decimals."""
-    c = _name(value)
-    if c is not None:
-        # Built as one SQL expression: one call into the JVM instead of
-        # dozens, and a smaller tree for the optimizer.
-        return F.expr(_sum_sql(c))
-    c = as_column(value)
-    ok = in_cents(c)
-    fast = F.sum(F.when(ok, cents(c).cast("long")))
-    slow = F.sum(F.when(~ok, exact(c)))
-    fast_dec = F.coalesce(fast, F.lit(0)).cast("decimal(38,0)") / F.lit(100)
-    total = fast_dec + F.coalesce(slow, F.lit(0).cast(AMOUNT_TYPE))
-    return F.when(exact_count(c) > 0, total)
+def _rounded_sum_sql(total: str, rest: str, places: int) -> str:
+    return (
+        f"CASE WHEN {rest} IS NULL THEN CAST(round({total}, {places}) AS DOUBLE) "
+        f"ELSE round(CAST({total} AS DOUBLE) + {rest}, {places}) END"
+    )
 
 
-def _sum_sql(c: str) -> str:
-    ok = f"(abs({c}) < {FAST_LIMIT!r}D AND rint({c} * 100D) / 100D = {c})"
-    dec = f"CASE WHEN NOT isnan({c}) THEN try_cast({c} AS {AMOUNT_TYPE}) END"
-    fast = f"CAST(coalesce(sum(CASE WHEN {ok} THEN CAST(rint({c} * 100D) AS BIGINT) END), 0) AS DECIMAL(38,0)) / 100"
-    slow = f"coalesce(sum(CASE WHEN NOT ({ok}) THEN {dec} END), CAST(0 AS {AMOUNT_TYPE}))"
-    return f"CASE WHEN {_count_sql(c)} > 0 THEN {fast} + {slow} END"
+def _rounded_mean_sql(total: str, rest: str, n: str, places: int) -> str:
+    return (
+        f"CASE WHEN {rest} IS NULL THEN {half_up_sql(total, n, places)} "
+        f"ELSE round((CAST({total} AS DOUBLE) + {rest}) / {n}, {places}) END"
+    )
 
 
-def _count_sql(c: str) -> str:
-    return f"count(CASE WHEN NOT isnan({c}) AND abs({c}) < {_DECIMAL_LIMIT} THEN 1 END)"
+def sum_of_parts(name: str, places: int = 2) -> Column:
+    """The sum held by the columns of `sum_parts`, rounded half-up."""
+    return F.expr(_rounded_sum_sql(f"{name}_sum", f"{name}_rest", places))
 
 
-def exact_count(value) -> Column:
-    """Aggregate: the number of values `exact_sum` adds up (not NULL, not
-    NaN, within the decimal range)."""
-    c = _name(value)
-    if c is not None:
-        return F.expr(_count_sql(c))
-    v = as_column(value)
-    return F.count(F.when(~F.isnan(v) & (F.abs(v) < F.lit(1e18)), F.lit(1)))
+def mean_of_parts(name: str, places: int = 2) -> Column:
+    """The mean held by the columns of `sum_parts`, rounded half-up."""
+    return F.expr(_rounded_mean_sql(f"{name}_sum", f"{name}_rest", f"{name}_n", places))
 
 
-def money_sum(value, places: int = 2) -> Column:
+def money_sum(value: str, places: int = 2) -> Column:
     """Aggregate: exact sum of a double column, rounded half-up."""
-    if isinstance(value, str):
-        return F.expr(f"CAST(round({_sum_sql(_name(value))}, {places}) AS DOUBLE)")
-    return round_half_up(exact_sum(value), places)
+    return F.expr(_rounded_sum_sql(_sum_sql(value), _rest_sql(value), places))
 
 
-def money_mean(value, places: int = 2) -> Column:
+def money_mean(value: str, places: int = 2) -> Column:
     """Aggregate: exact mean of the non-NULL, non-NaN values, rounded half-up."""
-    if isinstance(value, str):
-        c = _name(value)
-        return F.expr(half_up_sql(_sum_sql(c), _count_sql(c), places))
-    return half_up_div(exact_sum(value), exact_count(value), places)
+    return F.expr(_rounded_mean_sql(_sum_sql(value), _rest_sql(value), _count_sql(value), places))
+
+
+def plain_sum(value: str) -> Column:
+    """Aggregate: the sum of a double column, converted to double once and not
+    rounded."""
+    return F.expr(f"CAST({_sum_sql(value)} AS DOUBLE) + coalesce({_rest_sql(value)}, 0D)")
 
 
-def ratio_half_up(numerator, denominator, places: int = 2) -> Column:
+def plain_mean(value: str) -> Column:
+    """Aggregate: `plain_sum` over the number of values."""
+    return F.try_divide(plain_sum(value), F.expr(_count_sql(value)).cast("double"))
+
+
+def ratio_half_up(numerator: str, denominator: str, places: int = 2) -> Column:
     """Row-wise numerator / denominator of two doubles, computed from their
     written values and rounded half-up; NULL unless the denominator is
     positive and both are numbers."""
-    scale = float(10**places)
-    a_sql, b_sql = _name(numerator), _name(denominator)
-    if a_sql is not None and b_sql is not None:
-        ok = " AND ".join(
-            f"(abs({x}) < {FAST_LIMIT!r}D AND rint({x} * 100D) / 100D = {x})" for x in (a_sql, b_sql)
-        )
-        fast = (
-            f"signum({a_sql}) * FLOOR(({2 * scale!r}D * abs(rint({a_sql} * 100D)) + rint({b_sql} * 100D))"
-            f" / (2D * rint({b_sql} * 100D))) / {scale!r}D"
-        )
-        return F.when(F.expr(f"{ok} AND {b_sql} > 0"), F.expr(fast)).otherwise(
-            half_up_div(exact(numerator), exact(denominator), places)
-        )
-    a, b = as_column(numerator), as_column(denominator)
-    fast = F.signum(a) * F.floor(
-        (F.lit(2 * scale) * F.abs(cents(a)) + cents(b)) / (F.lit(2.0) * cents(b))
-    ) / F.lit(scale)
-    ok = in_cents(a) & in_cents(b) & (b > 0)
-    return F.when(ok, fast).otherwise(half_up_div(exact(a), exact(b), places))
-
-
-def whole_seconds(minutes) -> Column:
-    """Recover the whole number of seconds behind a duration in minutes that
+    a, b, scale = numerator, denominator, float(10**places)
+    fast = (
+        f"signum({a}) * FLOOR(({2 * scale!r}D * abs(rint({a} * 100D)) + rint({b} * 100D))"
+        f" / (2D * rint({b} * 100D))) / {scale!r}D"
+    )
+    decimals = half_up_sql(f"try_cast({a} AS {AMOUNT_TYPE})", f"try_cast({b} AS {AMOUNT_TYPE})", places)
+    return F.expr(
+        f"CASE WHEN NOT {b} > 0 OR isnan({a}) OR isnan({b}) THEN NULL "
+        f"WHEN {_in_cents(a)} AND {_in_cents(b)} THEN {fast} "
+        f"WHEN {_as_written(a)} AND {_as_written(b)} THEN {decimals} "
+        f"WHEN {b} > 0 THEN round({a} / {b}, {places}) END"
+    )
+
+
+def whole_seconds(minutes: str) -> str:
+    """SQL text: the whole number of seconds behind a duration in minutes that
     was computed as seconds / 60."""
-    return F.round(as_column(minutes) * F.lit(60.0)).cast("long")
+    return f"CAST(round({minutes} * 60D) AS BIGINT)"
 
 
-def minutes_mean(minutes, places: int = 2) -> Column:
+def minutes_mean(minutes: str, places: int = 2) -> Column:
     """Aggregate: exact mean of durations in minutes (seconds / 60), rounded
     half-up: the sum of whole seconds over 60 times the count."""
-    if isinstance(minutes, str):
-        secs = f"CAST(round(`{minutes}` * 60D) AS BIGINT)"
-        return F.expr(half_up_sql(f"sum({secs})", f"(count({secs}) * 60)", places))
-    s = whole_seconds(minutes)
-    return half_up_div(F.sum(s), F.count(s) * F.lit(60), places)
+    secs = whole_seconds(minutes)
+    return F.expr(half_up_sql(f"sum({secs})", f"(count({secs}) * 60)", places))
 
 
 def percent_half_up(part, whole, places: int = 2) -> Column:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelens.functions.exact import exact, exact_count, exact_sum
+from ridelens.functions.exact import plain_mean, plain_sum
 from ridelens.schema import TIME_OF_DAY_BANDS
 
 # Headline cards: summary column and the decimal places of its display text.
@@ -52,21 +52,12 @@ def revenue_measures(city_report: DataFrame) -> DataFrame:
     total trips and revenue per trip (0 without trips), unrounded. Sums of
     the report's values are exact, then converted to double once."""
     r = city_report.agg(
-        F.sum(exact("total_revenue")).alias("rev"),
-        F.try_divide(
-            exact_sum("avg_revenue_per_trip").cast("double"), exact_count("avg_revenue_per_trip").cast("double")
-        ).alias("mean_avg"),
-        F.sum("trip_count").alias("total_trips"),
-    )
-    total_revenue = F.col("rev").cast("double")
-    return r.select(
-        total_revenue.alias("total_revenue"),
-        F.col("mean_avg").alias("avg_fare"),
-        F.coalesce(F.col("total_trips"), F.lit(0)).cast("long").alias("total_trips"),
-        F.coalesce(F.try_divide(total_revenue, F.col("total_trips").cast("double")), F.lit(0.0)).alias(
-            "revenue_per_trip"
-        ),
+        plain_sum("total_revenue").alias("total_revenue"),
+        plain_mean("avg_revenue_per_trip").alias("avg_fare"),
+        F.coalesce(F.sum("trip_count"), F.lit(0)).cast("long").alias("total_trips"),
     )
+    per_trip = F.try_divide("total_revenue", F.col("total_trips").cast("double"))
+    return r.withColumn("revenue_per_trip", F.coalesce(per_trip, F.lit(0.0)))
 
 
 def flag_peak_hours(hour_report: DataFrame, threshold: int = 500) -> DataFrame:

@@ -22,14 +22,13 @@ from pyspark.sql import functions as F
 
 from ridelens.functions.columns import literal_lookup
 from ridelens.functions.exact import (
-    half_up_sql,
-    exact_count,
-    exact_sum,
     half_up_div,
+    mean_of_parts,
     minutes_mean,
     money_mean,
     money_sum,
-    round_half_up,
+    sum_of_parts,
+    sum_parts,
     whole_seconds,
 )
 from ridelens.operators.curate import hour_band
@@ -55,25 +54,21 @@ def _trips(name: str = "trip_count") -> Column:
 
 
 # Trip columns whose exact sums and counts the totals keep, by short name.
-_MEASURE_COLUMNS = {"total": "total_amount", "km": "distance_km", "fare": "fare_amount", "stars": "rating_filled"}
+MEASURE_COLUMNS = {"total": "total_amount", "km": "distance_km", "fare": "fare_amount", "stars": "rating_filled"}
 
 
-def _partials(measures: Sequence[str]) -> list[Column]:
+def partials(measures: Sequence[str]) -> list[Column]:
+    """Aggregates that hold the measures of a group and add up over groups."""
     out = [F.count(F.lit(1)).alias("trips")]
     for m in measures:
         if m == "secs":
-            s = whole_seconds("trip_duration_minutes")
-            out += [F.sum(s).alias("secs_sum"), F.count(s).alias("secs_n")]
+            secs = F.expr(whole_seconds("trip_duration_minutes"))
+            out += [F.sum(secs).alias("secs_sum"), F.count(secs).alias("secs_n")]
         elif m == "fpk":
-            v = F.when(F.col("fare_per_km") > 0, F.col("fare_per_km"))
-            out += [
-                exact_sum(v).alias("fpk_sum"),
-                exact_count(v).alias("fpk_n"),
-                F.min(v).alias("fpk_min"),
-                F.max(v).alias("fpk_max"),
-            ]
+            positive = "CASE WHEN fare_per_km > 0 THEN fare_per_km END"
+            out += [*sum_parts(f"({positive})", m), F.expr(f"min({positive})").alias("fpk_min"), F.expr(f"max({positive})").alias("fpk_max")]
         else:
-            out += [exact_sum(_MEASURE_COLUMNS[m]).alias(f"{m}_sum"), exact_count(_MEASURE_COLUMNS[m]).alias(f"{m}_n")]
+            out += sum_parts(MEASURE_COLUMNS[m], m)
     return out
 
 
@@ -81,29 +76,25 @@ def totals(trips: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> Da
     """Per group of `keys`: trips, and the exact sum and count of each
     measure (total, km, fare, stars, secs for whole seconds of duration,
     fpk for positive fare per km with its least and greatest value)."""
-    return trips.groupBy(*keys).agg(*_partials(measures))
+    return trips.groupBy(*keys).agg(*partials(measures))
 
 
-def rollup(fine: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+def rollup(fine: DataFrame, keys: Sequence[str], measures: Sequence[str], *more: Column) -> DataFrame:
     """Totals of a coarser grouping, added up from finer totals. Exact sums
     and counts add up without any rounding, so the result equals `totals`
-    computed from the trips."""
-    aggs = [F.sum("trips").alias("trips")]
+    computed from the trips. `more` aggregates come on top."""
+    aggs = [*more, F.sum("trips").alias("trips")]
     for m in measures:
-        aggs += [F.sum(f"{m}_sum").alias(f"{m}_sum"), F.sum(f"{m}_n").alias(f"{m}_n")]
+        parts = ("sum", "n") if m == "secs" else ("sum", "rest", "n")
+        aggs += [F.sum(f"{m}_{part}").alias(f"{m}_{part}") for part in parts]
         if m == "fpk":
             aggs += [F.min("fpk_min").alias("fpk_min"), F.max("fpk_max").alias("fpk_max")]
     return fine.groupBy(*keys).agg(*aggs)
 
 
-def _sum(m: str) -> Column:
-    return round_half_up(f"{m}_sum", 2)
-
-
-def _mean(m: str) -> Column:
-    if m == "secs":
-        return F.expr(half_up_sql("`secs_sum`", "(`secs_n` * 60)", 2))
-    return half_up_div(f"{m}_sum", f"{m}_n", 2)
+def mean_of(m: str) -> Column:
+    """The mean of a measure from its totals, rounded half-up."""
+    return half_up_div("secs_sum", "(secs_n * 60)", 2) if m == "secs" else mean_of_parts(m)
 
 
 def _count() -> Column:
@@ -114,10 +105,10 @@ def _city_revenue(t: DataFrame) -> DataFrame:
     report = t.select(
         "city",
         _count(),
-        _sum("total").alias("total_revenue"),
-        _mean("total").alias("avg_revenue_per_trip"),
-        _mean("km").alias("avg_distance_km"),
-        _sum("km").alias("total_distance_km"),
+        sum_of_parts("total").alias("total_revenue"),
+        mean_of("total").alias("avg_revenue_per_trip"),
+        mean_of("km").alias("avg_distance_km"),
+        sum_of_parts("km").alias("total_distance_km"),
     )
     return top_k(report, "total_revenue", tie_break=["city"])
 
@@ -126,8 +117,8 @@ def _peak_hours(t: DataFrame) -> DataFrame:
     return t.select(
         F.col("pickup_hour").alias("hour"),
         _count(),
-        _sum("total").alias("hourly_revenue"),
-        _mean("total").alias("avg_fare"),
+        sum_of_parts("total").alias("hourly_revenue"),
+        mean_of("total").alias("avg_fare"),
         hour_band("pickup_hour").alias("time_of_day"),
     ).orderBy(F.asc_nulls_last("hour"))
 
@@ -135,7 +126,7 @@ def _peak_hours(t: DataFrame) -> DataFrame:
 def _fare_per_km(t: DataFrame) -> DataFrame:
     report = t.filter(F.col("fpk_n") > 0).select(
         "city",
-        _mean("fpk").alias("avg_fare_per_km"),
+        mean_of("fpk").alias("avg_fare_per_km"),
         F.col("fpk_min").alias("min_fare_per_km"),
         F.col("fpk_max").alias("max_fare_per_km"),
         F.col("fpk_n").cast("long").alias("trip_count"),
@@ -147,8 +138,8 @@ def _payment_types(t: DataFrame) -> DataFrame:
     report = t.select(
         "payment_type",
         _count(),
-        _sum("total").alias("total_revenue"),
-        _mean("total").alias("avg_transaction_value"),
+        sum_of_parts("total").alias("total_revenue"),
+        mean_of("total").alias("avg_transaction_value"),
     )
     report = share_of_total(report, "trip_count", "percentage")
     report = report.select("payment_type", "trip_count", "percentage", "total_revenue", "avg_transaction_value")
@@ -159,10 +150,10 @@ def _distance_bands(t: DataFrame) -> DataFrame:
     report = t.select(
         "distance_category",
         _count(),
-        _mean("km").alias("avg_distance"),
-        _mean("fare").alias("avg_fare"),
-        _mean("secs").alias("avg_duration_min"),
-        _sum("total").alias("total_revenue"),
+        mean_of("km").alias("avg_distance"),
+        mean_of("fare").alias("avg_fare"),
+        mean_of("secs").alias("avg_duration_min"),
+        sum_of_parts("total").alias("total_revenue"),
     )
     return order_by_levels(report, "distance_category", DISTANCE_BANDS)
 
@@ -171,9 +162,9 @@ def _time_of_day(t: DataFrame) -> DataFrame:
     report = t.select(
         "time_of_day",
         _count(),
-        _sum("total").alias("total_revenue"),
-        _mean("total").alias("avg_fare"),
-        _mean("km").alias("avg_distance"),
+        sum_of_parts("total").alias("total_revenue"),
+        mean_of("total").alias("avg_fare"),
+        mean_of("km").alias("avg_distance"),
     )
     return order_by_levels(report, "time_of_day", TIME_OF_DAY_BANDS)
 
@@ -183,8 +174,8 @@ def _rate_codes(t: DataFrame) -> DataFrame:
         "rate_code",
         literal_lookup(RATE_TYPES, "rate_code").alias("rate_type"),
         _count(),
-        _mean("fare").alias("avg_fare"),
-        _sum("total").alias("total_revenue"),
+        mean_of("fare").alias("avg_fare"),
+        sum_of_parts("total").alias("total_revenue"),
     )
     return top_k(report, "trip_count", tie_break=["rate_code"])
 
@@ -194,10 +185,10 @@ def _vendors(t: DataFrame) -> DataFrame:
         "vendor_id",
         literal_lookup(VENDOR_NAMES, "vendor_id").alias("vendor_name"),
         _count(),
-        _sum("total").alias("total_revenue"),
-        _mean("total").alias("avg_fare"),
-        _mean("stars").alias("avg_rating"),
-        _mean("km").alias("avg_distance"),
+        sum_of_parts("total").alias("total_revenue"),
+        mean_of("total").alias("avg_fare"),
+        mean_of("stars").alias("avg_rating"),
+        mean_of("km").alias("avg_distance"),
     ).orderBy(F.asc_nulls_last("vendor_id"))
 
 
@@ -206,8 +197,8 @@ def _per_city_hours(t: DataFrame) -> DataFrame:
         "city",
         F.col("pickup_hour").alias("hour"),
         _count(),
-        _sum("total").alias("hourly_revenue"),
-        _mean("total").alias("avg_fare"),
+        sum_of_parts("total").alias("hourly_revenue"),
+        mean_of("total").alias("avg_fare"),
         hour_band("pickup_hour").alias("time_of_day"),
     ).orderBy(F.asc_nulls_last("city"), F.asc_nulls_last("hour"))
 

@@ -14,9 +14,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelens.functions.exact import exact, round_half_up
-
 _KEYS = ["run_id", "report_name"]
+# Stored amounts are read from their text, so no double comes in between.
+_AMOUNT = "decimal(28,6)"
 
 # The breakdown reports whose trips and revenue add up to the business
 # summary, with the name of each one's revenue column.
@@ -139,7 +139,7 @@ def stored_report_reconciliation(report_lines: DataFrame) -> DataFrame:
         .groupBy(*_KEYS)
         .agg(
             F.sum(_value("value", "trip_count").try_cast("long")).alias("trips"),
-            F.sum(F.when(F.col("column_name") == revenue_name, exact(F.col("value").try_cast("double")))).alias(
+            F.sum(F.when(F.col("column_name") == revenue_name, F.col("value").try_cast(_AMOUNT))).alias(
                 "revenue_exact"
             ),
         )
@@ -149,7 +149,7 @@ def stored_report_reconciliation(report_lines: DataFrame) -> DataFrame:
         .groupBy("run_id")
         .agg(
             F.max(_value("value", "total_trips").try_cast("long")).alias("summary_trips"),
-            F.max(exact(_value("value", "total_revenue").try_cast("double"))).alias("summary_exact"),
+            F.max(_value("value", "total_revenue").try_cast(_AMOUNT)).alias("summary_exact"),
         )
     )
     joined = breakdowns.join(summary, "run_id", "left")
@@ -159,8 +159,8 @@ def stored_report_reconciliation(report_lines: DataFrame) -> DataFrame:
     return joined.select(
         *_KEYS,
         "trips",
-        round_half_up(F.col("revenue_exact"), 2).alias("revenue"),
+        F.round("revenue_exact", 2).cast("double").alias("revenue"),
         "summary_trips",
-        round_half_up(F.col("summary_exact"), 2).alias("summary_revenue"),
+        F.round("summary_exact", 2).cast("double").alias("summary_revenue"),
         F.coalesce(balanced, F.lit(False)).alias("balanced"),
     ).orderBy(*_KEYS)

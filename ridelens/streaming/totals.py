@@ -2,9 +2,9 @@
 
 A report is kept as one streaming aggregation keyed by the report's group
 columns. Exact distinct counts (drivers, riders, cities) are kept in the
-same aggregation: each trip also emits one tagged row per distinct-counted
+same aggregation: each trip also turns into one tagged row per distinct-counted
 id, keyed by (group, tag, id), so the state holds each id once per group
-and the count is the number of such keys. Sums are exact decimals and
+and the count is the number of such keys. The source is read once. Sums are exact decimals and
 counts, so totals merge without rounding error, and the report rounds once
 when it is read.
 
@@ -20,62 +20,34 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ridelens.functions.exact import exact, half_up_div, round_half_up, whole_seconds
+from ridelens.functions.exact import sum_of_parts
+from ridelens.operators.reports import MEASURE_COLUMNS, mean_of, partials, rollup
 
-MEASURES = ("trips", "total_sum", "total_n", "km_sum", "km_n", "secs_sum", "secs_n", "stars_sum", "stars_n")
+MEASURES = ("total", "km", "secs", "stars")
 TOTALS_KEY = "kind"
 MEMBER = "member"
 TRIP_ROWS = "trip"
 
 
-def _measure_inputs() -> list[Column]:
-    return [
-        exact("total_amount").alias("total_e"),
-        exact("distance_km").alias("km_e"),
-        whole_seconds("trip_duration_minutes").alias("secs_e"),
-        exact("rating_filled").alias("stars_e"),
-    ]
-
-
 def running_totals(trips: DataFrame, keys: Sequence[str], distinct: Sequence[str] = ()) -> DataFrame:
     """The aggregation behind a running report: per group of `keys`, trip
     count and exact sums and counts of revenue, distance, duration and
     rating; plus one key per distinct non-NULL value of each `distinct`
     column within the group. Works on streaming and batch DataFrames."""
-    keys = list(keys)
-    null_member = F.lit(None).cast("string").alias(MEMBER)
-    base = trips.select(*keys, *_measure_inputs(), *[F.col(d).cast("string").alias(f"id_{d}") for d in distinct])
-    parts = [base.select(F.lit(TRIP_ROWS).alias(TOTALS_KEY), *keys, null_member, "total_e", "km_e", "secs_e", "stars_e")]
-    nulls = [
-        F.lit(None).cast("decimal(24,6)").alias("total_e"),
-        F.lit(None).cast("decimal(24,6)").alias("km_e"),
-        F.lit(None).cast("long").alias("secs_e"),
-        F.lit(None).cast("decimal(24,6)").alias("stars_e"),
+    tags = [(F.lit(TRIP_ROWS), F.lit(None)), *[(F.lit(d), F.col(d)) for d in distinct]]
+    tagged = F.array(*[F.struct(kind.alias(TOTALS_KEY), member.cast("string").alias(MEMBER)) for kind, member in tags])
+    wanted = F.filter(tagged, lambda tag: (tag[TOTALS_KEY] == TRIP_ROWS) | tag[MEMBER].isNotNull())
+    # Only the row that stands for the trip itself carries its measures.
+    of_trip = [
+        F.when(F.col(TOTALS_KEY) == TRIP_ROWS, F.col(c)).alias(c) for c in (*MEASURE_COLUMNS.values(), "trip_duration_minutes")
     ]
-    for d in distinct:
-        parts.append(
-            base.filter(F.col(f"id_{d}").isNotNull()).select(
-                F.lit(d).alias(TOTALS_KEY), *keys, F.col(f"id_{d}").alias(MEMBER), *nulls
-            )
-        )
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    return rows.groupBy(TOTALS_KEY, *keys, MEMBER).agg(
-        F.count(F.lit(1)).alias("trips"),
-        F.sum("total_e").alias("total_sum"),
-        F.count("total_e").alias("total_n"),
-        F.sum("km_e").alias("km_sum"),
-        F.count("km_e").alias("km_n"),
-        F.sum("secs_e").alias("secs_sum"),
-        F.count("secs_e").alias("secs_n"),
-        F.sum("stars_e").alias("stars_sum"),
-        F.count("stars_e").alias("stars_n"),
-    )
+    rows = trips.select(*[F.col(k).alias(f"key_{k}") for k in keys], *MEASURE_COLUMNS.values(), "trip_duration_minutes", F.inline(wanted))
+    rows = rows.select(TOTALS_KEY, *[F.col(f"key_{k}").alias(k) for k in keys], MEMBER, *of_trip)
+    return rows.groupBy(TOTALS_KEY, *keys, MEMBER).agg(*partials(MEASURES))
 
 
 def start_running_totals(
@@ -98,6 +70,10 @@ def start_running_totals(
     return writer.start()
 
 
+def _values(rows: DataFrame, group: Sequence[str]) -> list[str]:
+    return [c for c in rows.columns if c not in group]
+
+
 def latest_totals(spark: SparkSession, sink: str, keys: Sequence[str], snapshot: str | None = None) -> DataFrame:
     """The current value of every key: its row from the highest batch.
 
@@ -110,8 +86,8 @@ def latest_totals(spark: SparkSession, sink: str, keys: Sequence[str], snapshot:
         through = snap.agg(F.max("batch_id")).scalar()
         rows = rows.filter(F.col("batch_id") > through).unionByName(snap.select(*rows.columns))
     group = [TOTALS_KEY, *keys, MEMBER]
-    latest = rows.groupBy(*group).agg(F.max_by(F.struct(*MEASURES), "batch_id").alias("v"))
-    return latest.select(*group, *[F.col(f"v.{m}").alias(m) for m in MEASURES])
+    latest = rows.groupBy(*group).agg(F.max_by(F.struct(*_values(rows, group)), "batch_id").alias("v"))
+    return latest.select(*group, "v.*").drop("batch_id")
 
 
 def snapshot_totals(
@@ -128,40 +104,23 @@ def snapshot_totals(
         through = snap.agg(F.max("batch_id")).scalar()
         rows = rows.filter(F.col("batch_id") > through).unionByName(snap.select(*rows.columns))
     group = [TOTALS_KEY, *keys, MEMBER]
-    latest = rows.groupBy(*group).agg(F.max_by(F.struct("batch_id", *MEASURES), "batch_id").alias("v"))
-    latest.select(*group, *[F.col(f"v.{m}").alias(m) for m in ("batch_id", *MEASURES)]).write.mode(
-        "overwrite"
-    ).parquet(target)
+    latest = rows.groupBy(*group).agg(F.max_by(F.struct(*_values(rows, group)), "batch_id").alias("v"))
+    latest.select(*group, "v.*").write.mode("overwrite").parquet(target)
 
 
 def grouped_measures(latest: DataFrame, keys: Sequence[str], distinct: Sequence[str] = ()) -> DataFrame:
     """Per group: trips, rounded revenue, means and distinct counts, with
     the same rounding as the batch reports."""
-    trip = F.col(TOTALS_KEY) == F.lit(TRIP_ROWS)
-
-    def t(m: str) -> Column:
-        return F.sum(F.when(trip, F.col(m)))
-
-    agg = latest.groupBy(*keys).agg(
-        F.coalesce(t("trips"), F.lit(0)).alias("trip_count"),
-        t("total_sum").alias("total_sum"),
-        t("total_n").alias("total_n"),
-        t("km_sum").alias("km_sum"),
-        t("km_n").alias("km_n"),
-        t("secs_sum").alias("secs_sum"),
-        t("secs_n").alias("secs_n"),
-        t("stars_sum").alias("stars_sum"),
-        t("stars_n").alias("stars_n"),
-        *[F.count_if(F.col(TOTALS_KEY) == F.lit(d)).alias(f"distinct_{d}") for d in distinct],
-    )
-    return agg.select(
+    counts = [F.count_if(F.col(TOTALS_KEY) == d).alias(f"distinct_{d}") for d in distinct]
+    trips = F.sum(F.when(F.col(TOTALS_KEY) == TRIP_ROWS, F.col("trips")))
+    return rollup(latest, keys, MEASURES, F.coalesce(trips, F.lit(0)).alias("trip_count"), *counts).select(
         *keys,
         "trip_count",
-        round_half_up(F.col("total_sum"), 2).alias("revenue"),
-        half_up_div(F.col("total_sum"), F.col("total_n"), 2).alias("mean_total"),
-        half_up_div(F.col("km_sum"), F.col("km_n"), 2).alias("mean_km"),
-        round_half_up(F.col("km_sum"), 2).alias("total_km"),
-        half_up_div(F.col("secs_sum"), F.col("secs_n") * F.lit(60), 2).alias("mean_minutes"),
-        half_up_div(F.col("stars_sum"), F.col("stars_n"), 2).alias("mean_rating"),
+        sum_of_parts("total").alias("revenue"),
+        mean_of("total").alias("mean_total"),
+        mean_of("km").alias("mean_km"),
+        sum_of_parts("km").alias("total_km"),
+        mean_of("secs").alias("mean_minutes"),
+        mean_of("stars").alias("mean_rating"),
         *[F.col(f"distinct_{d}") for d in distinct],
     )

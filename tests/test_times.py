@@ -2,7 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from ridelens.functions.exact import exact_sum
+from ridelens.functions.exact import plain_sum
 from ridelens.functions.times import parse_time_text, seconds_between
 from ridelens.operators.measures import revenue_measures
 from ridelens.operators.quality import describe_table
@@ -38,7 +38,7 @@ def test_mean_of_city_means_is_unrounded(spark):
     rows = [("a", 1.0, 1, 1.0), ("b", 1.0, 1, 1.0), ("c", 2.0, 1, 2.0)]
     report = spark.createDataFrame(rows, "city string, total_revenue double, trip_count long, avg_revenue_per_trip double")
     assert revenue_measures(report).first().avg_fare == 4 / 3
-    assert report.agg(exact_sum("total_revenue")).first()[0] == 4
+    assert report.agg(plain_sum("total_revenue")).first()[0] == 4
 
 
 def test_report_with_empty_text_and_line_break_reads_back(spark, tmp_path):
