@@ -10,6 +10,8 @@ and never travels through Python.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -157,13 +159,15 @@ def positive_number(column: str) -> Column:
     return (c > 0) & ~F.isnan(c)
 
 
+def valid_trip() -> Column:
+    """True when fare, distance, total and duration are all positive numbers."""
+    return reduce(and_, map(positive_number, VALIDITY_COLUMNS))
+
+
 def keep_valid_trips(df: DataFrame) -> DataFrame:
-    """Keep rows whose fare, distance, total and duration are all positive
-    numbers; NULL or NaN in any of them drops the row. No deduplication."""
-    cond = None
-    for c in VALIDITY_COLUMNS:
-        cond = positive_number(c) if cond is None else cond & positive_number(c)
-    return df.filter(cond)
+    """Keep the valid trips (see `valid_trip`); NULL or NaN in any of the four
+    drops the row. No deduplication."""
+    return df.filter(valid_trip())
 
 
 def failed_checks() -> Column:

@@ -245,6 +245,13 @@ def city_revenue_analysis(trips: DataFrame) -> DataFrame:
     return _direct("city_revenue_analysis", trips)
 
 
+def normalized_city_revenue(trips: DataFrame) -> DataFrame:
+    """`city_revenue_analysis` with spellings of a city that differ only in case
+    or in white space around them, of any script, counted as one."""
+    outer_space = r"\A\p{IsWhite_Space}+|\p{IsWhite_Space}+\z"
+    return city_revenue_analysis(trips.withColumn("city", F.lower(F.regexp_replace("city", outer_space, ""))))
+
+
 def peak_hours_analysis(trips: DataFrame) -> DataFrame:
     """Trips and revenue per pickup hour, with the hour's time-of-day band."""
     return _direct("peak_hours_analysis", trips)

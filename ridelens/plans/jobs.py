@@ -10,21 +10,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridelens.operators import activity
 from ridelens.operators import curate as C
 from ridelens.operators import measures as M
 from ridelens.operators import quality as Q
 from ridelens.operators import reports as R
 from ridelens.operators import slicing as S
-from ridelens.operators import stored
+from ridelens.operators import stored, versions
 from ridelens.operators import windows as W
+from ridelens.operators.forecast import demand_forecast as forecast_demand
 from ridelens.operators.ordering import order_by_levels, top_k
 from ridelens.plans import publish
 from ridelens.schema import DISTANCE_BANDS, RAW_SCHEMA
 from ridelens.session import scratch_folder
-from ridelens.sources import csv_files, feed, report_files, store
+from ridelens.sources import csv_files, feed, report_files, store, views
 from ridelens.sources.tables import read_raw_trips, read_table
 from ridelens.streaming import reports as running
-from ridelens.streaming import trip_files
+from ridelens.streaming import current, trip_files
 
 # A saved dashboard view: March 2024, two cities, cash and UPI payments,
 # medium-distance trips.
@@ -36,6 +38,12 @@ EXAMPLE_SLICE = {
     "distance_category": "Medium",
 }
 
+# Weekend trips and revenue per city and payment type.
+WEEKEND_SQL = """
+    SELECT city, payment_type, COUNT(*) AS trip_count, SUM(total_amount) AS total_revenue
+    FROM trips WHERE pickup_dayofweek IN (1, 7) GROUP BY city, payment_type
+"""
+
 
 def raw_trips(spark: SparkSession, root: str) -> DataFrame:
     """Raw trips of the folder with their declared column types."""
@@ -466,3 +474,62 @@ def quarantined_feed_lines(spark, root):
 def duplicate_trip_audit(spark, root):
     """Trip ids reported more than once."""
     return Q.duplicate_trip_audit(raw_trips(spark, root))
+
+
+def query_trips(spark, root, sql=WEEKEND_SQL):
+    """Answer to any SQL text over the curated trips, as table `trips`."""
+    return views.query_trips(curated_trips(spark, root), sql)
+
+
+def normalized_city_revenue(spark, root):
+    """City revenue with case and outer white space of the city ignored."""
+    return R.normalized_city_revenue(curated_trips(spark, root))
+
+
+def driver_shifts(spark, root):
+    """Working shifts of each driver, parted by over four hours without a trip."""
+    return activity.driver_shifts(curated_trips(spark, root), 240)
+
+
+def rider_retention(spark, root):
+    """Riders of each first month who rode again in later months."""
+    return activity.rider_retention(curated_trips(spark, root))
+
+
+def zone_balance(spark, root):
+    """Trips leaving and entering each zone per hour of day."""
+    return activity.zone_balance(curated_trips(spark, root))
+
+
+def demand_forecast(spark, root, start="2024-12-02"):
+    """Expected trips per city and hour in the week from a date."""
+    return forecast_demand(curated_trips(spark, root), start)
+
+
+# Trips as they arrive, corrections and cancellations included.
+
+
+def _arrivals(spark, root):
+    return read_table(spark, root, "trip_arrivals")
+
+
+def deduplicated_trips(spark, root):
+    """The latest version of each trip, with the eleven reports published over them."""
+    base = _scratch(spark, "latest-trips")
+    versions.latest_versions(_arrivals(spark, root)).write.parquet(f"{base}/trips")
+    latest = spark.read.parquet(f"{base}/trips")
+    publish.publish_reports(C.curate_trips(latest), f"{base}/reports")
+    return latest
+
+
+def revenue_restatement(spark, root):
+    """Monthly revenue as first reported and as it finally stands."""
+    return versions.revenue_restatement(_arrivals(spark, root))
+
+
+def stream_current_trips(spark, root):
+    """Curated store of each trip's current version, kept from a stream."""
+    base = _scratch(spark, "current-trips")
+    arrivals = spark.readStream.schema(_arrivals(spark, root).schema).parquet(f"{root.rstrip('/')}/{{trip_arrivals.parquet}}")
+    current.start_current_trips(arrivals, base).awaitTermination()
+    return current.store_current_trips(spark, base)

@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 
-def query_trips(trips: DataFrame, sql: str, cache: bool = False, view: str = "trips") -> DataFrame:
-    """Expose `trips` to SQL as a temporary view (optionally persisted, for
-    several queries in a row) and answer `sql` over it."""
-    if cache:
-        trips = trips.persist(StorageLevel.MEMORY_AND_DISK)
+def query_trips(trips: DataFrame, sql: str, view: str = "trips") -> DataFrame:
+    """Answer `sql`, any query over `trips` as a table named `view`. Unknown
+    tables and columns are errors."""
     trips.createOrReplaceTempView(view)
     return trips.sparkSession.sql(sql)
