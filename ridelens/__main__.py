@@ -2,6 +2,7 @@
 
     python -m ridelens list
     python -m ridelens run city_revenue_analysis --data /data/trips [--show 20] [--csv /out/city]
+    python -m ridelens query "SELECT city, count(*) FROM trips GROUP BY city" --data /data/trips
     python -m ridelens etl --data /data/trips --out /warehouse/trips
     python -m ridelens publish --data /data/trips --out /warehouse/reports
 
@@ -20,6 +21,8 @@ from pyspark.sql import SparkSession
 
 from ridelens.plans import jobs
 from ridelens.plans.publish import publish_reports, run_trip_etl
+from ridelens.schema import REPORT_NAMES
+from ridelens.sources.csv_files import write_trips_csv
 from ridelens.sources.report_files import write_report_csv
 from ridelens.sources.tables import read_table
 
@@ -30,7 +33,7 @@ def job_names() -> list[str]:
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
         if name.startswith("_") or fn.__module__ != jobs.__name__:
             continue
-        if list(inspect.signature(fn).parameters) == ["spark", "root"]:
+        if list(inspect.signature(fn).parameters) [:2] == ["spark", "root"]:
             names.append(name)
     return sorted(names)
 
@@ -43,7 +46,11 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("job")
     run.add_argument("--data", required=True, help="folder holding the trip tables")
     run.add_argument("--show", type=int, default=20, help="rows to print")
-    run.add_argument("--csv", help="write the result as one headed CSV file to this folder")
+    run.add_argument("--csv", help="write the result as headed CSV to this folder; reports as one file")
+    query = sub.add_parser("query", help="answer SQL over the curated trips, as table trips")
+    query.add_argument("sql")
+    query.add_argument("--data", required=True, help="folder holding the trip tables")
+    query.add_argument("--show", type=int, default=20, help="rows to print")
     for name, text in (("etl", "landed lines to store and reports"), ("publish", "raw trips to the eleven reports")):
         p = sub.add_parser(name, help=text)
         p.add_argument("--data", required=True, help="folder holding the trip tables")
@@ -62,13 +69,17 @@ def main(argv: list[str] | None = None) -> int:
             parser.error(f"unknown job {args.job!r}; see `list`")
         result = getattr(jobs, args.job)(spark, args.data)
         if args.csv:
-            write_report_csv(result, args.csv)
+            write = write_report_csv if args.job in REPORT_NAMES else write_trips_csv
+            write(result, args.csv)
         else:
             result.show(args.show, truncate=False)
     elif args.command == "etl":
         run_trip_etl(spark, read_table(spark, args.data, "trip_feed_lines"), args.out).show(truncate=False)
+    elif args.command == "query":
+        jobs.query_trips(spark, args.data, args.sql).show(args.show, truncate=False)
     else:
-        publish_reports(jobs.curated_trips(spark, args.data), args.out).show(truncate=False)
+        trips = jobs.store_curated_trips(spark, args.data)
+        publish_reports(trips, args.out).show(truncate=False)
     return 0
 
 

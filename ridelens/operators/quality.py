@@ -11,7 +11,6 @@ from pyspark.sql import types as T
 
 from ridelens.functions.exact import money_mean, money_sum
 from ridelens.functions.times import parse_time_text
-from ridelens.operators.curate import VALIDITY_COLUMNS, positive_number, enrich_trips
 from ridelens.functions.columns import level_position
 
 
@@ -20,36 +19,6 @@ def _sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def row_audit(raw: DataFrame, stored: DataFrame) -> DataFrame:
-    """One row: raw input rows, rows kept by the validity rule, rows removed
-    and rows read back from the store. Input and kept rows come from one
-    pass over the raw trips."""
-    valid = None
-    for c in VALIDITY_COLUMNS:
-        valid = positive_number(c) if valid is None else valid & positive_number(c)
-    counted = enrich_trips(raw).agg(
-        F.count(F.lit(1)).alias("input_rows"),
-        F.count_if(F.coalesce(valid, F.lit(False))).alias("kept_rows"),
-        F.lit(None).cast("long").alias("stored_rows"),
-    )
-    read_back = stored.agg(
-        F.lit(None).cast("long").alias("input_rows"),
-        F.lit(None).cast("long").alias("kept_rows"),
-        F.count(F.lit(1)).alias("stored_rows"),
-    )
-    both = counted.unionByName(read_back).agg(
-        F.max("input_rows").alias("input_rows"),
-        F.max("kept_rows").alias("kept_rows"),
-        F.max("stored_rows").alias("stored_rows"),
-    )
-    return both.select(
-        "input_rows",
-        "kept_rows",
-        (F.col("input_rows") - F.col("kept_rows")).alias("removed_rows"),
-        "stored_rows",
-    )
-
-
 def null_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """NULLs per column, in column order, from one aggregation pass. NaN
     and empty text are values, not NULLs."""
@@ -179,8 +148,12 @@ def duplicate_trip_audit(raw: DataFrame, key: str = "trip_id") -> DataFrame:
     """Trip ids reported more than once: rows, distinct versions (rows that
     differ in any column) and exact copies (rows minus versions), most
     repeated first. Rows without an id are left out. Two grouped
-    aggregations, both partially aggregated before their shuffle."""
-    versions = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies")).filter(F.col(key).isNotNull())
+    aggregations, both partially aggregated before their shuffle; rows are
+    told apart by 128 bits of hashes, so only those are shuffled."""
+    # Hashes pass over NULLs, so where they are is hashed too.
+    content = [F.array(*[F.col(c).isNull() for c in raw.columns]), *raw.columns]
+    row_hash = F.struct(F.xxhash64(*content), F.xxhash64(F.lit("again"), *content)).alias("row_hash")
+    versions = raw.filter(F.col(key).isNotNull()).groupBy(key, row_hash).agg(F.count(F.lit(1)).alias("copies"))
     per_id = versions.groupBy(key).agg(
         F.sum("copies").alias("rows"),
         F.count(F.lit(1)).alias("versions"),

@@ -22,7 +22,7 @@ from ridelens.operators.forecast import demand_forecast as forecast_demand
 from ridelens.operators.ordering import order_by_levels, top_k
 from ridelens.plans import publish
 from ridelens.schema import DISTANCE_BANDS, RAW_SCHEMA
-from ridelens.session import scratch_folder
+from ridelens.session import refreshed_folder, scratch_folder
 from ridelens.sources import csv_files, feed, report_files, store, views
 from ridelens.sources.tables import read_raw_trips, read_table
 from ridelens.streaming import reports as running
@@ -366,8 +366,9 @@ def feed_file_audit(spark, root):
     return feed.feed_file_audit(_feed_lines(spark, root))
 
 
-# Stores, exports and published reports. These write below a fresh folder
-# in the session's checkpoint folder and return what reads back.
+# Stores, exports and published reports, written below the session's checkpoint
+# folder. Jobs that return what reads back take a fresh folder; those that
+# return counts replace what their last run over the same data left.
 
 
 def _scratch(spark, purpose):
@@ -381,8 +382,7 @@ def store_curated_trips(spark, root):
 
 def row_audit(spark, root):
     """Input, kept, removed and stored trips of one curation run."""
-    stored = store_curated_trips(spark, root)
-    return Q.row_audit(raw_trips(spark, root), stored)
+    return publish.store_with_audit(raw_trips(spark, root), refreshed_folder(spark, "audited-trips", root))
 
 
 def export_raw_trips_csv(spark, root):
@@ -392,12 +392,14 @@ def export_raw_trips_csv(spark, root):
 
 def publish_reports(spark, root):
     """The eleven reports written as CSV files, with their row counts."""
-    return publish.publish_reports(curated_trips(spark, root), _scratch(spark, "reports"))
+    base = refreshed_folder(spark, "published", root)
+    trips = store.store_curated_trips(curated_trips(spark, root), f"{base}/trips")
+    return publish.publish_reports(trips, f"{base}/reports")
 
 
 def run_trip_etl(spark, root):
     """Full refresh from landed lines to store and reports, with the row audit."""
-    return publish.run_trip_etl(spark, _feed_lines(spark, root), _scratch(spark, "etl"))
+    return publish.run_trip_etl(spark, _feed_lines(spark, root), refreshed_folder(spark, "etl", root))
 
 
 # Reports stored by earlier runs.
@@ -518,7 +520,8 @@ def deduplicated_trips(spark, root):
     base = _scratch(spark, "latest-trips")
     versions.latest_versions(_arrivals(spark, root)).write.parquet(f"{base}/trips")
     latest = spark.read.parquet(f"{base}/trips")
-    publish.publish_reports(C.curate_trips(latest), f"{base}/reports")
+    curated = store.store_curated_trips(C.curate_trips(latest), f"{base}/curated")
+    publish.publish_reports(curated, f"{base}/reports")
     return latest
 
 

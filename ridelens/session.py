@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from zlib import crc32
 
 from pyspark.sql import SparkSession
 
@@ -31,6 +32,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def refreshed_folder(spark: SparkSession, purpose: str, source: str) -> str:
+    """The folder under the checkpoint folder that runs of one purpose over one
+    source share, each replacing what the last one left."""
+    return f"{checkpoint_root(spark)}/{purpose}-{crc32(source.rstrip('/').encode()):08x}"
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder name under the checkpoint folder for one run."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -57,6 +57,28 @@ def _typed(field: Column, dtype: T.DataType) -> Column:
     return value.try_cast(dtype)
 
 
+def _typed_fields() -> list[Column]:
+    return [_typed(F.get(F.col("fields"), i), dtype).alias(name) for i, (name, dtype) in enumerate(RAW_FIELDS)]
+
+
+def stage_lines(lines: DataFrame, path: str, keys=("file_name", "line_no")) -> tuple[DataFrame, DataFrame]:
+    """Split the lines once and replace the dataset at `path` by what they
+    hold. Returns what reads back: the trips of `ingest_trip_files` and the
+    malformed lines of `quarantined_lines`."""
+    rejected = F.col("kind") == REJECTED
+    held = classify_lines(lines).filter(F.col("kind").isin(DATA, REJECTED)).select(
+        *keys,
+        "kind",
+        F.when(rejected, F.col("line")).alias("line"),
+        F.size("fields").alias("field_count"),
+        F.when(~rejected, F.struct(*_typed_fields())).alias("trip"),
+    )
+    held.write.mode("overwrite").partitionBy("kind").parquet(path)
+    stored = lines.sparkSession.read.schema(held.schema).parquet(path)
+    trips = stored.filter(F.col("kind") == DATA).select("trip.*", *keys)
+    return trips, stored.filter(rejected).select(*keys, "line", "field_count")
+
+
 def ingest_trip_files(lines: DataFrame, keys=("file_name", "line_no")) -> DataFrame:
     """Raw trips from landed lines: one row per data line, fields mapped in
     header order to the declared types (empty field NULL, unparsable number
@@ -64,8 +86,7 @@ def ingest_trip_files(lines: DataFrame, keys=("file_name", "line_no")) -> DataFr
     Headers, blank lines and malformed lines are not output; see
     `quarantined_lines`."""
     data = classify_lines(lines).filter(F.col("kind") == F.lit(DATA))
-    cols = [_typed(F.get(F.col("fields"), i), dtype).alias(name) for i, (name, dtype) in enumerate(RAW_FIELDS)]
-    return data.select(F.inline(F.array(F.struct(*cols, *[F.col(k) for k in keys]))))
+    return data.select(F.inline(F.array(F.struct(*_typed_fields(), *keys))))
 
 
 def quarantined_lines(lines: DataFrame, keys=("file_name", "line_no")) -> DataFrame:

@@ -1,13 +1,9 @@
 """Continuous ingestion of landed trip files into the curated store.
 
 The file source lists new files in the landing folder, oldest first, and
-records in its checkpoint which ones it has taken; the Parquet sink commits
-each micro-batch's files through its own log. Together they ingest every
-file exactly once, also across restarts. Each file is read whole, split
-into numbered lines, parsed like the batch ingestion, curated row by row
-and appended to the store, partitioned by city, with its file name and
-line number. Malformed lines go to a quarantine folder by a second query
-on the same source.
+records in its checkpoint which ones it has taken. Their numbered lines are
+parsed like in batch ingestion, curated row by row and appended to the store
+with their file name and line number; malformed lines go to a quarantine.
 """
 
 from __future__ import annotations
@@ -36,40 +32,6 @@ def landed_lines_stream(spark: SparkSession, landing: str, max_files_per_trigger
     return lines_of_files(files)
 
 
-def start_trip_file_stream(
-    spark: SparkSession,
-    landing: str,
-    store: str,
-    quarantine: str,
-    checkpoint: str,
-    fallback_rating: float | None = None,
-    max_files_per_trigger: int | None = None,
-    available_now: bool = True,
-    processing_time: str | None = None,
-) -> list[StreamingQuery]:
-    """Start ingesting landed files into the curated store and malformed
-    lines into the quarantine; returns the two running queries."""
-    lines = landed_lines_stream(spark, landing, max_files_per_trigger)
-    curated = curate_with_rating(ingest_trip_files(lines), fallback_rating, keep=("file_name", "line_no"))
-    rejected = quarantined_lines(lines)
-
-    def start(df: DataFrame, path: str, name: str, partition: bool) -> StreamingQuery:
-        w = df.writeStream.format("parquet").option("path", path).option("checkpointLocation", f"{checkpoint}/{name}")
-        if partition:
-            w = w.partitionBy("city")
-        w = w.trigger(processingTime=processing_time) if processing_time else w.trigger(availableNow=available_now)
-        return w.start()
-
-    return [start(curated, store, "store", True), start(rejected, quarantine, "quarantine", False)]
-
-
-def read_streamed_store(spark: SparkSession, store: str) -> DataFrame:
-    """The curated rows the stream has committed, in curated column order
-    followed by file name and line number."""
-    schema = T.StructType(CURATED_SCHEMA.fields + [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.IntegerType())])
-    return spark.read.schema(schema).parquet(store).select(*CURATED_COLUMNS, "file_name", "line_no")
-
-
 def start_trip_line_stream(lines: DataFrame, base: str, fallback_rating: float | None = None) -> StreamingQuery:
     """Ingest a stream of numbered landed lines (file_name, line_no, line) until
     it has taken all there is: curated trips to `base`/trips and malformed
@@ -91,5 +53,7 @@ def start_trip_line_stream(lines: DataFrame, base: str, fallback_rating: float |
 
 
 def read_line_store(spark: SparkSession, base: str) -> DataFrame:
-    """The curated trips that the line stream has written to `base`."""
-    return read_streamed_store(spark, f"{base}/trips")
+    """The curated trips that the stream has written to `base`, in curated
+    column order followed by file name and line number."""
+    schema = T.StructType([*CURATED_SCHEMA.fields, T.StructField("file_name", T.StringType()), T.StructField("line_no", T.IntegerType())])
+    return spark.read.schema(schema).parquet(f"{base}/trips").select(*CURATED_COLUMNS, "file_name", "line_no")

@@ -6,10 +6,10 @@ import os
 import pytest
 
 from ridelens.operators import curate as C
-from ridelens.plans import jobs
+from ridelens.plans import jobs, publish
 from ridelens.plans.publish import publish_reports, run_pipeline, run_trip_etl
 from ridelens.schema import CURATED_COLUMNS, REPORT_NAMES
-from ridelens.sources import csv_files, report_files, store
+from ridelens.sources import csv_files, feed, report_files, store
 from ridelens.sources.tables import read_table
 from tests.helpers import multiset, rows_of, trips
 
@@ -29,9 +29,10 @@ def test_store_round_trip(spark, odd_dir, tmp_path):
 def test_store_replaces_and_keeps_odd_cities(spark, tmp_path):
     path = str(tmp_path / "trips")
     store.store_curated_trips(C.curate_trips(trips(spark, {"city": "Old"})), path)
-    df = C.curate_trips(trips(spark, {"city": " Lumière Ridge "}, {"city": None}, {"city": "a/b"}, {"city": "KESTREL BAY"}))
+    df = C.curate_trips(trips(spark, {"city": " Lumière Ridge "}, {"city": None}, {"city": ""}, {"city": "a/b"}, {"city": "KESTREL BAY"}))
     back = store.store_curated_trips(df, path)
     assert sorted((r.city is None, r.city or "") for r in back.collect()) == [
+        (False, ""),
         (False, " Lumière Ridge "),
         (False, "KESTREL BAY"),
         (False, "a/b"),
@@ -45,7 +46,7 @@ def test_city_filter_prunes_directories(spark, tmp_path):
     one = store.read_trips_parquet(spark, path, cities=["A"])
     assert [r.city for r in one.collect()] == ["A"]
     plan = one._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(city" in plan and "(city#" in plan
+    assert "PartitionFilters: [isnotnull(city_key" in plan
     both = store.read_trips_parquet(spark, path, cities=["B", None]).collect()
     assert sorted(str(r.city) for r in both) == ["B", "None"]
 
@@ -120,6 +121,31 @@ def test_etl_rerun_is_a_full_refresh(spark, sf0001, tmp_path):
     assert rows_of(city_report) == rows_of(city_revenue_analysis(expected))
 
 
+def test_etl_stopped_midway_and_started_again(spark, sf0001, tmp_path, monkeypatch):
+    lines, whole, stopped = read_table(spark, sf0001, "trip_feed_lines"), str(tmp_path / "whole"), str(tmp_path / "stopped")
+    want = run_trip_etl(spark, lines, whole).first()
+
+    def fail(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(publish, "publish_reports", fail)
+        with pytest.raises(RuntimeError, match="stopped"):
+            run_trip_etl(spark, lines, stopped)
+    assert run_trip_etl(spark, lines, stopped).first() == want
+    assert sorted(os.listdir(stopped)) == sorted(os.listdir(whole)) == ["landed", "rejected", "reports", "trips"]
+    for folder in ("trips", "rejected", "landed"):
+        again, once = (spark.read.parquet(f"{base}/{folder}") for base in (stopped, whole))
+        assert again.count() == once.count() and again.exceptAll(once).isEmpty()
+
+
+def test_staged_lines_equal_separate_reads(spark, odd_dir, tmp_path):
+    lines = read_table(spark, odd_dir, "trip_feed_lines")
+    trips_read, bad = feed.stage_lines(lines, str(tmp_path / "landed"))
+    assert _key_rows(trips_read) == _key_rows(feed.ingest_trip_files(lines))
+    assert _key_rows(bad) == _key_rows(feed.quarantined_lines(lines))
+
+
 def test_pipeline_from_csv_files(spark, sf0001, tmp_path):
     raw = jobs.raw_trips(spark, sf0001)
     csv_path = str(tmp_path / "landed_csv")

@@ -42,7 +42,7 @@ def test_generated_trips_are_all_valid(spark):
 
 def test_query_trips(spark):
     trips = C.curate_trips(generate_trips(spark, 1000))
-    got = query_trips(trips, "SELECT city, count(*) AS n FROM trips GROUP BY city", cache=True).collect()
+    got = query_trips(trips, "SELECT city, count(*) AS n FROM trips GROUP BY city").collect()
     assert sum(r.n for r in got) == 1000
 
 
