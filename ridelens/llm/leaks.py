@@ -55,8 +55,8 @@ def common_subsequence(item: list[str], text: list[str]) -> int:
         places[word] = places.get(word, 0) | 1 << i
     full = (1 << len(item)) - 1
     open_ = full
-    for word in text:
-        hit = open_ & places.get(word, 0)
+    for at in filter(None, map(places.get, text)):
+        hit = open_ & at
         open_ = (open_ + hit | open_ - hit) & full
     return len(item) - open_.bit_count()
 
@@ -118,8 +118,10 @@ class Benchmark:
                 checked.add(start // PASSAGE)
                 region = words[max(start - len(wanted), 0) : start + PASSAGE + len(wanted)]
                 all_of = common_subsequence(wanted, region) / len(wanted)
+                if all_of < least_shared or (hit and all_of <= hit["shared"]):
+                    continue
                 of_answer = common_subsequence(wanted[answer:], region) / (len(wanted) - answer)
-                if all_of >= least_shared and of_answer >= 0.5 and (hit is None or all_of > hit["shared"]):
+                if of_answer >= 0.5:
                     hit = {"item_id": self.item_ids[item], "cosine": cosine, "shared": all_of, "answer_shared": of_answer, "word": start}
                 if hit and hit["shared"] == 1:
                     break
