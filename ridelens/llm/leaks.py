@@ -4,7 +4,8 @@ Passages of the benchmark are TF-IDF vectors, weighted by how rare words are in
 all documents. A randomised SVD gives them a small latent space. Windows of
 every document are compared with them there by cosine, and what comes close is
 checked word by word: the longest common subsequence with the whole item and
-with its answer.
+with its answer. Stretches of text that lack too many of an item's words for that
+last check are not compared with it.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 from itertools import repeat
 
 import numpy as np
@@ -24,6 +26,8 @@ from ridelens.llm.common import read
 WORD = re.compile(r"\w+")
 #: Words of a passage, and how far apart windows of a document begin.
 PASSAGE, STRIDE = 16, 4
+#: Words of a document whose windows are searched together.
+STRETCH = 128
 #: Dimensions of the latent space.
 RANK = 128
 #: Items searched for in one pass over the documents.
@@ -61,6 +65,10 @@ def common_subsequence(item: list[str], text: list[str]) -> int:
     return len(item) - open_.bit_count()
 
 
+def _unit(rows: np.ndarray) -> np.ndarray:
+    return rows / np.maximum(np.sqrt(np.einsum("ij,ij->i", rows, rows))[:, None], 1e-12)
+
+
 def _starts(n: int, stride: int) -> list[int]:
     """Window starts that cover n words, the last window ending with them."""
     return [*range(0, n - PASSAGE, stride), max(n - PASSAGE, 0)]
@@ -75,16 +83,33 @@ class Benchmark:
     answers: list[int]
     vocabulary: dict[str, int]
     rarity: np.ndarray = field(default_factory=lambda: np.zeros(0))
-    unknown: float = 1.0  # rarity of all other words
-    basis: np.ndarray = field(default_factory=lambda: np.zeros((0, 0)))
+    basis: np.ndarray = field(default_factory=lambda: np.zeros((0, 0)))  # the last row, all 0, is for other words
     passages: np.ndarray = field(default_factory=lambda: np.zeros((0, 0)))
     passage_item: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
 
     def vectors(self, at: np.ndarray) -> np.ndarray:
         """Unit vectors in the latent space for windows of word numbers (-1:
         not in the vocabulary)."""
-        found = (self.basis[at] * (at >= 0)[..., None]).sum(1)
-        return found / np.maximum(np.linalg.norm(found, axis=1, keepdims=True), 1e-12)
+        return _unit(self.basis[at].sum(1))
+
+    def vectors_along(self, at: np.ndarray, n: int) -> np.ndarray:
+        """The same for n windows, one every `STRIDE` of the word numbers. They
+        overlap, so each step between them is added up once."""
+        steps = self.basis[at[: (n - 1) * STRIDE + PASSAGE]].reshape(-1, STRIDE, self.basis.shape[1]).sum(1)
+        return _unit(sum(steps[i : i + n] for i in range(PASSAGE // STRIDE)))
+
+    @cached_property
+    def sizes(self) -> np.ndarray:
+        return np.array([len(words) for words in self.items])
+
+    @cached_property
+    def uses(self) -> np.ndarray:
+        """How often each item (column) uses each word (row); the last row is
+        for words not in the vocabulary."""
+        uses = np.zeros((len(self.vocabulary) + 1, len(self.items)), np.float32)
+        for i, words in enumerate(self.items):
+            np.add.at(uses[:, i], [self.vocabulary[w] for w in words], 1)
+        return uses
 
     def leaks(self, text: str | None, least_cosine: float, least_shared: float) -> list[dict]:
         """The items that a text holds."""
@@ -94,18 +119,24 @@ class Benchmark:
         starts = np.array(_starts(len(known), STRIDE))
         if len(known) < PASSAGE:
             known = np.append(known, np.full(PASSAGE - len(known), -1))
-        # A window can only be close to the benchmark if most of its weight lies on the benchmark's words.
-        weight = np.where(known >= 0, self.rarity[known], self.unknown if words else 0) ** 2
-        weight[len(words) :] = 0
-        total, shared = (np.concatenate([[0], np.cumsum(x)]) for x in (weight, weight * (known >= 0)))
-        in_windows = [sums[starts + PASSAGE] - sums[starts] for sums in (total, shared)]
-        starts = starts[in_windows[1] > 0.4 * in_windows[0]]
+        around, least = int(self.sizes.max()), least_shared * self.sizes - 1e-3
         best: dict[int, list[tuple[float, int]]] = {}
-        for i in range(0, len(starts), 1024):
-            part = starts[i : i + 1024]
-            cosines = self.vectors(known[part[:, None] + np.arange(PASSAGE)]) @ self.passages.T
+        for first in range(0, len(words), STRETCH):
+            part = starts[slice(*np.searchsorted(starts, [first, first + STRETCH]))]
+            # All that an item's words are looked for in, for any of these windows.
+            near_by = np.zeros(len(self.uses), bool)
+            near_by[known[max(first - around, 0) : first + STRETCH + PASSAGE + around]] = True
+            possible = np.add.reduce(self.uses[np.flatnonzero(near_by)]) >= least
+            if not len(part) or not possible.any():
+                continue
+            passages = np.flatnonzero(possible[self.passage_item])
+            # The text's last window may be out of step with the others.
+            ends = int(part[-1] == starts[-1])
+            vectors = [self.vectors_along(known[first:], len(part) - ends)] if len(part) > ends else []
+            vectors += [self.vectors(known[None, -PASSAGE:])] * ends
+            cosines = np.concatenate(vectors) @ self.passages[passages].T
             for window, passage in zip(*np.nonzero(cosines >= least_cosine), strict=True):
-                item = int(self.passage_item[passage])
+                item = int(self.passage_item[passages[passage]])
                 best.setdefault(item, []).append((float(cosines[window, passage]), int(part[window])))
         found = []
         for item, near in best.items():
@@ -129,9 +160,9 @@ class Benchmark:
         return found
 
 
-def _rarity(docs: DataFrame, vocabulary: dict[str, int]) -> tuple[np.ndarray, float]:
+def _rarity(docs: DataFrame, vocabulary: dict[str, int]) -> np.ndarray:
     """Log of all documents to those that hold a word, for each word of the
-    vocabulary; and the same for a word that none holds."""
+    vocabulary."""
     wanted = vocabulary.keys()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,7 +176,7 @@ def _rarity(docs: DataFrame, vocabulary: dict[str, int]) -> tuple[np.ndarray, fl
     totals = docs.select("text").mapInArrow(count, "word int, n long").groupBy("word").agg(F.sum("n").alias("n")).toArrow()
     n = np.zeros(len(vocabulary) + 1)
     n[totals["word"].to_numpy()] = totals["n"].to_numpy()
-    return np.log((n[-1] + 1) / (n[:-1] + 0.5)), float(np.log(2 * (n[-1] + 1)))
+    return np.log((n[-1] + 1) / (n[:-1] + 0.5))
 
 
 def _latent_basis(passages: DataFrame, rarity: np.ndarray, rounds: int = 3) -> np.ndarray:
@@ -200,11 +231,11 @@ def prepare_benchmark(docs: DataFrame, benchmark: DataFrame) -> list[Benchmark]:
         texts = [words_of(row.text) for row in rows]
         vocabulary = {w: i for i, w in enumerate(sorted({w for words in texts for w in words}))}
         it = Benchmark([row.item_id for row in rows], texts, [answer_of(row.text) for row in rows], vocabulary)
-        it.rarity, it.unknown = _rarity(docs, vocabulary)
+        it.rarity = _rarity(docs, vocabulary)
         numbers = [[vocabulary[w] for w in words] for words in texts]
         cut = [(i, n[a : a + PASSAGE]) for i, n in enumerate(numbers) for a in _starts(len(n), PASSAGE // 2)]
         passages = spark.createDataFrame([(words,) for _, words in cut], "words array<int>")
-        it.basis = (_latent_basis(passages, it.rarity) * it.rarity[:, None]).astype(np.float32)
+        it.basis = np.pad(_latent_basis(passages, it.rarity) * it.rarity[:, None], ((0, 1), (0, 0))).astype(np.float32)
         padded = np.array([words + [-1] * (PASSAGE - len(words)) for _, words in cut])
         it.passages, it.passage_item = it.vectors(padded), np.array([i for i, _ in cut])
         prepared.append(it)

@@ -182,6 +182,19 @@ def test_leaks_are_found_and_clean_texts_are_not(spark):
     assert leaks.find_leaks(docs, leaks.prepare_benchmark(docs, benchmark.limit(0))).where("size(leaks) > 0").count() == 0
 
 
+def test_leaks_reworded_with_unseen_words_are_found(spark):
+    rng = random.Random(4)
+    pool = ["".join(rng.choices("bcdfglmnprstaeiou", k=7)) for _ in range(400)]
+    items = [(i, " ".join(rng.sample(pool, 40))) for i in range(10)]
+    # One word in four is replaced by one that no other text holds.
+    reworded = [(i, " ".join(f"new{i}x{j}" if j % 4 == 1 else w for j, w in enumerate(text.split()))) for i, text in items]
+    others = [(100 + i, " ".join(rng.sample(pool, 60))) for i in range(2000)]
+    docs = spark.createDataFrame(reworded + others, "doc_id long, text string")
+    prepared = leaks.prepare_benchmark(docs, spark.createDataFrame(items, "item_id long, text string"))
+    found = leaks.find_leaks(docs, prepared).select("doc_id", F.explode("leaks.item_id")).collect()
+    assert sorted(map(tuple, found)) == [(i, i) for i in range(10)]
+
+
 def test_maximal_segments():
     scores = np.array([4, -5, 3, -3, 1, 2, -2, 2, -2, 1, 5], float)
     assert toxicity.maximal_segments(scores) == [(0, 1, 4.0), (2, 3, 3.0), (4, 11, 7.0)]
