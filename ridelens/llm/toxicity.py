@@ -25,6 +25,8 @@ BUCKETS = 1 << 20
 WORD = re.compile(r"\w+")
 #: Taken off every token's score, so that a segment grows only while toxic tokens keep coming.
 DRIFT = 0.25
+#: Words within which a toxic token counts once.
+ECHO = 50
 THRESHOLD = 0.7
 
 
@@ -56,12 +58,17 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
 
 
 def token_scores(buckets: np.ndarray, scores: np.ndarray) -> np.ndarray:
-    """Score of each word of a text. A toxic token counts at its first place
-    only: saying one odd word a hundred times is junk, not more evidence."""
+    """Score of each word of a text. A toxic token counts once in `ECHO` words:
+    saying one odd word a hundred times is junk, not more evidence. Further on
+    it counts again, so that a later passage scores like the first."""
     found = scores[buckets]
     toxic = np.flatnonzero(found > 0)
-    first = np.unique(buckets[toxic], return_index=True)[1]
-    found[np.delete(toxic, first)] = -DRIFT
+    counted: dict[int, int] = {}
+    for place, token in zip(toxic.tolist(), buckets[toxic].tolist(), strict=True):
+        if place - counted.get(token, -ECHO) < ECHO:
+            found[place] = -DRIFT
+        else:
+            counted[token] = place
     return found
 
 

@@ -201,6 +201,17 @@ def test_maximal_segments():
     assert toxicity.maximal_segments(-np.ones(3)) == []
 
 
+def test_a_toxic_passage_counts_wherever_it_stands():
+    rude = [f"grolk{i}" for i in range(8)]  # made-up insults
+    scores = np.full(toxicity.BUCKETS, -toxicity.DRIFT, np.float32)
+    scores[toxicity.token_buckets(" ".join(rude))] = 2
+    model = toxicity.ToxicityModel(scores, 1.0)
+    passages, n = model.passages(" ".join([*rude, prose(6, 3000), *rude]))
+    assert [(a, b) for a, b, _ in passages] == [(0, 8), (n - 8, n)]
+    assert passages[0][2] == pytest.approx(passages[1][2], abs=1e-2)
+    assert model.passages(" ".join(rude[:1] * 3000))[0] == []  # one odd word over and over
+
+
 def test_learned_models_on_held_out_rows(spark, docs):
     rude = ["grolk", "vexnard", "blitherd"]  # made-up insults
     rows = [(i, prose(i, 60) + (" " + " ".join(random.Random(i).sample(rude, 2)) + " " + prose(-i - 1, 9) if i % 3 == 0 else ""), int(i % 3 == 0)) for i in range(600)]
