@@ -32,7 +32,7 @@ STRETCH = 128
 RANK = 128
 #: Items searched for in one pass over the documents.
 MAX_ITEMS = 2_000
-#: Items with fewer words can't be told from chance.
+#: Items with fewer words can't be told from chance once reworded: only exact runs of all their words count.
 LEAST_WORDS = 8
 
 
@@ -86,6 +86,7 @@ class Benchmark:
     basis: np.ndarray = field(default_factory=lambda: np.zeros((0, 0)))  # the last row, all 0, is for other words
     passages: np.ndarray = field(default_factory=lambda: np.zeros((0, 0)))
     passage_item: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
+    short: dict[tuple[str, ...], list[int]] = field(default_factory=dict)  # ids of the short items by their words
 
     def vectors(self, at: np.ndarray) -> np.ndarray:
         """Unit vectors in the latent space for windows of word numbers (-1:
@@ -111,9 +112,21 @@ class Benchmark:
             np.add.at(uses[:, i], [self.vocabulary[w] for w in words], 1)
         return uses
 
+    def short_leaks(self, words: list[str]) -> list[dict]:
+        """The short items that a text holds word for word."""
+        found = []
+        for n in sorted(set(map(len, self.short))):
+            for run in sorted(self.short.keys() & set(zip(*(words[i:] for i in range(n)), strict=False))):
+                place = next(i for i in range(len(words)) if tuple(words[i : i + n]) == run)
+                found += [{"item_id": i, "cosine": 1.0, "shared": 1.0, "answer_shared": 1.0, "word": place} for i in self.short[run]]
+        return found
+
     def leaks(self, text: str | None, least_cosine: float, least_shared: float) -> list[dict]:
         """The items that a text holds."""
         words = words_of(text)
+        found = self.short_leaks(words)
+        if not self.items:
+            return found
         get = self.vocabulary.get
         known = np.fromiter(map(get, words, repeat(-1)), np.int64, len(words))
         starts = np.array(_starts(len(known), STRIDE))
@@ -138,7 +151,6 @@ class Benchmark:
             for window, passage in zip(*np.nonzero(cosines >= least_cosine), strict=True):
                 item = int(self.passage_item[passages[passage]])
                 best.setdefault(item, []).append((float(cosines[window, passage]), int(part[window])))
-        found = []
         for item, near in best.items():
             wanted, answer = self.items[item], self.answers[item]
             checked: set[int] = set()
@@ -216,8 +228,8 @@ def prepare_benchmark(docs: DataFrame, benchmark: DataFrame) -> list[Benchmark]:
     """Latent spaces for all items of `benchmark` (item_id, text), at most some
     `MAX_ITEMS` in each; word statistics come from all of `docs`.
 
-    Items with fewer than `LEAST_WORDS` words, NULL texts among them, and items
-    without an id are left out. Repeated rows count once.
+    Items without a word, NULL texts among them, and items without an id are left
+    out. Repeated rows count once.
     """
     spark = docs.sparkSession
     items = benchmark.select("item_id", "text").dropna().distinct()
@@ -225,12 +237,17 @@ def prepare_benchmark(docs: DataFrame, benchmark: DataFrame) -> list[Benchmark]:
     prepared = []
     for group in range(groups):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(groups)) == group).orderBy("item_id", "text").collect()
+        short: dict[tuple[str, ...], list[int]] = {}
+        for row in rows:
+            if 0 < len(words := words_of(row.text)) < LEAST_WORDS:
+                short.setdefault(tuple(words), []).append(row.item_id)
         rows = [row for row in rows if len(words_of(row.text)) >= LEAST_WORDS]
         if not rows:
+            prepared += [Benchmark([], [], [], {}, short=short)] if short else []
             continue
         texts = [words_of(row.text) for row in rows]
         vocabulary = {w: i for i, w in enumerate(sorted({w for words in texts for w in words}))}
-        it = Benchmark([row.item_id for row in rows], texts, [answer_of(row.text) for row in rows], vocabulary)
+        it = Benchmark([row.item_id for row in rows], texts, [answer_of(row.text) for row in rows], vocabulary, short=short)
         it.rarity = _rarity(docs, vocabulary)
         numbers = [[vocabulary[w] for w in words] for words in texts]
         cut = [(i, n[a : a + PASSAGE]) for i, n in enumerate(numbers) for a in _starts(len(n), PASSAGE // 2)]
@@ -248,7 +265,8 @@ def find_leaks(docs: DataFrame, benchmarks: list[Benchmark], least_cosine: float
     found in order, and the word at which the match was seen.
 
     An item counts if `least_shared` of its words and half of its answer's are
-    there. NULL and empty texts hold none. An existing column is replaced.
+    there; one of fewer than `LEAST_WORDS` words only if all of them are there in
+    one run. NULL and empty texts hold none. An existing column is replaced.
     """
 
     @F.arrow_udf("array<struct<item_id: long, cosine: double, shared: double, answer_shared: double, word: int>>")

@@ -195,6 +195,16 @@ def test_leaks_reworded_with_unseen_words_are_found(spark):
     assert sorted(map(tuple, found)) == [(i, i) for i in range(10)]
 
 
+def test_short_items_are_found_word_for_word(spark):
+    texts = ["So: who wrote the Amber Orbit? Nobody.", "who wrote the amber orbits", "who once wrote the amber orbit", "the", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    short = [(1, "Who wrote the amber orbit?"), (2, "?!"), (3, "amber orbit nobody")]
+    for items in (short, [*short, (4, prose(8, 30))]):
+        prepared = leaks.prepare_benchmark(docs, spark.createDataFrame(items, "item_id long, text string"))
+        found = leaks.find_leaks(docs, prepared).select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.item_id", "leak.word")
+        assert sorted(map(tuple, found.collect())) == [(0, 1, 1), (0, 3, 4)]
+
+
 def test_maximal_segments():
     scores = np.array([4, -5, 3, -3, 1, 2, -2, 2, -2, 1, 5], float)
     assert toxicity.maximal_segments(scores) == [(0, 1, 4.0), (2, 3, 3.0), (4, 11, 7.0)]
