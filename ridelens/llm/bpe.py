@@ -9,6 +9,7 @@ words need no merging at all.
 
 from __future__ import annotations
 
+import heapq
 import json
 import os
 import unicodedata
@@ -27,8 +28,11 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 SPACE = regex.compile(r"\s+")
 #: Control characters that Python takes for white space, unlike Unicode.
 NOT_SPACE = "\x1c\x1d\x1e\x1f"
-#: Strings remembered per worker; the memory starts afresh when full.
-REMEMBERED = 800_000
+#: Characters of strings, and pairs of tokens, remembered per worker; the memory
+#: starts afresh when full.
+REMEMBERED, PAIRS = 6_000_000, 2_000_000
+#: Bytes from which a word is merged by itself.
+LONG = 200
 
 
 def byte_letters() -> dict[str, int]:
@@ -61,6 +65,7 @@ class WordBpe:
             if set(body := token.removesuffix(end)) <= letters.keys():
                 self.spelled[i] = bytes(letters[c] for c in body)
                 (self.inner if body == token else self.ending)[self.spelled[i]] = i
+        self.longest = max(map(len, self.ending))
         # Length of the longest token that begins with these three bytes.
         self.reach: dict[bytes, int] = {}
         for token in self.inner:
@@ -76,6 +81,7 @@ class WordBpe:
 
         self.fits: dict[int, bool] = {}
         self.known: dict[str, bytes] = {}
+        self.held = 0
 
     def merge(self, words: list[bytes], ended: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Exact merging of many words side by side: in each step every word
@@ -106,11 +112,42 @@ class WordBpe:
         order = np.argsort(word, kind="stable")
         return ids[order], np.searchsorted(word[order], np.arange(len(words) + 1))
 
+    def merge_long(self, word: bytes) -> list[int]:
+        """What `merge` makes of one word, in n log n steps: pairs wait in a heap,
+        and those whose tokens have changed since are passed over."""
+        ids: list[int | None] = self.letter_ids[0][np.frombuffer(word, np.uint8)].tolist()
+        ids[-1] = int(self.letter_ids[1][word[-1]])
+        after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids)))
+        learned = dict(zip(self.pairs.tolist(), zip(self.ranks.tolist(), self.merged.tolist(), strict=True), strict=True))
+        waiting: list[tuple[int, int, int, int]] = []
+
+        def add(left: int) -> None:
+            pair = (ids[left] << 32) | ids[after[left]]
+            if pair in learned:
+                rank, token = learned[pair]
+                heapq.heappush(waiting, (rank, left, pair, token))
+
+        for left in range(len(ids) - 1):
+            add(left)
+        while waiting:
+            _, left, pair, token = heapq.heappop(waiting)
+            right = after[left]
+            if ids[left] is None or right == len(ids) or ids[left] << 32 | ids[right] != pair:
+                continue
+            ids[left], ids[right] = token, None
+            after[left] = stop = after[right]
+            before[stop] = left
+            if stop < len(ids):
+                add(left)
+            if before[left] >= 0:
+                add(before[left])
+        return [i for i in ids if i is not None]
+
     def propose(self, word: bytes) -> list[int]:
         """Greedy longest match from left to right."""
         ids, i, last = [], 0, len(word) - 1
-        ending, inner, reach = self.ending, self.inner, self.reach
-        while (whole := ending.get(word[i:])) is None:
+        ending, inner, reach, longest = self.ending, self.inner, self.reach, self.longest
+        while (whole := ending.get(word[i : i + longest + 1])) is None:
             stop = min(i + reach.get(word[i : i + 3], 2), last)
             while (found := inner.get(word[i:stop])) is None:
                 stop -= 1
@@ -134,6 +171,11 @@ class WordBpe:
         """Encode words not seen before: propose, check all adjacent pairs at
         once, and merge the words that failed."""
         spelled = [w.encode("utf-8", "surrogatepass") for w in words]
+        if long := [i for i, w in enumerate(spelled) if len(w) > LONG]:
+            self.known.update((words[i], np.array(self.merge_long(spelled[i]), "<i4").tobytes()) for i in long)
+            words, spelled = ([x[i] for i in range(len(x)) if len(spelled[i]) <= LONG] for x in (words, spelled))
+            if not words:
+                return
         tried = [self.propose(w) for w in spelled]
         sizes = np.array([len(t) for t in tried])
         flat = np.fromiter((i for t in tried for i in t), np.int64, sizes.sum())
@@ -167,13 +209,18 @@ class WordBpe:
         """Ids of texts without special tokens. No word goes across white
         space, so what stands between it is looked up as a whole."""
         split = [SPACE.split(text) if any(c in text for c in NOT_SPACE) else text.split() for text in texts]
-        if len(self.known) > REMEMBERED:
+        if self.held > REMEMBERED:
             self.known.clear()
+            self.held = 0
+        if len(self.fits) > PAIRS:
+            self.fits.clear()
         known = self.known
         if new := {c for chunks in split for c in chunks if c not in known}:
             words = {c: WORDS.findall(self.normalise(c)) for c in new}
             if unknown := list({w for found in words.values() for w in found if w not in known}):
                 self.learn(unknown)
+                self.held += sum(map(len, unknown))
+            self.held += sum(map(len, new))
             known.update([(c, b"".join([known[w] for w in found])) for c, found in words.items() if found != [c]])
         return [b"".join(map(known.__getitem__, chunks)) for chunks in split]
 
@@ -189,6 +236,11 @@ class WordBpe:
             ids.append(np.frombuffer(out, "<i4"))
         return ids
 
+    def encode_array(self, texts: pa.Array) -> pa.ListArray:
+        out = [ids for i in range(0, len(texts), 256) for ids in self.encode_batch(texts[i : i + 256].to_pylist())]
+        offsets = np.concatenate([[0], np.cumsum([len(x) for x in out])]).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.int32), *out]))
+
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The tokens as they stand in the vocabulary, parted by spaces."""
         tokens = pa.ListArray.from_arrays(ids.offsets, self.names.take(ids.values), mask=ids.is_null() if ids.null_count else None)
@@ -218,11 +270,7 @@ def encode(text: Column, definition: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        bpe, out = _worker_copy(definition), []
-        for i in range(0, len(texts), 256):
-            out += bpe.encode_batch(texts[i : i + 256].to_pylist())
-        offsets = np.concatenate([[0], np.cumsum([len(x) for x in out])]).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.int32), *out]))
+        return _worker_copy(definition).encode_array(texts)
 
     return ids(text)
 
@@ -237,6 +285,19 @@ def decode(ids: Column, definition: str) -> Column:
     return text(ids)
 
 
+def encode_and_decode(text: Column, definition: str) -> Column:
+    """Struct of `ids` and the `text` that these decode to, in one pass. Two
+    columns of which one is made from the other would encode each text twice."""
+
+    @F.arrow_udf("struct<ids: array<int>, text: string>")
+    def both(texts: pa.Array) -> pa.Array:
+        bpe = _worker_copy(definition)
+        ids = bpe.encode_array(texts)
+        return pa.StructArray.from_arrays([ids, bpe.decode(ids)], ["ids", "text"])
+
+    return both(text)
+
+
 def encode_documents(docs: DataFrame, definition: str) -> DataFrame:
     """`docs` with `ids`, the tokens of the whole `text`. NULL and empty texts
     have none. An existing column of that name is replaced."""
@@ -245,11 +306,10 @@ def encode_documents(docs: DataFrame, definition: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
     """Every document's tokens and what they decode to, as digests."""
-    definition = load_definition(spark, tokenizer)
-    docs = encode_documents(read(spark, root, "documents").select("doc_id", "text"), definition)
-    return docs.withColumn("decoded", decode(F.col("ids"), definition)).select(
+    tokens = encode_and_decode(F.col("text"), load_definition(spark, tokenizer))
+    return read(spark, root, "documents").select("doc_id", tokens.alias("tokens")).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+        F.size("tokens.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("tokens.ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("tokens.text").cast("binary"), 256).alias("decoded_sha256"),
     )

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from typing import AnyStr
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +47,16 @@ def trigram_buckets(text: str, bits: int) -> np.ndarray:
     return h >> np.uint32(32 - bits)
 
 
+def slices(text: AnyStr, boundary: re.Pattern[AnyStr], size: int = 1_000_000) -> Iterator[AnyStr]:
+    """A long text in slices of about `size` characters, each but the last ending
+    just before a match of `boundary`."""
+    start = 0
+    while len(text) - start > size and (cut := boundary.search(text, start + size)):
+        yield text[start : cut.start()]
+        start = cut.start()
+    yield text[start:] if start else text
+
+
 def with_reference(docs: DataFrame) -> DataFrame:
     """`docs` with _id and _key, never NULL, by which results find their rows
     again. Rows equal in doc_id and text share them: they are one document."""

@@ -132,7 +132,7 @@ def test_tokens_equal_those_of_the_library(spark, docs):
     with open(path) as f:
         own = bpe.WordBpe(f.read())
     rng = random.Random(5)
-    texts = [None, "", "ΟΔΟΣ İ ǅ I'LL x<|endoftext|>y 12½²³ \x1f\x85​ ﬁ 中文 é they're!!!'s", "th" * 300]
+    texts = [None, "", "ΟΔΟΣ İ ǅ I'LL x<|endoftext|>y 12½²³ \x1f\x85​ ﬁ 中文 é they're!!!'s", "th" * 300, "".join(rng.choices("acgt", k=5000))]
     texts += ["".join(rng.choices("aeinorsth'! E<|>éß1\n", k=200)) for _ in range(300)]
     texts += ["".join(f"a{chr(c)}b " for c in range(start, start + 256) if unicodedata.category(chr(c)) != "Cn") for start in range(0, 0x3100, 256)]
     for text, ids in zip(texts, own.encode_batch(texts), strict=True):
