@@ -14,20 +14,23 @@ def driver_shifts(trips: DataFrame, gap_minutes: int = 240) -> DataFrame:
     in which at least one trip ran. A stretch of more than `gap_minutes` without
     a trip parts two shifts. Trips without a driver are left out.
 
-    Trips that overlap are merged within each hour first. What is left for a
-    driver then depends on the time covered and not on the number of trips, so
-    a login that a whole fleet shares is no burden for the task that gets it.
+    Trips that begin in the same second are merged first, by partial aggregation,
+    so that an hour of a driver is 3,600 rows at most, and trips that overlap
+    within an hour next. What is left for a driver then depends on the time
+    covered and not on the number of trips, so a login that a whole fleet shares
+    is no burden for the task that gets it.
     """
     named = trips.where(F.col("driver_id").isNotNull())
-    trip = named.select("driver_id", "total_amount", F.col("pickup_time").alias("start"), F.col("drop_time").alias("end"))
+    trip = named.groupBy("driver_id", F.col("pickup_time").alias("start")).agg(
+        F.max("drop_time").alias("end"), F.count(F.lit(1)).alias("trips"), *sum_parts("total_amount", "total")
+    )
+    added = [F.sum(c).alias(c) for c in ("trips", "total_sum", "total_rest", "total_n")]
     hour = [F.col("driver_id"), F.to_date("start").alias("day"), F.hour("start").alias("hour")]
-    in_hour = Window.partitionBy(*hour).orderBy("start", "end")
+    in_hour = Window.partitionBy(*hour).orderBy("start")
     before = F.max("end").over(in_hour.rowsBetween(Window.unboundedPreceding, -1))
     apart = trip.withColumn("apart", F.coalesce((F.col("start") > before).cast("int"), F.lit(1)))
     runs = apart.withColumn("run", F.sum("apart").over(in_hour.rowsBetween(Window.unboundedPreceding, 0)))
-    busy = runs.groupBy(*hour, "run").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), F.count(F.lit(1)).alias("trips"), *sum_parts("total_amount", "total")
-    )
+    busy = runs.groupBy(*hour, "run").agg(F.min("start").alias("start"), F.max("end").alias("end"), *added)
 
     of_driver = Window.partitionBy("driver_id").orderBy("start", "end")
     busy = busy.withColumn("before", F.max("end").over(of_driver.rowsBetween(Window.unboundedPreceding, -1)))
@@ -39,11 +42,10 @@ def driver_shifts(trips: DataFrame, gap_minutes: int = 240) -> DataFrame:
     totals = shifts.groupBy("driver_id", "shift").agg(
         F.min("start").alias("shift_start"),
         F.max("end").alias("shift_end"),
-        F.sum("trips").alias("trip_count"),
-        *[F.sum(f"total_{part}").alias(f"total_{part}") for part in ("sum", "rest", "n")],
+        *added,
         (F.sum("fresh") / F.lit(60.0)).alias("busy_minutes"),
     )
-    return totals.select("driver_id", "shift_start", "shift_end", "trip_count", sum_of_parts("total").alias("total_revenue"), "busy_minutes")
+    return totals.select("driver_id", "shift_start", "shift_end", F.col("trips").alias("trip_count"), sum_of_parts("total").alias("total_revenue"), "busy_minutes")
 
 
 def rider_retention(trips: DataFrame) -> DataFrame:

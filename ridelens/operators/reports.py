@@ -235,6 +235,62 @@ def report_from_cube(cube: DataFrame, name: str) -> DataFrame:
     return final(rollup(cube, keys, measures))
 
 
+# Measures kept per driver and month, and the reports that roll up from those
+# totals, from the months that riders rode in, and from the trip cube's cities.
+MEMBER_MEASURES = ("total", "km", "stars", "secs")
+MEMBER_REPORTS = ("top_drivers", "monthly_trends", "business_summary")
+
+
+def member_cube(trips: DataFrame) -> DataFrame:
+    """Exact totals per driver and month, and one row without any per rider and
+    month: (kind, member, month, ...), where `kind` is driver or rider. A trip
+    counts for its driver only, so the totals of all rows are those of all trips,
+    and a distinct driver or rider is a member. Built in one pass; a login that a
+    whole fleet shares is one row per month."""
+    measured = [MEASURE_COLUMNS.get(m, "trip_duration_minutes") for m in MEMBER_MEASURES]
+    driver = F.struct(F.lit("driver").alias("kind"), F.col("driver_id").alias("member"), *measured)
+    nothing = [F.lit(None).cast("double").alias(c) for c in measured]
+    rider = F.struct(F.lit("rider").alias("kind"), F.col("rider_id").alias("member"), *nothing)
+    members = trips.select(F.col("pickup_month").alias("month"), F.inline(F.array(driver, rider)))
+    fine = members.groupBy("kind", "member", "month").agg(*partials(MEMBER_MEASURES))
+    return fine.withColumn("trips", F.when(F.col("kind") == "driver", F.col("trips")).otherwise(F.lit(0)))
+
+
+def report_from_members(members: DataFrame, cube: DataFrame, name: str) -> DataFrame:
+    """A report of `MEMBER_REPORTS` from the member and trip cubes."""
+    revenue, fare = sum_of_parts("total"), mean_of("total")
+    if name == "top_drivers":
+        drivers = rollup(members.where("kind = 'driver'"), ["member"], MEMBER_MEASURES).select(
+            F.col("member").alias("driver_id"),
+            _count().alias("total_trips"),
+            revenue.alias("total_revenue"),
+            fare.alias("avg_revenue_per_trip"),
+            mean_of("stars").alias("avg_rating"),
+            sum_of_parts("km").alias("total_distance_km"),
+        )
+        return top_k(drivers, "total_revenue", 20, tie_break=["driver_id"])
+    if name == "monthly_trends":
+        # A member has one row per month.
+        active = [F.count(F.when(F.col("kind") == kind, F.col("member"))).alias(f"active_{kind}s") for kind in ("driver", "rider")]
+        months = rollup(members, ["month"], MEMBER_MEASURES, *active)
+        return months.select(
+            "month", _count(), revenue.alias("monthly_revenue"), fare.alias("avg_fare"), "active_drivers", "active_riders"
+        ).orderBy(F.asc_nulls_last("month"))
+    each = rollup(members, ["kind", "member"], MEMBER_MEASURES)
+    known = [F.count(F.when(F.col("kind") == kind, F.col("member"))).alias(f"total_{kind}s") for kind in ("driver", "rider")]
+    return rollup(each, [], MEMBER_MEASURES, *known).select(
+        F.coalesce(_count(), F.lit(0)).alias("total_trips"),
+        cube.agg(F.count_distinct("city")).scalar().alias("cities_covered"),
+        "total_drivers",
+        "total_riders",
+        revenue.alias("total_revenue"),
+        fare.alias("avg_fare"),
+        mean_of("km").alias("avg_distance"),
+        mean_of("secs").alias("avg_duration_min"),
+        mean_of("stars").alias("avg_rating"),
+    )
+
+
 def _direct(name: str, trips: DataFrame) -> DataFrame:
     keys, measures, final = TOTALS_REPORTS[name]
     return final(totals(trips, keys, measures))

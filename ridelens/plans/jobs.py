@@ -530,6 +530,11 @@ def revenue_restatement(spark, root):
     return versions.revenue_restatement(_arrivals(spark, root))
 
 
+def late_upload_audit(spark, root):
+    """Per day, how long after their end trips arrive and stop changing."""
+    return versions.late_upload_audit(_arrivals(spark, root))
+
+
 def stream_current_trips(spark, root):
     """Curated store of each trip's current version, kept from a stream."""
     base = _scratch(spark, "current-trips")

@@ -61,10 +61,11 @@ def _typed_fields() -> list[Column]:
     return [_typed(F.get(F.col("fields"), i), dtype).alias(name) for i, (name, dtype) in enumerate(RAW_FIELDS)]
 
 
-def stage_lines(lines: DataFrame, path: str, keys=("file_name", "line_no")) -> tuple[DataFrame, DataFrame]:
+def stage_lines(lines: DataFrame, path: str, keys=("file_name", "line_no"), parse: bool = False) -> tuple[DataFrame, DataFrame]:
     """Split the lines once and replace the dataset at `path` by what they
-    hold. Returns what reads back: the trips of `ingest_trip_files` and the
-    malformed lines of `quarantined_lines`."""
+    hold. Returns what reads back: the trips of `ingest_trip_files`, with
+    timestamps in place of time text if `parse`, and the malformed lines of
+    `quarantined_lines`."""
     rejected = F.col("kind") == REJECTED
     held = classify_lines(lines).filter(F.col("kind").isin(DATA, REJECTED)).select(
         *keys,
@@ -73,6 +74,11 @@ def stage_lines(lines: DataFrame, path: str, keys=("file_name", "line_no")) -> t
         F.size("fields").alias("field_count"),
         F.when(~rejected, F.struct(*_typed_fields())).alias("trip"),
     )
+    if parse:
+        times = [F.when(~rejected, parse_time_text(F.col(f"trip.{c}"))).alias(c) for c in ("pickup_time", "drop_time")]
+        held = held.select("*", F.inline(F.array(F.struct(*times))))
+        parsed = F.col("trip").withField("pickup_time", F.col("pickup_time")).withField("drop_time", F.col("drop_time"))
+        held = held.withColumn("trip", parsed).drop("pickup_time", "drop_time")
     held.write.mode("overwrite").partitionBy("kind").parquet(path)
     stored = lines.sparkSession.read.schema(held.schema).parquet(path)
     trips = stored.filter(F.col("kind") == DATA).select("trip.*", *keys)

@@ -24,9 +24,10 @@ def write_report_csv(report: DataFrame, path: str, places: int = 2) -> None:
     their order. Reports are small (one row per group), so a single writer
     task is right; coalescing keeps the sorted order of the partitions.
     Doubles, already rounded, are written as plain decimals with `places`
-    digits instead of Java's exponent form."""
+    digits instead of Java's exponent form; those that no decimal holds, such
+    as an infinite total, as they are."""
     cols = [
-        F.col(f.name).cast(f"decimal(38,{places})").alias(f.name)
+        F.coalesce(F.col(f.name).try_cast(f"decimal(38,{places})").cast("string"), F.col(f.name).cast("string")).alias(f.name)
         if isinstance(f.dataType, T.DoubleType)
         else F.col(f.name)
         for f in report.schema.fields

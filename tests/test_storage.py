@@ -4,8 +4,10 @@ import math
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from ridelens.operators import curate as C
+from ridelens.operators.reports import REPORTS
 from ridelens.plans import jobs, publish
 from ridelens.plans.publish import publish_reports, run_pipeline, run_trip_etl
 from ridelens.schema import CURATED_COLUMNS, REPORT_NAMES
@@ -78,8 +80,6 @@ def test_published_reports_read_back(spark, sf0001, tmp_path):
     root = str(tmp_path / "reports")
     counts = {r.report_name: r.row_count for r in publish_reports(curated, root).collect()}
     assert list(counts) == list(REPORT_NAMES)
-    from ridelens.operators.reports import REPORTS
-
     for name in REPORT_NAMES:
         folder = report_files.report_folder(root, name)
         parts = [f for f in os.listdir(folder) if f.endswith(".csv")]
@@ -93,6 +93,25 @@ def test_published_reports_read_back(spark, sf0001, tmp_path):
         assert counts[name] == len(rows_of(want))
 
 
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_all_reports_from_two_reads(spark, data_dir, tmp_path, which):
+    curated = jobs.curated_trips(spark, f"{data_dir}/{which}")
+    strange = [{"total_amount": float("inf")}, {"total_amount": 1e30, "driver_id": None}, {"total_amount": 0.123456789, "rider_id": None}]
+    trips_read = store.store_curated_trips(curated.union(C.curate_trips(trips(spark, *strange))), str(tmp_path / "trips"))
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(amount):
+        read.add(1)
+        return amount
+
+    root = str(tmp_path / "reports")
+    publish_reports(trips_read.withColumn("total_amount", counted("total_amount")), root)
+    assert read.value == 2 * trips_read.count()
+    for name, report in REPORTS.items():
+        assert rows_of(report_files.read_report(spark, root, name)) == rows_of(report(trips_read)), name
+
+
 def test_missing_report_is_an_error(spark, tmp_path):
     with pytest.raises(report_files.ReportNotFound):
         report_files.read_report(spark, str(tmp_path), "city_revenue_analysis").collect()

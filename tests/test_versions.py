@@ -1,17 +1,19 @@
 """Latest versions of trips, against plain Python over the same uploads."""
 
+import datetime as dt
+import math
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from ridelens.operators.curate import curate_trips, curate_with_rating
-from ridelens.operators.versions import latest_versions
+from ridelens.operators.versions import late_upload_audit, latest_versions
 from ridelens.plans import jobs
-from ridelens.schema import CURATED_COLUMNS
+from ridelens.schema import CURATED_COLUMNS, RAW_COLUMNS
 from ridelens.sources.tables import read_table
 from ridelens.streaming.current import start_current_trips, store_current_trips
-from tests.helpers import multiset, rows_of
+from tests.helpers import multiset, rows_of, trips
 from tests.test_activity import cents
 
 
@@ -55,6 +57,43 @@ def test_restatement_compares_first_and_latest(spark, root, versions):
     assert rows_of(jobs.revenue_restatement(spark, root)) == rows_of(want)
 
 
+def delays(versions, valid, columns):
+    """Per day, (arrived, settled) delays in minutes of each trip."""
+    days = defaultdict(list)
+    for v in versions:
+        arrival = next((i for i, upload in enumerate(v) if upload.arrival_no in valid), None)
+        if arrival is None:
+            continue
+        changes = [i for i in range(arrival + 1, len(v)) if any(repr(v[i][c]) != repr(v[i - 1][c]) for c in columns)]
+        trip = valid[v[arrival].arrival_no]
+        moments = (v[arrival].arrived_at, v[max(changes, default=arrival)].arrived_at)
+        days[trip.pickup_time.date()].append([math.ceil((m - trip.drop_time).total_seconds() / 60) for m in moments])
+    return days
+
+
+def test_late_uploads_per_day(spark, root, versions):
+    valid = {r.arrival_no: r for r in curate_with_rating(read_table(spark, root, "trip_arrivals"), None, keep=["arrival_no"]).collect()}
+    want = []
+    for day, found in sorted(delays(versions, valid, RAW_COLUMNS).items()):
+        columns = [sorted(minutes) for minutes in zip(*found, strict=True)]
+        want.append((day, len(found), *[c[-(-len(c) * p // 100) - 1] for c in columns for p in (50, 90, 99)]))
+    assert rows_of(jobs.late_upload_audit(spark, root)) == want
+
+
+def test_a_trip_that_returns_to_an_earlier_form_settles_last(spark):
+    # Ends at 10:30; made-up uploads at 10:31, :32 and so on.
+    def uploads(*fares):
+        raw = trips(spark, *[{"trip_id": "TRP1", "fare_amount": float(fare)} for fare in fares]).withColumn("trip_id", F.lit("TRP1"))
+        times = [(i, dt.datetime(2024, 5, 10, 10, 31 + i)) for i in range(len(fares))]
+        numbered = spark.createDataFrame([(*t, *r) for t, r in zip(times, raw.collect(), strict=True)], "arrival_no long, arrived_at timestamp_ntz, " + ", ".join(f"`{n}` {t}" for n, t in raw.dtypes))
+        return tuple(late_upload_audit(numbered, [50]).first())[1:]
+
+    assert uploads(100, 100, 100) == (1, 1, 1)
+    assert uploads(100, 120, 100, 100) == (1, 1, 3)
+    assert uploads(0, 0, 100, 100, 0, 0) == (1, 3, 5)
+    assert uploads(0, 100, 120, 120) == (1, 2, 3)
+
+
 def test_current_trips_do_not_depend_on_order_or_restarts(spark, root, versions, tmp_path):
     arrivals, landing, base = read_table(spark, root, "trip_arrivals"), str(tmp_path / "in"), str(tmp_path / "out")
     for part in (2, 0, 1):
