@@ -540,4 +540,4 @@ def stream_current_trips(spark, root):
     base = _scratch(spark, "current-trips")
     arrivals = spark.readStream.schema(_arrivals(spark, root).schema).parquet(f"{root.rstrip('/')}/{{trip_arrivals.parquet}}")
     current.start_current_trips(arrivals, base).awaitTermination()
-    return current.store_current_trips(spark, base)
+    return current.read_current_trips(spark, base)

@@ -1,10 +1,8 @@
 """Running versions of four reports, fed by a stream of raw trips.
 
-Each `start_*` function curates the incoming raw trips row by row and
-starts the report's running aggregation. Each `read_*` function turns the
-aggregation's latest state into the report, with the batch report's
-columns, rounding and order, optionally starting from a snapshot written by
-`ridelens.streaming.totals.snapshot_totals`. Missing ratings are filled
+`start_running_report` curates the incoming raw trips row by row and keeps the
+report's totals. Each `read_*` function turns the totals so far into the report,
+with the batch report's columns, rounding and order. Missing ratings are filled
 with a given value (None leaves them NULL), since the mean of all ratings
 is not known while trips are still arriving.
 """
@@ -17,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ridelens.operators.curate import curate_with_rating, hour_band
 from ridelens.operators.ordering import top_k
-from ridelens.streaming.totals import grouped_measures, latest_totals, running_totals, start_running_totals
+from ridelens.streaming.totals import running_measures, start_running_totals
 
 # Group columns and distinct-counted columns of each running report.
 RUNNING_REPORTS = {
@@ -37,16 +35,15 @@ def start_running_report(
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Start the running aggregation of `report` over a stream of raw trips."""
+    """Keep the totals of `report` over a stream of raw trips."""
     keys, distinct = RUNNING_REPORTS[report]
     curated = curate_with_rating(raw_stream, fallback_rating)
-    totals = running_totals(curated, keys, distinct)
-    return start_running_totals(totals, sink, checkpoint, available_now, processing_time)
+    return start_running_totals(curated, keys, distinct, sink, checkpoint, available_now, processing_time)
 
 
-def read_city_revenue(spark: SparkSession, sink: str, snapshot: str | None = None) -> DataFrame:
+def read_city_revenue(spark: SparkSession, sink: str) -> DataFrame:
     """City revenue report from the running totals."""
-    m = grouped_measures(latest_totals(spark, sink, ["city"], snapshot), ["city"])
+    m = running_measures(spark, sink, ["city"])
     report = m.select(
         "city",
         "trip_count",
@@ -58,9 +55,9 @@ def read_city_revenue(spark: SparkSession, sink: str, snapshot: str | None = Non
     return top_k(report, "total_revenue", tie_break=["city"])
 
 
-def read_hourly_demand(spark: SparkSession, sink: str, snapshot: str | None = None) -> DataFrame:
+def read_hourly_demand(spark: SparkSession, sink: str) -> DataFrame:
     """Peak-hours report from the running totals."""
-    m = grouped_measures(latest_totals(spark, sink, ["pickup_hour"], snapshot), ["pickup_hour"])
+    m = running_measures(spark, sink, ["pickup_hour"])
     return m.select(
         F.col("pickup_hour").alias("hour"),
         "trip_count",
@@ -70,10 +67,10 @@ def read_hourly_demand(spark: SparkSession, sink: str, snapshot: str | None = No
     ).orderBy(F.asc_nulls_last("hour"))
 
 
-def read_monthly_trends(spark: SparkSession, sink: str, snapshot: str | None = None) -> DataFrame:
+def read_monthly_trends(spark: SparkSession, sink: str) -> DataFrame:
     """Monthly trends report, with exact distinct counts, from the totals."""
     keys, distinct = RUNNING_REPORTS["monthly_trends"]
-    m = grouped_measures(latest_totals(spark, sink, keys, snapshot), keys, distinct)
+    m = running_measures(spark, sink, keys, distinct)
     return m.select(
         F.col("pickup_month").alias("month"),
         "trip_count",
@@ -84,10 +81,10 @@ def read_monthly_trends(spark: SparkSession, sink: str, snapshot: str | None = N
     ).orderBy(F.asc_nulls_last("month"))
 
 
-def read_business_summary(spark: SparkSession, sink: str, snapshot: str | None = None) -> DataFrame:
+def read_business_summary(spark: SparkSession, sink: str) -> DataFrame:
     """One-row business summary from the running totals."""
     keys, distinct = RUNNING_REPORTS["business_summary"]
-    m = grouped_measures(latest_totals(spark, sink, keys, snapshot), keys, distinct)
+    m = running_measures(spark, sink, keys, distinct)
     return m.select(
         F.col("trip_count").alias("total_trips"),
         F.col("distinct_city").alias("cities_covered"),

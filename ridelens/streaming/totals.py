@@ -1,19 +1,17 @@
-"""Running report totals over a stream of curated trips.
-
-A report is kept as one streaming aggregation keyed by the report's group
-columns. Exact distinct counts (drivers, riders, cities) are kept in the
-same aggregation: each trip also turns into one tagged row per distinct-counted
-id, keyed by (group, tag, id), so the state holds each id once per group
-and the count is the number of such keys. The source is read once. Sums are exact decimals and
-counts, so totals merge without rounding error, and the report rounds once
-when it is read.
-
-No watermark is set: a row that arrives late, in any order, still updates
-its group. The aggregation runs in update mode; each micro-batch writes the
-groups it changed to its own folder, `batch_id=<n>`, replacing that folder
-if the batch is replayed after a failure, so a restart from the checkpoint
-neither loses nor double-counts rows. Readers keep, per key, the row of the
-highest batch id.
+"""Running totals over a stream of curated trips.
+
+Each micro-batch adds up its own trips per group and keeps that in a folder of its
+own, `batch_id=<n>`, which it replaces if it runs again after a stop. Sums are exact
+decimals and counts, so totals add up in any order, no row is lost or counted
+twice, and rows may come as late as they like. The ids behind exact distinct counts
+(drivers, riders, cities) lie apart, as keys without any totals.
+
+Folders merge as they are written. The folder of batch n, counted from 1, also
+takes in those before it as far as the largest power of two that divides n: the
+8th holds batches 1 to 8, the 12th holds 9 to 12. So everything up to batch n is in
+log n folders at most, each row is written log n times, and nothing has to be
+compacted by hand. Folders that a later one has taken in are never read again and
+can be deleted.
 """
 
 from __future__ import annotations
@@ -25,102 +23,87 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ridelens.functions.exact import sum_of_parts
-from ridelens.operators.reports import MEASURE_COLUMNS, mean_of, partials, rollup
+from ridelens.operators.reports import mean_of, rollup, totals
 
 MEASURES = ("total", "km", "secs", "stars")
-TOTALS_KEY = "kind"
-MEMBER = "member"
-TRIP_ROWS = "trip"
-
-
-def running_totals(trips: DataFrame, keys: Sequence[str], distinct: Sequence[str] = ()) -> DataFrame:
-    """The aggregation behind a running report: per group of `keys`, trip
-    count and exact sums and counts of revenue, distance, duration and
-    rating; plus one key per distinct non-NULL value of each `distinct`
-    column within the group. Works on streaming and batch DataFrames."""
-    tags = [(F.lit(TRIP_ROWS), F.lit(None)), *[(F.lit(d), F.col(d)) for d in distinct]]
-    tagged = F.array(*[F.struct(kind.alias(TOTALS_KEY), member.cast("string").alias(MEMBER)) for kind, member in tags])
-    wanted = F.filter(tagged, lambda tag: (tag[TOTALS_KEY] == TRIP_ROWS) | tag[MEMBER].isNotNull())
-    # Only the row that stands for the trip itself carries its measures.
-    of_trip = [
-        F.when(F.col(TOTALS_KEY) == TRIP_ROWS, F.col(c)).alias(c) for c in (*MEASURE_COLUMNS.values(), "trip_duration_minutes")
-    ]
-    rows = trips.select(*[F.col(k).alias(f"key_{k}") for k in keys], *MEASURE_COLUMNS.values(), "trip_duration_minutes", F.inline(wanted))
-    rows = rows.select(TOTALS_KEY, *[F.col(f"key_{k}").alias(k) for k in keys], MEMBER, *of_trip)
-    return rows.groupBy(TOTALS_KEY, *keys, MEMBER).agg(*partials(MEASURES))
+
+
+def folders_up_to(batch_id: int, after: int = -1) -> list[int]:
+    """The batches whose folders hold all from `after` (exclusive) to `batch_id`."""
+    found, n = [], batch_id + 1
+    while n > after + 1:
+        found.append(n - 1)
+        n &= n - 1
+    return found
+
+
+def _members(trips: DataFrame, keys: Sequence[str], distinct: Sequence[str]) -> DataFrame:
+    """Every different value of the `distinct` columns within each group."""
+    kinds = [F.struct(F.lit(c).alias("kind"), F.col(c).cast("string").alias("member")) for c in distinct]
+    groups = trips.select(*[F.col(k).alias(f"key_{k}") for k in keys], F.inline(F.array(*kinds))).where("member IS NOT NULL")
+    return groups.select(*[F.col(f"key_{k}").alias(k) for k in keys], "kind", "member").distinct()
 
 
 def start_running_totals(
-    totals: DataFrame,
+    trips: DataFrame,
+    keys: Sequence[str],
+    distinct: Sequence[str],
     sink: str,
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Start a streaming aggregation from `running_totals`, writing each
-    micro-batch's changed groups to `sink/batch_id=<n>`."""
-    spark = totals.sparkSession
-    spark.createDataFrame([], totals.schema).write.mode("ignore").parquet(f"{sink}/batch_id=-1")
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
-
-    writer = totals.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    """Keep, per group of `keys`, the trips of a stream, their exact sums and the
+    different values of the `distinct` columns in `sink`."""
+    spark = trips.sparkSession
+    kept = {"totals": totals(trips, keys, MEASURES)} | ({"members": _members(trips, keys, distinct)} if distinct else {})
+    schemas = {name: df.schema for name, df in kept.items()}
+    for name, schema in schemas.items():
+        spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{sink}/{name}/batch_id=-1")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        number = batch_id + 1
+        earlier = folders_up_to(batch_id - 1, after=batch_id - (number & -number))
+
+        def save(name: str, rows: DataFrame) -> None:
+            if earlier:
+                before = spark.read.parquet(f"{sink}/{name}").where(F.col("batch_id").isin(earlier)).drop("batch_id")
+                rows = rows.unionByName(before)
+                rows = rollup(rows, keys, MEASURES) if name == "totals" else rows.distinct()
+            rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in schemas[name]])
+            rows.write.mode("overwrite").parquet(f"{sink}/{name}/batch_id={batch_id}")
+
+        if distinct:
+            batch.persist()
+            save("members", _members(batch, keys, distinct))
+        # Readers go by the totals, which therefore come last.
+        save("totals", totals(batch, keys, MEASURES))
+        batch.unpersist()
+
+    writer = trips.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=available_now)
     return writer.start()
 
 
-def _values(rows: DataFrame, group: Sequence[str]) -> list[str]:
-    return [c for c in rows.columns if c not in group]
-
-
-def latest_totals(spark: SparkSession, sink: str, keys: Sequence[str], snapshot: str | None = None) -> DataFrame:
-    """The current value of every key: its row from the highest batch.
-
-    With a `snapshot` written by `snapshot_totals`, only the batches after
-    the snapshot are read from the sink (the batch folders are pruned by
-    their id) and merged with the snapshot's rows."""
-    rows = spark.read.parquet(sink)
-    if snapshot is not None:
-        snap = spark.read.parquet(snapshot)
-        through = snap.agg(F.max("batch_id")).scalar()
-        rows = rows.filter(F.col("batch_id") > through).unionByName(snap.select(*rows.columns))
-    group = [TOTALS_KEY, *keys, MEMBER]
-    latest = rows.groupBy(*group).agg(F.max_by(F.struct(*_values(rows, group)), "batch_id").alias("v"))
-    return latest.select(*group, "v.*").drop("batch_id")
-
-
-def snapshot_totals(
-    spark: SparkSession, sink: str, keys: Sequence[str], target: str, snapshot: str | None = None
-) -> None:
-    """Write the latest row of every key, with the batch it came from, to
-    `target` (replacing it), so readers need not go through every batch
-    folder of a long-running stream. Build each snapshot from the previous
-    one (`snapshot`) to keep the work proportional to the new batches.
-    `target` must differ from `snapshot`."""
-    rows = spark.read.parquet(sink)
-    if snapshot is not None:
-        snap = spark.read.parquet(snapshot)
-        through = snap.agg(F.max("batch_id")).scalar()
-        rows = rows.filter(F.col("batch_id") > through).unionByName(snap.select(*rows.columns))
-    group = [TOTALS_KEY, *keys, MEMBER]
-    latest = rows.groupBy(*group).agg(F.max_by(F.struct(*_values(rows, group)), "batch_id").alias("v"))
-    latest.select(*group, "v.*").write.mode("overwrite").parquet(target)
-
-
-def grouped_measures(latest: DataFrame, keys: Sequence[str], distinct: Sequence[str] = ()) -> DataFrame:
-    """Per group: trips, rounded revenue, means and distinct counts, with
-    the same rounding as the batch reports."""
-    counts = [F.count_if(F.col(TOTALS_KEY) == d).alias(f"distinct_{d}") for d in distinct]
-    trips = F.sum(F.when(F.col(TOTALS_KEY) == TRIP_ROWS, F.col("trips")))
-    return rollup(latest, keys, MEASURES, F.coalesce(trips, F.lit(0)).alias("trip_count"), *counts).select(
+def running_measures(spark: SparkSession, sink: str, keys: Sequence[str], distinct: Sequence[str] = ()) -> DataFrame:
+    """Per group: trips, rounded revenue, means and distinct counts of all trips so
+    far, with the same rounding as the batch reports."""
+    rows = spark.read.parquet(f"{sink}/totals")
+    latest = max((r.batch_id for r in rows.select("batch_id").distinct().collect()), default=-1)
+    needed = F.col("batch_id").isin(folders_up_to(latest))
+    rows = rows.where(needed).drop("batch_id")
+    if distinct:
+        members = spark.read.parquet(f"{sink}/members").where(needed).drop("batch_id").distinct()
+        rows = rows.unionByName(members, allowMissingColumns=True)
+    counts = [F.count_if(F.col("kind") == c).alias(f"distinct_{c}") for c in distinct]
+    return rollup(rows, keys, MEASURES, *counts).select(
         *keys,
-        "trip_count",
+        F.coalesce("trips", F.lit(0)).alias("trip_count"),
         sum_of_parts("total").alias("revenue"),
         mean_of("total").alias("mean_total"),
         mean_of("km").alias("mean_km"),
         sum_of_parts("km").alias("total_km"),
         mean_of("secs").alias("mean_minutes"),
         mean_of("stars").alias("mean_rating"),
-        *[F.col(f"distinct_{d}") for d in distinct],
+        *[f"distinct_{c}" for c in distinct],
     )

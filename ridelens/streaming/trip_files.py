@@ -8,14 +8,17 @@ with their file name and line number; malformed lines go to a quarantine.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ridelens.operators.curate import curate_with_rating
-from ridelens.schema import CURATED_COLUMNS, CURATED_SCHEMA
+from ridelens.schema import CURATED_SCHEMA
 from ridelens.sources.feed import ingest_trip_files, lines_of_files, quarantined_lines
+from ridelens.sources.store import read_trips_parquet, write_trips_parquet
 
 
 def landed_lines_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -38,22 +41,23 @@ def start_trip_line_stream(lines: DataFrame, base: str, fallback_rating: float |
     lines to `base`/quarantine, from one read.
 
     Each micro-batch has a folder of its own and replaces it when it runs again
-    after a stop, so every line is there once. City stays a column of the files,
-    where NULL and empty text differ.
+    after a stop, so every line is there once. Within it, each city has its own,
+    as in the curated store.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         trips = curate_with_rating(ingest_trip_files(batch), fallback_rating, keep=("file_name", "line_no"))
-        trips.write.mode("overwrite").parquet(f"{base}/trips/batch_id={batch_id}")
+        write_trips_parquet(trips, f"{base}/trips/batch_id={batch_id}")
         quarantined_lines(batch).write.mode("overwrite").parquet(f"{base}/quarantine/batch_id={batch_id}")
         batch.unpersist()
 
     return lines.writeStream.foreachBatch(write).option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start()
 
 
-def read_line_store(spark: SparkSession, base: str) -> DataFrame:
+def read_line_store(spark: SparkSession, base: str, cities: Iterable[str | None] | None = None) -> DataFrame:
     """The curated trips that the stream has written to `base`, in curated
-    column order followed by file name and line number."""
+    column order followed by file name and line number; `cities` keeps only those
+    cities' directories."""
     schema = T.StructType([*CURATED_SCHEMA.fields, T.StructField("file_name", T.StringType()), T.StructField("line_no", T.IntegerType())])
-    return spark.read.schema(schema).parquet(f"{base}/trips").select(*CURATED_COLUMNS, "file_name", "line_no")
+    return read_trips_parquet(spark, f"{base}/trips", cities, schema)

@@ -1,6 +1,7 @@
 """Running reports: equal to the batch reports, and safe across restarts."""
 
 import os
+import shutil
 
 import pytest
 
@@ -9,6 +10,7 @@ from ridelens.operators import reports as R
 from ridelens.plans import jobs
 from ridelens.schema import RAW_SCHEMA
 from ridelens.streaming.reports import READERS, start_running_report
+from ridelens.streaming.totals import folders_up_to
 from tests.helpers import rows_of
 
 BATCH = {
@@ -49,7 +51,7 @@ def test_restart_and_late_rows(spark, odd_dir, tmp_path, report):
     got = rows_of(READERS[report](spark, sink))
     want = rows_of(BATCH[report](C.curate_with_rating(raw, None)))
     assert _without_rating(got, report) == _without_rating(want, report)
-    assert len(os.listdir(sink)) >= 3
+    assert len(os.listdir(f"{sink}/totals")) >= 3
 
 
 def test_stream_jobs_match_batch(spark, sf0001):
@@ -57,27 +59,37 @@ def test_stream_jobs_match_batch(spark, sf0001):
     assert rows_of(jobs.stream_monthly_trends(spark, sf0001)) == rows_of(jobs.monthly_trends(spark, sf0001))
 
 
-def test_snapshot_then_more_batches(spark, sf0001, tmp_path):
-    from ridelens.streaming.totals import latest_totals, snapshot_totals
-
-    raw = jobs.raw_trips(spark, sf0001)
+def test_folders_merge_as_batches_come(spark, sf0001, tmp_path):
+    raw = jobs.raw_trips(spark, sf0001).limit(400)
+    source, sink = str(tmp_path / "source"), str(tmp_path / "sink")
+    raw.repartition(11).write.parquet(source)
+    stream = spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source)
+    start_running_report(stream, "monthly_trends", sink, str(tmp_path / "checkpoint")).awaitTermination()
+    want = rows_of(R.monthly_trends(C.curate_with_rating(raw, None)))
+    assert rows_of(READERS["monthly_trends"](spark, sink)) == want
+    for kind in ("totals", "members"):
+        folders = sorted(int(f.partition("=")[2]) for f in os.listdir(f"{sink}/{kind}") if "=" in f)
+        assert folders == list(range(-1, 11))
+        for batch in set(folders[1:]) - {10, 9, 7}:
+            shutil.rmtree(f"{sink}/{kind}/batch_id={batch}")
+    assert rows_of(READERS["monthly_trends"](spark, sink)) == want
+
+
+def test_folders_cover_every_batch_once():
+    covers = {}
+    for batch in range(100):
+        number = batch + 1
+        earlier = folders_up_to(batch - 1, after=batch - (number & -number))
+        covers[batch] = sorted([batch, *(b for folder in earlier for b in covers[folder])])
+        found = folders_up_to(batch)
+        assert sorted(b for folder in found for b in covers[folder]) == list(range(number))
+        assert len(found) <= number.bit_length()
+
+
+def test_a_stream_without_trips_has_an_empty_report(spark, tmp_path):
     source = str(tmp_path / "source")
-    raw.filter("rider_id < 'RDR0010003'").write.parquet(f"{source}/part=1")
-    sink, checkpoint = str(tmp_path / "sink"), str(tmp_path / "checkpoint")
-
-    def run():
-        stream = spark.readStream.schema(RAW_SCHEMA).parquet(f"{source}/*")
-        start_running_report(stream, "city_revenue", sink, checkpoint).awaitTermination()
-
-    run()
-    snap = str(tmp_path / "snapshot")
-    snapshot_totals(spark, sink, ["city"], snap)
-    raw.filter("rider_id >= 'RDR0010003' or rider_id is null").write.parquet(f"{source}/part=2")
-    run()
-    from ridelens.streaming.reports import read_city_revenue
-
-    full = read_city_revenue(spark, sink).collect()
-    via_snapshot = latest_totals(spark, sink, ["city"], snapshot=snap)
-    direct = latest_totals(spark, sink, ["city"])
-    assert sorted(map(tuple, via_snapshot.collect()), key=str) == sorted(map(tuple, direct.collect()), key=str)
-    assert rows_of(full) == rows_of(R.city_revenue_analysis(C.curate_with_rating(raw, None)))
+    spark.createDataFrame([], RAW_SCHEMA).write.parquet(source)
+    for report in ("city_revenue", "business_summary"):
+        sink = str(tmp_path / report)
+        start_running_report(spark.readStream.schema(RAW_SCHEMA).parquet(source), report, sink, f"{sink}-checkpoint").awaitTermination()
+        assert [r[0] for r in READERS[report](spark, sink).collect()] == ([0] if report == "business_summary" else [])

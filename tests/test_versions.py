@@ -12,7 +12,8 @@ from ridelens.operators.versions import late_upload_audit, latest_versions
 from ridelens.plans import jobs
 from ridelens.schema import CURATED_COLUMNS, RAW_COLUMNS
 from ridelens.sources.tables import read_table
-from ridelens.streaming.current import start_current_trips, store_current_trips
+from ridelens.streaming import current
+from ridelens.streaming.current import read_current_trips, start_current_trips, update_current_trips
 from tests.helpers import multiset, rows_of, trips
 from tests.test_activity import cents
 
@@ -94,16 +95,49 @@ def test_a_trip_that_returns_to_an_earlier_form_settles_last(spark):
     assert uploads(0, 100, 120, 120) == (1, 2, 3)
 
 
-def test_current_trips_do_not_depend_on_order_or_restarts(spark, root, versions, tmp_path):
+def test_current_trips_are_right_after_every_batch(spark, root, versions, tmp_path):
     arrivals, landing, base = read_table(spark, root, "trip_arrivals"), str(tmp_path / "in"), str(tmp_path / "out")
-    for part in (2, 0, 1):
-        # The latest uploads of some trips come in before their first ones.
-        arrivals.where(F.col("arrival_no") % 3 == part).coalesce(1).write.mode("append").parquet(landing)
+    rows = {r.arrival_no: r for v in versions for r in v}
+    so_far = []
+    # The latest uploads of some trips come in before their first ones, and the
+    # last part touches few buckets.
+    few = sorted(rows)[:3]
+    parts = [(F.col("arrival_no") % 3 == part) & ~F.col("arrival_no").isin(few) for part in (2, 0, 1)] + [F.col("arrival_no").isin(few)]
+    for part in parts:
+        arrivals.where(part).coalesce(1).write.mode("append").parquet(landing)
         stream = spark.readStream.schema(arrivals.schema).parquet(landing)
-        start_current_trips(stream, base).awaitTermination()
-        store_current_trips(spark, base)
-    found = store_current_trips(spark, base)
-    latest = spark.createDataFrame([v[-1] for v in versions], arrivals.schema)
-    want = curate_with_rating(latest, None, keep=["arrival_no"]).select("arrival_no", *CURATED_COLUMNS)
-    assert found.columns == want.columns
-    assert multiset(rows_of(found)) == multiset(rows_of(want))
+        start_current_trips(stream, base, buckets=8).awaitTermination()
+        so_far += [rows[r.arrival_no] for r in arrivals.where(part).select("arrival_no").collect()]
+        latest = {}
+        for r in sorted(so_far, key=lambda r: (r.arrived_at, r.arrival_no)):
+            latest[r.trip_id or ("unnamed", r.arrival_no)] = r
+        want = curate_with_rating(spark.createDataFrame(list(latest.values()), arrivals.schema), None, keep=["arrival_no"])
+        found = read_current_trips(spark, base)
+        assert found.columns == ["arrival_no", *CURATED_COLUMNS]
+        assert multiset(rows_of(found)) == multiset(rows_of(want.select("arrival_no", *CURATED_COLUMNS)))
+    # A batch that runs again changes nothing, nor does a stream without news.
+    update_current_trips(arrivals.where(parts[0]), base)
+    start_current_trips(spark.readStream.schema(arrivals.schema).parquet(landing), base).awaitTermination()
+    assert multiset(rows_of(read_current_trips(spark, base))) == multiset(rows_of(found))
+
+
+def test_a_failed_update_leaves_the_store_as_it_was(spark, tmp_path, monkeypatch):
+    base = str(tmp_path)
+    uploads = trips(spark, {}, {"city": "Kestrel Bay"}).withColumns({"arrival_no": F.monotonically_increasing_id(), "arrived_at": F.lit(dt.datetime(2024, 5, 11)).cast("timestamp_ntz")})
+    current.create_current_trips(spark, base, 2)
+    assert read_current_trips(spark, base).count() == 0
+    update_current_trips(uploads, base)
+    before = rows_of(read_current_trips(spark, base))
+    assert len(before) == 2
+
+    def fail(*args):
+        raise RuntimeError("stopped")
+
+    cancelled = uploads.withColumns({"total_amount": F.lit(0.0), "arrival_no": F.col("arrival_no") + 10**12})
+    with monkeypatch.context() as patched:
+        patched.setattr(current, "_record", fail)
+        with pytest.raises(RuntimeError, match="stopped"):
+            update_current_trips(cancelled, base)
+    assert rows_of(read_current_trips(spark, base)) == before
+    update_current_trips(cancelled, base)
+    assert read_current_trips(spark, base).count() == 0
