@@ -120,41 +120,42 @@ def label_vendors(spark: SparkSession, root: str) -> DataFrame:
 # The eleven reports, each published as one headed CSV file, and their variants.
 
 
-def _published(report: DataFrame, name: str) -> DataFrame:
-    """Write a report in its order and return what reads back."""
-    folder = scratch_folder(report.sparkSession, "report")
+def _published(report: DataFrame, name: str, root: str) -> DataFrame:
+    """Write a report in its order, replacing that of the last run over the same
+    data, and return what reads back."""
+    folder = refreshed_folder(report.sparkSession, "report", root)
     report_files.write_report_csv(report, report_files.report_folder(folder, name))
     return report_files.read_report(report.sparkSession, folder, name)
 
 
 def city_revenue_analysis(spark, root):
     """Revenue, trips and distance per city."""
-    return _published(R.city_revenue_analysis(curated_trips(spark, root)), "city_revenue_analysis")
+    return _published(R.city_revenue_analysis(curated_trips(spark, root)), "city_revenue_analysis", root)
 
 
 def peak_hours_analysis(spark, root):
     """Trips and revenue per pickup hour."""
-    return _published(R.peak_hours_analysis(curated_trips(spark, root)), "peak_hours_analysis")
+    return _published(R.peak_hours_analysis(curated_trips(spark, root)), "peak_hours_analysis", root)
 
 
 def fare_per_km_analysis(spark, root):
     """Fare per km statistics per city."""
-    return _published(R.fare_per_km_analysis(curated_trips(spark, root)), "fare_per_km_analysis")
+    return _published(R.fare_per_km_analysis(curated_trips(spark, root)), "fare_per_km_analysis", root)
 
 
 def payment_type_analysis(spark, root):
     """Trips, share and revenue per payment type."""
-    return _published(R.payment_type_analysis(curated_trips(spark, root)), "payment_type_analysis")
+    return _published(R.payment_type_analysis(curated_trips(spark, root)), "payment_type_analysis", root)
 
 
 def distance_category_analysis(spark, root):
     """Trips, distance, fare, duration and revenue per distance band."""
-    return _published(R.distance_category_analysis(curated_trips(spark, root)), "distance_category_analysis")
+    return _published(R.distance_category_analysis(curated_trips(spark, root)), "distance_category_analysis", root)
 
 
 def top_drivers(spark, root):
     """The 20 drivers with the highest revenue."""
-    return _published(R.top_drivers(curated_trips(spark, root), 20), "top_drivers")
+    return _published(R.top_drivers(curated_trips(spark, root), 20), "top_drivers", root)
 
 
 def top_15_drivers(spark, root):
@@ -164,17 +165,17 @@ def top_15_drivers(spark, root):
 
 def time_of_day_analysis(spark, root):
     """Trips, revenue, fare and distance per time-of-day band."""
-    return _published(R.time_of_day_analysis(curated_trips(spark, root)), "time_of_day_analysis")
+    return _published(R.time_of_day_analysis(curated_trips(spark, root)), "time_of_day_analysis", root)
 
 
 def rate_code_analysis(spark, root):
     """Trips, fare and revenue per tariff code."""
-    return _published(R.rate_code_analysis(curated_trips(spark, root)), "rate_code_analysis")
+    return _published(R.rate_code_analysis(curated_trips(spark, root)), "rate_code_analysis", root)
 
 
 def monthly_trends(spark, root):
     """Trips, revenue and distinct drivers and riders per month."""
-    return _published(R.monthly_trends(curated_trips(spark, root)), "monthly_trends")
+    return _published(R.monthly_trends(curated_trips(spark, root)), "monthly_trends", root)
 
 
 def approx_monthly_trends(spark, root):
@@ -184,12 +185,12 @@ def approx_monthly_trends(spark, root):
 
 def vendor_comparison(spark, root):
     """Trips, revenue, fare, rating and distance per vendor."""
-    return _published(R.vendor_comparison(curated_trips(spark, root)), "vendor_comparison")
+    return _published(R.vendor_comparison(curated_trips(spark, root)), "vendor_comparison", root)
 
 
 def business_summary(spark, root):
     """One-row summary of all curated trips."""
-    return _published(R.business_summary(curated_trips(spark, root)), "business_summary")
+    return _published(R.business_summary(curated_trips(spark, root)), "business_summary", root)
 
 
 def approx_business_summary(spark, root):
@@ -366,18 +367,14 @@ def feed_file_audit(spark, root):
     return feed.feed_file_audit(_feed_lines(spark, root))
 
 
-# Stores, exports and published reports, written below the session's checkpoint
-# folder. Jobs that return what reads back take a fresh folder; those that
-# return counts replace what their last run over the same data left.
+# Stores, exports and published reports, written to the given folder or else to one
+# below the session's checkpoint folder. Each run over the same data replaces what
+# the last one left.
 
 
-def _scratch(spark, purpose):
-    return scratch_folder(spark, purpose)
-
-
-def store_curated_trips(spark, root):
+def store_curated_trips(spark, root, folder=None):
     """Curated trips written to and read back from a city-partitioned store."""
-    return store.store_curated_trips(curated_trips(spark, root), _scratch(spark, "trips"))
+    return store.store_curated_trips(curated_trips(spark, root), folder or refreshed_folder(spark, "trips", root))
 
 
 def row_audit(spark, root):
@@ -385,9 +382,9 @@ def row_audit(spark, root):
     return publish.store_with_audit(raw_trips(spark, root), refreshed_folder(spark, "audited-trips", root))
 
 
-def export_raw_trips_csv(spark, root):
+def export_raw_trips_csv(spark, root, folder=None):
     """Raw trips written to and read back from headed CSV."""
-    return csv_files.export_raw_trips_csv(raw_trips(spark, root), _scratch(spark, "raw-csv"))
+    return csv_files.export_raw_trips_csv(raw_trips(spark, root), folder or refreshed_folder(spark, "raw-csv", root))
 
 
 def publish_reports(spark, root):
@@ -433,7 +430,7 @@ def stored_report_reconciliation(spark, root):
 
 
 def _running(spark, root, report):
-    base = _scratch(spark, f"running-{report}")
+    base = scratch_folder(spark, f"running-{report}")
     source = spark.readStream.schema(RAW_SCHEMA).parquet(f"{root.rstrip('/')}/{{trip_records.parquet}}")
     query = running.start_running_report(source, report, f"{base}/totals", f"{base}/checkpoint")
     query.awaitTermination()
@@ -515,10 +512,10 @@ def _arrivals(spark, root):
     return read_table(spark, root, "trip_arrivals")
 
 
-def deduplicated_trips(spark, root):
+def deduplicated_trips(spark, root, folder=None):
     """The latest version of each trip, with the eleven reports published over them."""
-    base = _scratch(spark, "latest-trips")
-    versions.latest_versions(_arrivals(spark, root)).write.parquet(f"{base}/trips")
+    base = folder or refreshed_folder(spark, "latest-trips", root)
+    versions.latest_versions(_arrivals(spark, root)).write.mode("overwrite").parquet(f"{base}/trips")
     latest = spark.read.parquet(f"{base}/trips")
     curated = store.store_curated_trips(C.curate_trips(latest), f"{base}/curated")
     publish.publish_reports(curated, f"{base}/reports")
@@ -537,7 +534,7 @@ def late_upload_audit(spark, root):
 
 def stream_current_trips(spark, root):
     """Curated store of each trip's current version, kept from a stream."""
-    base = _scratch(spark, "current-trips")
+    base = scratch_folder(spark, "current-trips")
     arrivals = spark.readStream.schema(_arrivals(spark, root).schema).parquet(f"{root.rstrip('/')}/{{trip_arrivals.parquet}}")
     current.start_current_trips(arrivals, base).awaitTermination()
     return current.read_current_trips(spark, base)

@@ -11,7 +11,7 @@ line number.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -148,29 +148,38 @@ def feed_file_audit(lines: DataFrame) -> DataFrame:
     )
 
 
-def lines_of_files(files: DataFrame, text: str = "value", path: str = "file_path") -> DataFrame:
-    """Split whole-file text into one row per line, numbered from 1. A final
-    newline does not start another line."""
-    return files.select(
-        F.regexp_extract(F.col(path), r"([^/]*)$", 1).alias("file_name"),
-        F.posexplode(F.split(F.regexp_replace(F.col(text), r"\n\z", ""), "\n")).alias("pos", "line"),
-        *[c for c in files.columns if c not in (text, path)],
-    ).select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line", *[
-        c for c in files.columns if c not in (text, path)
-    ])
+def number_lines(lines: DataFrame) -> DataFrame:
+    """(file_name, line_no, line, landed_at) for the lines of text files, as Spark
+    reads them in blocks of each file: `value` with the columns of `file_place`.
+
+    A line's number is its place within its block, plus the lines of the blocks
+    before it. So only a row per block is brought together, and a large file is
+    read by as many tasks as it has blocks.
+    """
+    # Rows of a block are read in one go, and so numbered one after the other.
+    placed = lines.withColumn("row", F.monotonically_increasing_id())
+    before = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = placed.groupBy("file_path", "block").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("lines"))
+    blocks = blocks.select("file_path", "block", (F.coalesce(F.sum("lines").over(before), F.lit(0)) - F.col("first") + 1).alias("ahead"))
+    return placed.join(blocks, ["file_path", "block"]).select(
+        F.regexp_extract("file_path", r"([^/]*)$", 1).alias("file_name"),
+        (F.col("row") + F.col("ahead")).cast("int").alias("line_no"),
+        F.col("value").alias("line"),
+        "landed_at",
+    )
+
+
+def file_place() -> list[Column]:
+    """Where a line of a text file comes from: the file, the start of the block
+    that it was read with, and when the file landed (its modification time)."""
+    return [
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+    ]
 
 
 def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines of the CSV files in a landing folder, with file name, landing
-    time (the file's modification time) and line number. Each file is read
-    whole by one task, so a single file must fit in a task's memory."""
-    files = (
-        spark.read.option("wholetext", True)
-        .text(folder)
-        .select(
-            "value",
-            F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
-        )
-    )
-    return lines_of_files(files)
+    """Lines of the CSV files in a landing folder, with file name, landing time and
+    line number, counted from 1. Lines end at a line feed; an empty file has none."""
+    return number_lines(spark.read.option("lineSep", "\n").text(folder).select("value", *file_place()))

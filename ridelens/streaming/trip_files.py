@@ -11,33 +11,27 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ridelens.operators.curate import curate_with_rating
 from ridelens.schema import CURATED_SCHEMA
-from ridelens.sources.feed import ingest_trip_files, lines_of_files, quarantined_lines
+from ridelens.sources.feed import file_place, ingest_trip_files, number_lines, quarantined_lines
 from ridelens.sources.store import read_trips_parquet, write_trips_parquet
 
 
 def landed_lines_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of the lines of files arriving in `landing`, with file name,
-    landing time and line number."""
-    reader = spark.readStream.format("text").option("wholetext", True)
+    """Stream of the lines of files arriving in `landing`, for
+    `start_trip_line_stream`, which numbers them batch by batch."""
+    reader = spark.readStream.option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(landing).select(
-        "value",
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
-    )
-    return lines_of_files(files)
+    return reader.text(landing).select("value", *file_place())
 
 
 def start_trip_line_stream(lines: DataFrame, base: str, fallback_rating: float | None = None) -> StreamingQuery:
-    """Ingest a stream of numbered landed lines (file_name, line_no, line) until
-    it has taken all there is: curated trips to `base`/trips and malformed
+    """Ingest a stream of landed lines, numbered ones (file_name, line_no, line) or
+    those of `landed_lines_stream`, until it has taken all there is: curated trips to `base`/trips and malformed
     lines to `base`/quarantine, from one read.
 
     Each micro-batch has a folder of its own and replaces it when it runs again
@@ -46,7 +40,7 @@ def start_trip_line_stream(lines: DataFrame, base: str, fallback_rating: float |
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        batch = (batch if "line_no" in batch.columns else number_lines(batch)).persist()
         trips = curate_with_rating(ingest_trip_files(batch), fallback_rating, keep=("file_name", "line_no"))
         write_trips_parquet(trips, f"{base}/trips/batch_id={batch_id}")
         quarantined_lines(batch).write.mode("overwrite").parquet(f"{base}/quarantine/batch_id={batch_id}")

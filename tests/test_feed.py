@@ -3,12 +3,14 @@
 import csv
 import math
 import os
+import random
 
 import pytest
 
 from ridelens.schema import RAW_COLUMNS, RAW_FIELDS
 from ridelens.sources import feed
 from ridelens.sources.tables import read_table
+from ridelens.streaming.trip_files import landed_lines_stream, start_trip_line_stream
 
 HEADER = ",".join(RAW_COLUMNS)
 
@@ -107,15 +109,42 @@ def test_dirty_lines(spark):
     assert (a.total_lines, a.header_lines, a.blank_lines, a.data_rows, a.rejected_lines, a.late_rows) == (9, 2, 2, 3, 2, 1)
 
 
-def test_lines_of_files(spark):
-    files = spark.createDataFrame([("a,b\r\nc,d\n\ne\n", "file:/x/trips_20240101_t.csv")], "value string, file_path string")
-    rows = feed.lines_of_files(files).collect()
-    assert [(r.file_name, r.line_no, r.line) for r in rows] == [
-        ("trips_20240101_t.csv", 1, "a,b\r"),
-        ("trips_20240101_t.csv", 2, "c,d"),
-        ("trips_20240101_t.csv", 3, ""),
-        ("trips_20240101_t.csv", 4, "e"),
-    ]
+@pytest.fixture
+def landed(tmp_path):
+    """Made-up trip files: one that is read in many blocks, one without a final line
+    feed, and an empty one."""
+    rng = random.Random(6)
+    texts = {
+        "trips_20240101_t.csv": "a,b\r\nc,d\n\ne\n",
+        "trips_20240102_big.csv": "".join("x" * rng.randrange(200) + rng.choice(["\n", "\r\n", "\n\n"]) for _ in range(800)),
+        "trips_20240103_end.csv": HEADER + "\n\u00e9,2",
+        "trips_20240104_none.csv": "",
+    }
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    for name, text in texts.items():
+        (folder / name).write_bytes(text.encode())
+    lines = {name: text.removesuffix("\n").split("\n") for name, text in texts.items() if text}
+    return str(folder), sorted((name, i, line) for name, found in lines.items() for i, line in enumerate(found, 1))
+
+
+def test_large_files_are_numbered_across_blocks(spark, landed):
+    folder, want = landed
+    blocks = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        found = feed.read_landed_files(spark, folder)
+        assert sorted((r.file_name, r.line_no, r.line) for r in found.collect()) == want
+        assert spark.read.text(f"{folder}/trips_20240102_big.csv").rdd.getNumPartitions() > 5
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", blocks)
+
+
+def test_landed_files_as_a_stream(spark, landed, tmp_path):
+    folder, want = landed
+    start_trip_line_stream(landed_lines_stream(spark, folder, 2), str(tmp_path / "out")).awaitTermination()
+    bad = spark.read.parquet(str(tmp_path / "out/quarantine"))
+    assert sorted((r.file_name, r.line_no) for r in bad.collect()) == [(f, i) for f, i, line in want if line.strip("\r") not in ("", HEADER)]
 
 
 def test_late_rows_match_brute_force(spark, sf001):

@@ -64,4 +64,7 @@ def test_line_stream_restarts_without_loss_or_repeats(spark, sf0001, tmp_path):
     want = curate_with_rating(ingest_trip_files(source), None, keep=("file_name", "line_no"))
     got = read_line_store(spark, str(tmp_path / "out"))
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
+    some = read_line_store(spark, str(tmp_path / "out"), ["Oakhollow", None])
+    assert some.count() == want.where("city = 'Oakhollow' OR city IS NULL").count() > 0
+    assert "city_key" in some._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: [")[1].split("]")[0]
     assert spark.read.parquet(str(tmp_path / "out/quarantine")).count() == quarantined_lines(source).count()

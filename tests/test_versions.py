@@ -38,9 +38,9 @@ def test_latest_upload_of_each_trip_stays_whole(spark, root, versions):
     assert multiset(rows_of(latest_versions(found))) == multiset(rows_of(found))
 
 
-def test_reports_are_published_over_latest_versions(spark, root, versions, monkeypatch, tmp_path):
-    monkeypatch.setattr(jobs, "_scratch", lambda spark, purpose: str(tmp_path))
-    assert jobs.deduplicated_trips(spark, root).count() == len(versions)
+def test_reports_are_published_over_latest_versions(spark, root, versions, tmp_path):
+    for _ in range(2):  # the second run replaces what the first one left
+        assert jobs.deduplicated_trips(spark, root, str(tmp_path)).count() == len(versions)
     latest = spark.createDataFrame([v[-1] for v in versions], read_table(spark, root, "trip_arrivals").schema)
     summary = jobs.report_files.read_report(spark, f"{tmp_path}/reports", "business_summary").first()
     assert summary.total_trips == curate_trips(latest).count()
