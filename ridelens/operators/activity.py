@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelens.functions.exact import percent_half_up, sum_of_parts, sum_parts
+from ridelens.functions.exact import money_sum, percent_half_up, sum_of_parts, sum_parts
 from ridelens.functions.times import seconds_between
 
 
@@ -73,3 +73,61 @@ def zone_balance(trips: DataFrame) -> DataFrame:
         F.count_if(F.col("leaves") == 1).alias("departures"), F.count_if(F.col("leaves") == 0).alias("arrivals")
     )
     return counts.withColumn("net_arrivals", F.col("arrivals") - F.col("departures"))
+
+
+def fleet_size(trips: DataFrame) -> DataFrame:
+    """Per city and day with a pickup: the most trips under way at one moment, and
+    the first moment of the day with so many. A trip is under way until just before
+    its drop time; those begun on earlier days count too.
+
+    Trips are first added up per second, so a city's day is 86,400 rows at most,
+    however many trips it has. A day's own ups and downs are followed by itself;
+    what earlier days leave under way is added afterwards.
+    """
+    midnight = F.to_date("pickup_time").cast("timestamp_ntz")
+    moments = [(F.col("pickup_time"), 1, 1), (F.col("drop_time"), -1, 0), (midnight, 0, 0)]
+    changes = F.array(*[F.struct(at.alias("at"), F.lit(n).alias("change"), F.lit(begun).alias("begun")) for at, n, begun in moments])
+    seconds = trips.select("city", F.inline(changes)).groupBy("city", "at").agg(F.sum("change").alias("change"), F.sum("begun").alias("begun"))
+    seconds = seconds.withColumn("trip_date", F.to_date("at"))
+    so_far = Window.partitionBy("city", "trip_date").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    days = seconds.withColumn("under_way", F.sum("change").over(so_far)).groupBy("city", "trip_date").agg(
+        F.min(F.struct((-F.col("under_way")).alias("less"), "at")).alias("peak"), F.sum("change").alias("change"), F.sum("begun").alias("begun")
+    )
+    earlier = Window.partitionBy("city").orderBy("trip_date").rowsBetween(Window.unboundedPreceding, -1)
+    cars = F.coalesce(F.sum("change").over(earlier), F.lit(0)) - F.col("peak.less")
+    return days.select("city", "trip_date", cars.alias("cars_needed"), F.col("peak.at").alias("busiest_at"), "begun").where("begun > 0").drop("begun")
+
+
+def _fifths(riders: DataFrame, column: str, stretch: Column) -> Column:
+    """Score from 1 to 5 of `column`: 1 + the whole part of 5 b / n, for n riders of
+    whom b have a smaller value.
+
+    The four values at which the score rises are found first. `stretch` grows with
+    the column and cuts its values into stretches of bounded size. Riders are
+    counted per value, and values put in order within their stretch only.
+    """
+    values = riders.groupBy(F.col(column).alias("value"), stretch.alias("stretch")).agg(F.count(F.lit(1)).alias("riders"))
+    lower = Window.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)  # a row per stretch
+    stretches = values.groupBy("stretch").agg(F.sum("riders").alias("riders")).select(
+        "stretch", F.coalesce(F.sum("riders").over(lower), F.lit(0)).alias("below"), F.sum("riders").over(Window.partitionBy()).alias("all")
+    )
+    within = Window.partitionBy("stretch").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+    placed = values.withColumn("smaller", F.coalesce(F.sum("riders").over(within), F.lit(0))).join(stretches, "stretch")
+    rises = [F.min(F.when(5 * (F.col("below") + F.col("smaller")) >= fifth * F.col("all"), F.col("value"))) for fifth in range(1, 5)]
+    steps = placed.agg(F.array(*rises).alias("steps")).scalar()
+    reached = [F.coalesce((F.col(column) >= F.get(steps, i)).cast("int"), F.lit(0)) for i in range(4)]
+    return sum(reached, F.lit(1)).cast("int")
+
+
+def rider_scores(trips: DataFrame) -> DataFrame:
+    """Every rider's last trip, trips and revenue, each with a score from 1 to 5 for
+    how many of all riders have less (see `_fifths`). Equal values have equal scores.
+    Trips without a rider are left out."""
+    riders = trips.where(F.col("rider_id").isNotNull()).groupBy("rider_id").agg(
+        F.max("pickup_time").alias("last_trip"), F.count(F.lit(1)).alias("trip_count"), money_sum("total_amount").alias("total_revenue")
+    )
+    return riders.withColumns({
+        "recency_score": _fifths(riders, "last_trip", F.to_date("last_trip")),
+        "frequency_score": _fifths(riders, "trip_count", F.floor(F.col("trip_count") / 100_000)),
+        "revenue_score": _fifths(riders, "total_revenue", F.floor(F.col("total_revenue") / 1000)),
+    })

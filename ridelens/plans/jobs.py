@@ -527,6 +527,32 @@ def revenue_restatement(spark, root):
     return versions.revenue_restatement(_arrivals(spark, root))
 
 
+def trip_history(spark, root, folder=None, as_of="2024-07-01 00:00:00"):
+    """Every version of each trip with the time it was current, stored, and the
+    eleven reports published as they stood at a past moment."""
+    base = folder or refreshed_folder(spark, "trip-history", root)
+    versions.trip_history(_arrivals(spark, root)).write.mode("overwrite").parquet(f"{base}/versions")
+    history = spark.read.parquet(f"{base}/versions")
+    then = store.store_curated_trips(C.curate_trips(versions.current_at(history, as_of)), f"{base}/curated")
+    publish.publish_reports(then, f"{base}/reports")
+    return history
+
+
+def _latest_curated(spark, root):
+    """Curated trips, each in its latest version."""
+    return C.curate_trips(versions.latest_versions(_arrivals(spark, root)))
+
+
+def fleet_size(spark, root):
+    """The most trips under way at one moment, per city and day."""
+    return activity.fleet_size(_latest_curated(spark, root))
+
+
+def rider_scores(spark, root):
+    """Riders scored by how recently, how often and for how much they ride."""
+    return activity.rider_scores(_latest_curated(spark, root))
+
+
 def late_upload_audit(spark, root):
     """Per day, how long after their end trips arrive and stop changing."""
     return versions.late_upload_audit(_arrivals(spark, root))

@@ -1,6 +1,7 @@
 """Shifts, retention, zones and forecasts against plain Python over the same rows."""
 
 import datetime as dt
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -9,7 +10,9 @@ import pytest
 from ridelens.operators.activity import driver_shifts, rider_retention
 from ridelens.operators.curate import curate_trips
 from ridelens.operators.reports import city_revenue_analysis, normalized_city_revenue
+from ridelens.operators.versions import latest_versions
 from ridelens.plans import jobs
+from ridelens.sources.tables import read_table
 from tests.helpers import multiset, rows_of, trips
 
 
@@ -118,3 +121,37 @@ def test_sql_over_curated_trips(spark, root, curated):
     assert jobs.query_trips(spark, root, "SELECT count(*) FROM trips").first()[0] == len(curated)
     with pytest.raises(Exception, match="UNRESOLVED_COLUMN"):
         jobs.query_trips(spark, root, "SELECT no_such_column FROM trips")
+
+
+@pytest.fixture(scope="module")
+def latest(spark, root):
+    return curate_trips(latest_versions(read_table(spark, root, "trip_arrivals"))).collect()
+
+
+def test_fleet_size_counts_trips_under_way(spark, root, latest):
+    changes, days = defaultdict(Counter), set()
+    for t in latest:
+        changes[t.city][t.pickup_time] += 1
+        changes[t.city][t.drop_time] -= 1
+        days.add((t.city, t.pickup_time.date()))
+    want = []
+    for city, day in days:
+        start = dt.datetime.combine(day, dt.time())
+        level = sum(n for at, n in changes[city].items() if at <= start)
+        best = (level, start)
+        for at in sorted(at for at in changes[city] if start < at < start + dt.timedelta(days=1)):
+            level += changes[city][at]
+            best = max(best, (level, at), key=lambda b: b[0])
+        want.append((city, day, *best))
+    assert multiset(rows_of(jobs.fleet_size(spark, root))) == multiset(want)
+
+
+def test_rider_scores_place_riders_among_all(spark, root, latest):
+    riders = defaultdict(list)
+    for t in latest:
+        if t.rider_id is not None:
+            riders[t.rider_id].append(t)
+    values = {r: (max(t.pickup_time for t in found), len(found), cents(t.total_amount for t in found)) for r, found in riders.items()}
+    columns = [sorted(column) for column in zip(*values.values(), strict=True)]
+    want = [(r, *v, *[1 + 5 * bisect_left(c, x) // len(c) for c, x in zip(columns, v, strict=True)]) for r, v in values.items()]
+    assert multiset(rows_of(jobs.rider_scores(spark, root))) == multiset(want)

@@ -95,6 +95,23 @@ def test_a_trip_that_returns_to_an_earlier_form_settles_last(spark):
     assert uploads(0, 100, 120, 120) == (1, 2, 3)
 
 
+def test_history_keeps_every_version(spark, root, versions, tmp_path):
+    def content(upload):
+        return repr([upload[c] for c in RAW_COLUMNS])
+
+    want, moment, then = [], dt.datetime(2024, 7, 1), []
+    for v in versions:
+        counting = list({r.arrived_at: r for r in v}.values())
+        begun = [r for i, r in enumerate(counting) if i == 0 or content(r) != content(counting[i - 1])]
+        ends = [*(r.arrived_at for r in begun[1:]), None]
+        want += [(r.arrival_no, r.arrived_at, end, *[r[c] for c in RAW_COLUMNS]) for r, end in zip(begun, ends, strict=True)]
+        then += [r for r in v if r.arrived_at <= moment][-1:]
+    assert multiset(rows_of(jobs.trip_history(spark, root, str(tmp_path)))) == multiset(rows_of(want))
+    summary = jobs.report_files.read_report(spark, f"{tmp_path}/reports", "business_summary").first()
+    known = spark.createDataFrame(then, read_table(spark, root, "trip_arrivals").schema)
+    assert summary.total_trips == curate_trips(known).count()
+
+
 def test_current_trips_are_right_after_every_batch(spark, root, versions, tmp_path):
     arrivals, landing, base = read_table(spark, root, "trip_arrivals"), str(tmp_path / "in"), str(tmp_path / "out")
     rows = {r.arrival_no: r for v in versions for r in v}
