@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import count
 from typing import AnyStr
 
 import numpy as np
@@ -65,3 +66,17 @@ def with_reference(docs: DataFrame) -> DataFrame:
         "_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(0)),
         "_key": F.xxhash64(F.coalesce("text", F.lit("")), F.col("text").isNull(), missing),
     })
+
+
+def packed(docs: DataFrame) -> DataFrame:
+    """`docs` as doc_id, text and `rest`, a struct of its other columns by number,
+    so that none of them can clash with a name that an operator uses."""
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    rest = [F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(others)]
+    return docs.select("doc_id", "text", F.struct(F.lit(0).alias("c"), *rest).alias("rest"))
+
+
+def unpacked(docs: DataFrame, columns: Iterable[str]) -> list[Column]:
+    """The columns of a table that was `packed`, given all their names in order."""
+    number = count()
+    return [F.col(c) if c in ("doc_id", "text") else docs["rest"][f"c{next(number)}"].alias(c) for c in columns]

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.llm.common import read, remainder, trigram_buckets
 
 BITS = 16
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
+#: Trigrams of texts that are scored together.
+TOGETHER = 200_000
 
 
 def _trigrams(text: str) -> np.ndarray:
@@ -51,6 +53,35 @@ def fit_languages(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     return langs, np.log(counts / counts.sum(0)).astype(np.float32)
 
 
+def _log_probabilities(texts: list[str], weights: np.ndarray) -> np.ndarray:
+    """Log-probability of each text under each language. Texts are scored side by
+    side as sparse rows of trigrams; a long one is counted by bucket first."""
+    logs = np.zeros((len(texts), weights.shape[1]))
+    grams: list[np.ndarray] = []
+    rows: list[int] = []
+
+    def score() -> None:
+        if rows:
+            starts = np.cumsum([0, *map(len, grams[:-1])])
+            logs[rows] = np.add.reduceat(weights[np.concatenate(grams)], starts, dtype=np.float64)
+        grams.clear(), rows.clear()
+
+    held = 0
+    for row, text in enumerate(texts):
+        found = _trigrams(text)
+        if len(found) > TOGETHER:
+            logs[row] = np.bincount(found, minlength=len(weights)) @ weights.astype(np.float64)
+            continue
+        if held + len(found) > TOGETHER:
+            score()
+            held = 0
+        grams.append(found)
+        rows.append(row)
+        held += len(found)
+    score()
+    return logs
+
+
 def identify_languages(docs: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFrame:
     """`docs` with lang_pred, the likeliest of the model's languages for the
     whole `text`, and score, its probability among them.
@@ -62,15 +93,13 @@ def identify_languages(docs: DataFrame, model: tuple[list[str], np.ndarray]) ->
 
     @F.pandas_udf("lang string, score double")
     def guess(texts: pd.Series) -> pd.DataFrame:
-        out = []
-        for text in texts:
-            if not langs or text is None or not LETTER.search(text):
-                out.append(("und", 0.0))
-                continue
-            logs = weights[_trigrams(text)].sum(0, dtype=np.float64)
-            best = int(logs.argmax())
-            out.append((langs[best], float(1 / np.exp(logs - logs[best]).sum())))
-        return pd.DataFrame(out, columns=["lang", "score"])
+        out = pd.DataFrame({"lang": "und", "score": 0.0}, index=range(len(texts)))
+        known = [i for i, text in enumerate(texts) if langs and text is not None and LETTER.search(text)]
+        if known:
+            logs = _log_probabilities([texts.iloc[i] for i in known], weights)
+            out.loc[known, "lang"] = np.array(langs, object)[logs.argmax(1)]
+            out.loc[known, "score"] = 1 / np.exp(logs - logs.max(1, keepdims=True)).sum(1)
+        return out
 
     return (
         docs.withColumn("_guess", guess("text"))

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelens.llm.common import read
+from ridelens.llm.common import packed, read, unpacked
 
 WORD = re.compile(r"\w+")
 #: Words of a passage, and how far apart windows of a document begin.
@@ -286,5 +286,5 @@ def leaked_items(spark: SparkSession, root: str) -> DataFrame:
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """`docs` without those that hold a benchmark item."""
-    found = find_leaks(docs, prepare_benchmark(docs, read(spark, root, "benchmark")))
-    return found.where(F.size("leaks") == 0).select(*docs.columns)
+    found = find_leaks(packed(docs), prepare_benchmark(docs, read(spark, root, "benchmark"))).where(F.size("leaks") == 0)
+    return found.select(*unpacked(found, docs.columns))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridelens.llm.common import checkpoint, read, with_reference
+from ridelens.llm.common import checkpoint, packed, read, unpacked, with_reference
 
 BLANK = b" \t\n\x0b\x0c\r"
 #: A line: the two halves of its hash, its document, its position.
@@ -140,19 +140,19 @@ def _apply(texts: pd.Series, bitmaps: pd.Series) -> pd.DataFrame:
 
 def drop_shared_lines(docs: DataFrame, min_docs: int = 10, keep_first: bool = False) -> DataFrame:
     """`docs` (doc_id, text and any others) without the lines that `min_docs`
-    or more documents share, plus n_lines (before) and n_dropped.
+    or more documents share, plus n_lines (before) and n_dropped, which replace
+    columns of these names.
 
     A NULL or empty text is one blank line and comes back as empty text; so
     does a text that loses every line. See `shared_line_bitmaps`.
     """
-    docs = with_reference(docs)
+    columns = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
+    docs = with_reference(packed(docs.select(*[f"`{c}`" for c in columns])))
     both = docs.join(shared_line_bitmaps(docs, min_docs, keep_first), ["_id", "_key"], "left")
     n_lines = F.coalesce(F.length("text") - F.length(F.replace("text", F.lit("\n"))), F.lit(0)) + 1
-    return (
-        both.withColumns({"n_lines": n_lines.cast("long"), "_kept": _apply("text", "keep")})
-        .withColumns({"text": F.col("_kept.text"), "n_dropped": F.col("_kept.n_dropped")})
-        .drop("_id", "_key", "keep", "_kept")
-    )
+    kept = both.select("doc_id", "rest", n_lines.cast("long").alias("n_lines"), _apply("text", "keep").alias("kept"))
+    kept = kept.select("doc_id", "rest", "n_lines", "kept.*")
+    return kept.select(*unpacked(kept, columns), "n_lines", "n_dropped")
 
 
 def line_dedup_digests(spark: SparkSession, root: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridelens.llm.common import checkpoint, read, with_reference
+from ridelens.llm.common import checkpoint, packed, read, unpacked, with_reference
 from ridelens.llm.components import components
 
 BITS = 64
@@ -169,8 +169,9 @@ def fingerprint_components(spark: SparkSession, root: str) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
     """One document of each near-duplicate component: the one with the smallest
     doc_id. Documents without an id come last, and of repeated rows one stays."""
-    docs_by_name = with_reference(docs)
+    docs_by_name = with_reference(packed(docs))
     name = F.struct(F.col("doc_id").isNull().alias("unnamed"), "_id", "_key")
     found = near_duplicates(docs_by_name.select(name.alias("doc_id"), "text"), shingle_words, radius)
     chosen = found.select("component_id._id", "component_id._key").distinct()
-    return docs_by_name.join(chosen, ["_id", "_key"], "leftsemi").dropDuplicates(["_id", "_key"]).select(*docs.columns)
+    kept = docs_by_name.join(chosen, ["_id", "_key"], "leftsemi").dropDuplicates(["_id", "_key"])
+    return kept.select(*unpacked(kept, docs.columns))

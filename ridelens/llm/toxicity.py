@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelens.llm.common import read, remainder
+from ridelens.llm.common import packed, read, remainder, unpacked
 
 BUCKETS = 1 << 20
 WORD = re.compile(r"\w+")
@@ -232,4 +232,5 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """`docs` without the toxic ones."""
-    return score_toxicity(docs, _fit(spark, docs, root)).where(F.col("toxicity.score") < THRESHOLD).select(*docs.columns)
+    scored = score_toxicity(packed(docs), _fit(spark, docs, root)).where(F.col("toxicity.score") < THRESHOLD)
+    return scored.select(*unpacked(scored, docs.columns))

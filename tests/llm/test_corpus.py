@@ -63,12 +63,12 @@ def test_shared_lines_match_brute_force(spark, docs, keep_first):
             seen.add(key(line))
         kept[doc_id, text] = "\n".join(out)
     want.update((r.doc_id, kept[r.doc_id, r.text]) for r in rows)
-    got = lines.drop_shared_lines(docs.drop("keep"), 3, keep_first).collect()
+    got = lines.drop_shared_lines(docs, 3, keep_first).collect()
     if keep_first:  # which of the equal ids comes first is by hash; compare how much stays
         assert sum(len(r.text) for r in got) == sum(len(t) * n for (_, t), n in want.items())
     else:
         assert Counter((r.doc_id, r.text) for r in got) == want
-    assert lines.drop_shared_lines(docs.drop("keep").limit(0)).count() == 0
+    assert lines.drop_shared_lines(docs.limit(0)).count() == 0
 
 
 def test_repeated_passages_match_brute_force(spark, docs):
@@ -243,6 +243,8 @@ def test_learned_models_on_held_out_rows(spark, docs):
     assert language.identify_languages(spoken, known).where("lang != lang_pred").count() == 0
     odd = language.identify_languages(docs, known).where("text IS NULL OR trim(text) = ''").select("lang_pred", "score").distinct().collect()
     assert [tuple(r) for r in odd] == [("und", 0.0)]
+    signs = spark.createDataFrame([("\xbd \xb2 \u2167",), ("12 %",), ("a " * 150_000,), ("\xd6",)], "text string")
+    assert [r.lang_pred == "und" for r in language.identify_languages(signs, known).collect()] == [True, True, False, False]
 
 
 def test_checkpoint_folder_is_the_sessions(spark):
