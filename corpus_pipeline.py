@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.llm import bpe, leaks, lines, simhash, toxicity
-from ridelens.llm.common import read
+from ridelens.llm.common import packed, read, unpacked
 from ridelens.session import scratch_folder
 
 
@@ -24,10 +24,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the lines that ten or more of them share. n_chars
     follows the text."""
-    kept = lines.drop_shared_lines(docs)
+    kept = lines.drop_shared_lines(packed(docs))
+    kept = kept.select(*unpacked(kept, docs.columns))
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return kept.select(*docs.columns)
+    return kept
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
