@@ -231,7 +231,10 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     samples = shared(blocks.mapInArrow(send_samples, sent), "samples")
     strings = shared(blocks.join(samples, "block", "left").mapInArrow(send_candidates, sent), "strings")
     both = samples.join(strings, "block", "left")
-    return blocks.join(both, "block", "left").mapInArrow(cut, "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
+    found = blocks.join(both, "block", "left").mapInArrow(cut, "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
+    # The result reads the files, which stay; only their name leaves the catalog.
+    spark.sql(f"DROP TABLE {name}")
+    return found
 
 
 def repeat_digests(spark: SparkSession, root: str) -> DataFrame:

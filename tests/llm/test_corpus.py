@@ -72,6 +72,7 @@ def test_shared_lines_match_brute_force(spark, docs, keep_first):
 
 
 def test_repeated_passages_match_brute_force(spark, docs):
+    tables = spark.catalog.listTables()
     rows = [((r.text or "").encode(), r) for r in docs.collect()]
     places = Counter(b[i : i + 200] for b, _ in rows for i in range(len(b) - 199))
     want = Counter()
@@ -83,6 +84,7 @@ def test_repeated_passages_match_brute_force(spark, docs):
         want[r.doc_id, len(b), bytes(np.frombuffer(b, np.uint8)[~gone])] += 1
     got = Counter((r.doc_id, r.n_bytes, bytes(r.kept)) for r in repeats.remove_repeats(docs).collect())
     assert got == want
+    assert spark.catalog.listTables() == tables
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
     assert {(a - b) % repeats.PERIOD for a in repeats.COVER for b in repeats.COVER} == set(range(repeats.PERIOD))
 
@@ -143,6 +145,23 @@ def test_tokens_equal_those_of_the_library(spark, docs):
         assert row.back == exact.decode(row.ids, skip_special_tokens=False)
 
 
+def test_neighbours_keep_ranks_scores_and_ties(spark, monkeypatch):
+    """Many rounds and batches; small whole numbers, so that scores tie."""
+    for name, value in {"BLOCK": 16, "FIRST": 2, "FURTHER": 3, "SENT": 2000, "DEVIATIONS": 9.0}.items():
+        monkeypatch.setattr(neighbours, name, value)
+    rng = np.random.default_rng(3)
+    vectors = rng.integers(-2, 3, (500, 24)).astype(float)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>").repartition(7)
+    want = []
+    for q in range(0, 500, 10):
+        if vectors[q].any():
+            order = sorted((-float(vectors[q] @ v), i) for i, v in enumerate(vectors) if i != q and v.any())[:6]
+            want += [(q, rank, i, -score) for rank, (score, i) in enumerate(order, 1)]
+    found = neighbours.nearest_neighbours(df, F.col("vec_id") % 10 == 0, 6)
+    rows = {tuple(r) for r in found.collect()}
+    assert len(rows) == len(want) and len(rows & set(want)) >= 0.99 * len(want)
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = rng.standard_normal((600, 24)).astype(np.float32).astype(float)
