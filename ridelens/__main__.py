@@ -5,9 +5,10 @@
     python -m ridelens query "SELECT city, count(*) FROM trips GROUP BY city" --data /data/trips
     python -m ridelens etl --data /data/trips --out /warehouse/trips
     python -m ridelens publish --data /data/trips --out /warehouse/reports
+    python -m ridelens refresh --data /data/trips --out /warehouse/current --at "2024-07-01 00:00:00"
 
 Run it with spark-submit on a cluster, or with plain python for a local
-session. `etl` reads the landed trip lines (`trip_feed_lines`) and
+session. `etl` and `refresh` read the landed trip lines (`trip_feed_lines`) and
 `publish` the raw trips table (`trip_records`) of the data folder.
 """
 
@@ -21,6 +22,7 @@ from pyspark.sql import SparkSession
 
 from ridelens.plans import jobs
 from ridelens.plans.publish import publish_reports, run_trip_etl
+from ridelens.plans.refresh import refresh_new_files
 from ridelens.schema import REPORT_NAMES
 from ridelens.sources.csv_files import write_trips_csv
 from ridelens.sources.report_files import write_report_csv
@@ -51,10 +53,17 @@ def main(argv: list[str] | None = None) -> int:
     query.add_argument("sql")
     query.add_argument("--data", required=True, help="folder holding the trip tables")
     query.add_argument("--show", type=int, default=20, help="rows to print")
-    for name, text in (("etl", "landed lines to store and reports"), ("publish", "raw trips to the eleven reports")):
+    outputs = {
+        "etl": "landed lines to store and reports",
+        "publish": "raw trips to the eleven reports",
+        "refresh": "newly landed files into store and reports",
+    }
+    for name, text in outputs.items():
         p = sub.add_parser(name, help=text)
         p.add_argument("--data", required=True, help="folder holding the trip tables")
         p.add_argument("--out", required=True, help="output folder")
+        if name == "refresh":
+            p.add_argument("--at", required=True, help="take in files landed before this time (yyyy-MM-dd HH:mm:ss)")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -75,6 +84,8 @@ def main(argv: list[str] | None = None) -> int:
             result.show(args.show, truncate=False)
     elif args.command == "etl":
         run_trip_etl(spark, read_table(spark, args.data, "trip_feed_lines"), args.out).show(truncate=False)
+    elif args.command == "refresh":
+        refresh_new_files(read_table(spark, args.data, "trip_feed_lines"), args.out, args.at).orderBy("run_at").show(1000, truncate=False)
     elif args.command == "query":
         jobs.query_trips(spark, args.data, args.sql).show(args.show, truncate=False)
     else:

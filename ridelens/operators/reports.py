@@ -221,12 +221,13 @@ CUBE_KEYS = ("city", "pickup_hour", "time_of_day", "payment_type", "distance_cat
 CUBE_MEASURES = ("total", "km", "fare", "stars", "secs", "fpk")
 
 
-def trip_cube(trips: DataFrame) -> DataFrame:
-    """Exact totals per combination of the low-cardinality report keys.
+def trip_cube(trips: DataFrame, *more: str) -> DataFrame:
+    """Exact totals per combination of the low-cardinality report keys, and of
+    `more` columns.
     Its size is bounded by the product of the key domains (cities, 24
     hours, payment types, 4 bands, rate codes, vendors), not by the number
     of trips, and every report in `TOTALS_REPORTS` rolls up from it."""
-    return totals(trips, CUBE_KEYS, CUBE_MEASURES)
+    return totals(trips, (*CUBE_KEYS, *more), CUBE_MEASURES)
 
 
 def report_from_cube(cube: DataFrame, name: str) -> DataFrame:
@@ -237,13 +238,15 @@ def report_from_cube(cube: DataFrame, name: str) -> DataFrame:
 
 # Measures kept per driver and month, and the reports that roll up from those
 # totals, from the months that riders rode in, and from the trip cube's cities.
+MEMBER_KEYS = ("kind", "member", "month")
 MEMBER_MEASURES = ("total", "km", "stars", "secs")
 MEMBER_REPORTS = ("top_drivers", "monthly_trends", "business_summary")
 
 
-def member_cube(trips: DataFrame) -> DataFrame:
+def member_cube(trips: DataFrame, *more: str) -> DataFrame:
     """Exact totals per driver and month, and one row without any per rider and
-    month: (kind, member, month, ...), where `kind` is driver or rider. A trip
+    month: (kind, member, month, ...), where `kind` is driver or rider. `more`
+    columns split those rows further. A trip
     counts for its driver only, so the totals of all rows are those of all trips,
     and a distinct driver or rider is a member. Built in one pass; a login that a
     whole fleet shares is one row per month."""
@@ -251,8 +254,8 @@ def member_cube(trips: DataFrame) -> DataFrame:
     driver = F.struct(F.lit("driver").alias("kind"), F.col("driver_id").alias("member"), *measured)
     nothing = [F.lit(None).cast("double").alias(c) for c in measured]
     rider = F.struct(F.lit("rider").alias("kind"), F.col("rider_id").alias("member"), *nothing)
-    members = trips.select(F.col("pickup_month").alias("month"), F.inline(F.array(driver, rider)))
-    fine = members.groupBy("kind", "member", "month").agg(*partials(MEMBER_MEASURES))
+    members = trips.select(F.col("pickup_month").alias("month"), *more, F.inline(F.array(driver, rider)))
+    fine = members.groupBy(*MEMBER_KEYS, *more).agg(*partials(MEMBER_MEASURES))
     return fine.withColumn("trips", F.when(F.col("kind") == "driver", F.col("trips")).otherwise(F.lit(0)))
 
 

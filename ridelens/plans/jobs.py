@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelens.operators import activity
+from ridelens.operators import activity, fares
 from ridelens.operators import curate as C
 from ridelens.operators import measures as M
 from ridelens.operators import quality as Q
@@ -20,7 +20,7 @@ from ridelens.operators import stored, versions
 from ridelens.operators import windows as W
 from ridelens.operators.forecast import demand_forecast as forecast_demand
 from ridelens.operators.ordering import order_by_levels, top_k
-from ridelens.plans import publish
+from ridelens.plans import publish, refresh
 from ridelens.schema import DISTANCE_BANDS, RAW_SCHEMA
 from ridelens.session import refreshed_folder, scratch_folder
 from ridelens.sources import csv_files, feed, report_files, store, views
@@ -399,6 +399,14 @@ def run_trip_etl(spark, root):
     return publish.run_trip_etl(spark, _feed_lines(spark, root), refreshed_folder(spark, "etl", root))
 
 
+def refresh_new_files(spark, root, runs=("2024-07-01 00:00:00", "2024-10-01 00:00:00", "2025-02-01 00:00:00"), folder=None):
+    """Store and reports brought up to date by runs that take in only newly landed files."""
+    base = folder or scratch_folder(spark, "refreshed")
+    for run_at in runs:
+        refresh.refresh_new_files(_feed_lines(spark, root), base, run_at)
+    return refresh.read_runs(spark, base)
+
+
 # Reports stored by earlier runs.
 
 
@@ -553,6 +561,12 @@ def rider_scores(spark, root):
     return activity.rider_scores(_latest_curated(spark, root))
 
 
+def fare_check(spark, root, start="2024-12-01"):
+    """Fares of the trips since a date beside those to expect from earlier trips."""
+    latest = versions.latest_versions(_arrivals(spark, root))
+    return fares.fare_check(C.curate_trips(latest, keep=["arrival_no"]), start)
+
+
 def late_upload_audit(spark, root):
     """Per day, how long after their end trips arrive and stop changing."""
     return versions.late_upload_audit(_arrivals(spark, root))
