@@ -11,9 +11,9 @@ last check are not compared with it.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, reduce
 from itertools import repeat
 
 import numpy as np
@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelens.llm.common import packed, read, unpacked
+from ridelens.llm.common import checkpoint, packed, read, unpacked
 
 WORD = re.compile(r"\w+")
 #: Words of a passage, and how far apart windows of a document begin.
@@ -224,9 +224,9 @@ def _latent_basis(passages: DataFrame, rarity: np.ndarray, rounds: int = 3) -> n
     return basis
 
 
-def prepare_benchmark(docs: DataFrame, benchmark: DataFrame) -> list[Benchmark]:
+def prepare_benchmark(docs: DataFrame, benchmark: DataFrame) -> Iterator[Benchmark]:
     """Latent spaces for all items of `benchmark` (item_id, text), at most some
-    `MAX_ITEMS` in each; word statistics come from all of `docs`.
+    `MAX_ITEMS` in each, one after the other; word statistics come from all of `docs`.
 
     Items without a word, NULL texts among them, and items without an id are left
     out. Repeated rows count once.
@@ -234,7 +234,6 @@ def prepare_benchmark(docs: DataFrame, benchmark: DataFrame) -> list[Benchmark]:
     spark = docs.sparkSession
     items = benchmark.select("item_id", "text").dropna().distinct()
     groups = -(-items.count() // MAX_ITEMS)
-    prepared = []
     for group in range(groups):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(groups)) == group).orderBy("item_id", "text").collect()
         short: dict[tuple[str, ...], list[int]] = {}
@@ -243,7 +242,8 @@ def prepare_benchmark(docs: DataFrame, benchmark: DataFrame) -> list[Benchmark]:
                 short.setdefault(tuple(words), []).append(row.item_id)
         rows = [row for row in rows if len(words_of(row.text)) >= LEAST_WORDS]
         if not rows:
-            prepared += [Benchmark([], [], [], {}, short=short)] if short else []
+            if short:
+                yield Benchmark([], [], [], {}, short=short)
             continue
         texts = [words_of(row.text) for row in rows]
         vocabulary = {w: i for i, w in enumerate(sorted({w for words in texts for w in words}))}
@@ -255,19 +255,21 @@ def prepare_benchmark(docs: DataFrame, benchmark: DataFrame) -> list[Benchmark]:
         it.basis = np.pad(_latent_basis(passages, it.rarity) * it.rarity[:, None], ((0, 1), (0, 0))).astype(np.float32)
         padded = np.array([words + [-1] * (PASSAGE - len(words)) for _, words in cut])
         it.passages, it.passage_item = it.vectors(padded), np.array([i for i, _ in cut])
-        prepared.append(it)
-    return prepared
+        yield it
 
 
-def find_leaks(docs: DataFrame, benchmarks: list[Benchmark], least_cosine: float = 0.5, least_shared: float = 0.6) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmarks: Iterable[Benchmark], least_cosine: float = 0.5, least_shared: float = 0.6) -> DataFrame:
     """`docs` with `leaks`, the benchmark items found anywhere in the whole
     `text`: item_id, cosine, the shares of the item's and of its answer's words
     found in order, and the word at which the match was seen.
 
     An item counts if `least_shared` of its words and half of its answer's are
     there; one of fewer than `LEAST_WORDS` words only if all of them are there in
-    one run. NULL and empty texts hold none. An existing column is replaced.
+    one run. NULL and empty texts hold none. An existing column is replaced. The
+    tasks hold all of `benchmarks` at once; `leaked_pairs` and `drop_leaks` take them
+    one by one.
     """
+    benchmarks = list(benchmarks)
 
     @F.arrow_udf("array<struct<item_id: long, cosine: double, shared: double, answer_shared: double, word: int>>")
     def leaks(texts: pa.Array) -> pa.Array:
@@ -277,14 +279,29 @@ def find_leaks(docs: DataFrame, benchmarks: list[Benchmark], least_cosine: float
     return docs.withColumn("leaks", leaks("text"))
 
 
+def leaked_pairs(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """One row per document and benchmark item that it holds: doc_id and what
+    `find_leaks` says of the item. Each group of items has a pass of its own over
+    `docs`, whose rows are kept before the next group is prepared, so a large
+    benchmark needs more time but not more memory."""
+
+    def pairs(docs: DataFrame, groups: list[Benchmark]) -> DataFrame:
+        found = find_leaks(docs.select("doc_id", "text"), groups)
+        return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+
+    passes = (checkpoint(pairs(docs, [group])) for group in prepare_benchmark(docs, benchmark))
+    return reduce(DataFrame.unionAll, passes, pairs(docs.where(F.lit(False)), []))
+
+
 def leaked_items(spark: SparkSession, root: str) -> DataFrame:
     """Each benchmark item found in a document, one row per pair."""
-    docs = read(spark, root, "documents").select("doc_id", "text")
-    found = find_leaks(docs, prepare_benchmark(docs, read(spark, root, "benchmark")))
-    return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+    return leaked_pairs(read(spark, root, "documents"), read(spark, root, "benchmark"))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """`docs` without those that hold a benchmark item."""
-    found = find_leaks(packed(docs), prepare_benchmark(docs, read(spark, root, "benchmark"))).where(F.size("leaks") == 0)
-    return found.select(*unpacked(found, docs.columns))
+    """`docs` without those that hold a benchmark item. Between two groups of items
+    the documents left are written to the checkpoint folder."""
+    kept = packed(docs)
+    for number, group in enumerate(prepare_benchmark(docs, read(spark, root, "benchmark"))):
+        kept = find_leaks(checkpoint(kept) if number else kept, [group]).where(F.size("leaks") == 0).drop("leaks")
+    return kept.select(*unpacked(kept, docs.columns))
