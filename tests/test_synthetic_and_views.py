@@ -2,6 +2,9 @@
 
 import datetime as dt
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from ridelens.operators import curate as C
 from ridelens.plans.publish import run_pipeline
 from ridelens.sources.synthetic import GENERATED_CITIES, PAYMENT_TYPES, generate_trips
@@ -44,6 +47,18 @@ def test_query_trips(spark):
     trips = C.curate_trips(generate_trips(spark, 1000))
     got = query_trips(trips, "SELECT city, count(*) AS n FROM trips GROUP BY city").collect()
     assert sum(r.n for r in got) == 1000
+    assert not spark.catalog.tableExists("trips")
+
+
+def test_query_trips_leaves_the_session_s_views(spark):
+    spark.range(3).createOrReplaceTempView("trips")
+    answer = query_trips(C.curate_trips(generate_trips(spark, 10)), "SELECT * FROM trips")
+    assert spark.table("trips").count() == 3
+    with pytest.raises(AnalysisException):
+        query_trips(spark.range(1), "SELECT nothing FROM trips")
+    assert spark.table("trips").count() == 3
+    spark.catalog.dropTempView("trips")
+    assert answer.count() == 10
 
 
 def test_run_pipeline(spark, tmp_path):
