publish_reports: gather riders as keys only

Symptom: The aggregation that builds totals per driver and rider spilled to disk when a task read a large share of the trips.
Evidence: Over 0.37 GB of trips (7.2 million, 6 tasks, 2.4 GB heap, default partition sizes) that stage wrote 287 MB of spill and its largest task held 327 MB. Most of its rows were riders, each with some 20 empty sums and counts.
Fix: Rider ids and months are read apart and reduced as plain keys. Drivers keep their totals. The business summary takes its totals from the small trip cube, and counts drivers and riders by key. Stored trips are read a third time for this, but only those two columns.
Effect: at 1 GB of input CPU 1638 -> 1275 s, shuffle 5.39 -> 4.98 GB, spill 1.01 -> 0.00 GB, read 5.52 -> 7.08 GB, longest task 32 -> 29 s, peak JVM execution memory of a task 918 -> 470 MB; at 6 GB of input CPU 6576 -> 5229 s, shuffle 33.11 -> 30.41 GB, spill 6.16 -> 0.00 GB, read 33.20 -> 42.49 GB, longest task 34 -> 28 s, peak JVM execution memory of a task 1141 -> 537 MB; with hot keys, at 1 GB of input CPU 1497 -> 1300 s, shuffle 5.33 -> 4.81 GB, spill 0.67 -> 0.00 GB, read 5.51 -> 7.01 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 918 -> 436 MB.

@@ -237,7 +237,7 @@ def report_from_cube(cube: DataFrame, name: str) -> DataFrame:
 
 
 # Measures kept per driver and month, and the reports that roll up from those
-# totals, from the months that riders rode in, and from the trip cube's cities.
+# totals, from the months that riders rode in, and from the trip cube.
 MEMBER_KEYS = ("kind", "member", "month")
 MEMBER_MEASURES = ("total", "km", "stars", "secs")
 MEMBER_REPORTS = ("top_drivers", "monthly_trends", "business_summary")
@@ -248,15 +248,16 @@ def member_cube(trips: DataFrame, *more: str) -> DataFrame:
     month: (kind, member, month, ...), where `kind` is driver or rider. `more`
     columns split those rows further. A trip
     counts for its driver only, so the totals of all rows are those of all trips,
-    and a distinct driver or rider is a member. Built in one pass; a login that a
-    whole fleet shares is one row per month."""
-    measured = [MEASURE_COLUMNS.get(m, "trip_duration_minutes") for m in MEMBER_MEASURES]
-    driver = F.struct(F.lit("driver").alias("kind"), F.col("driver_id").alias("member"), *measured)
-    nothing = [F.lit(None).cast("double").alias(c) for c in measured]
-    rider = F.struct(F.lit("rider").alias("kind"), F.col("rider_id").alias("member"), *nothing)
-    members = trips.select(F.col("pickup_month").alias("month"), *more, F.inline(F.array(driver, rider)))
-    fine = members.groupBy(*MEMBER_KEYS, *more).agg(*partials(MEMBER_MEASURES))
-    return fine.withColumn("trips", F.when(F.col("kind") == "driver", F.col("trips")).otherwise(F.lit(0)))
+    and a distinct driver or rider is a member. A login that a whole fleet shares
+    is one row per month. Riders are far more than drivers, so they are gathered
+    apart, as keys only: tasks then hold no empty totals for them."""
+    keys = (*MEMBER_KEYS, *more)
+
+    def keyed(kind: str) -> DataFrame:
+        return trips.withColumns({"kind": F.lit(kind), "member": F.col(f"{kind}_id"), "month": F.col("pickup_month")})
+
+    riders = keyed("rider").select(*keys).distinct()
+    return totals(keyed("driver"), keys, MEMBER_MEASURES).unionByName(riders, allowMissingColumns=True)
 
 
 def report_from_members(members: DataFrame, cube: DataFrame, name: str) -> DataFrame:
@@ -279,9 +280,9 @@ def report_from_members(members: DataFrame, cube: DataFrame, name: str) -> DataF
         return months.select(
             "month", _count(), revenue.alias("monthly_revenue"), fare.alias("avg_fare"), "active_drivers", "active_riders"
         ).orderBy(F.asc_nulls_last("month"))
-    each = rollup(members, ["kind", "member"], MEMBER_MEASURES)
-    known = [F.count(F.when(F.col("kind") == kind, F.col("member"))).alias(f"total_{kind}s") for kind in ("driver", "rider")]
-    return rollup(each, [], MEMBER_MEASURES, *known).select(
+    each = members.select("kind", "member").distinct()
+    known = each.agg(*[F.count(F.when(F.col("kind") == kind, F.col("member"))).alias(f"total_{kind}s") for kind in ("driver", "rider")])
+    return rollup(cube, [], MEMBER_MEASURES).crossJoin(known).select(
         F.coalesce(_count(), F.lit(0)).alias("total_trips"),
         cube.agg(F.count_distinct("city")).scalar().alias("cities_covered"),
         "total_drivers",

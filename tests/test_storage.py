@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridelens.operators import curate as C
-from ridelens.operators.reports import REPORTS
+from ridelens.operators.reports import REPORTS, member_cube
 from ridelens.plans import jobs, publish
 from ridelens.plans.publish import publish_reports, run_pipeline, run_trip_etl
 from ridelens.schema import CURATED_COLUMNS, REPORT_NAMES
@@ -112,6 +112,12 @@ def test_all_reports_from_two_reads(spark, data_dir, tmp_path, which):
         assert rows_of(report_files.read_report(spark, root, name)) == rows_of(report(trips_read)), name
 
 
+def test_riders_are_gathered_without_totals(spark, sf0001):
+    plan = member_cube(jobs.curated_trips(spark, sf0001))._jdf.queryExecution().sparkPlan().toString()
+    _, _, riders = plan.partition("functions=[]")
+    assert "rider_id" in riders and "sum(" not in riders
+
+
 def test_missing_report_is_an_error(spark, tmp_path):
     with pytest.raises(report_files.ReportNotFound):
         report_files.read_report(spark, str(tmp_path), "city_revenue_analysis").collect()
