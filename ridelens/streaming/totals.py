stream_monthly_trends: cache only the columns that the totals need

Symptom: Keeping monthly trends over a stream spent most of its time on one stage, which curates and caches each micro-batch.
Evidence: The cached batch held all 30 curated columns, so every derived column was worked out for every trip. The totals and the distinct ids read only 7 of them. Over 0.09 GB this stage took 35 of some 50 task seconds.
Fix: The stream keeps the group, id and measure columns only, before a batch is cached. The reader of the trip files then skips the other columns too.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 814 -> 572 s, shuffle 0.96 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 8.67 -> 3.60 GB, longest task 41 -> 24 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 4156 -> 2190 s, shuffle 4.81 -> 3.23 GB, spill 1.02 -> 0.34 GB, read 40.01 -> 21.57 GB, longest task 48 -> 24 s, peak JVM execution memory of a task 1376 -> 460 MB; with hot keys, at 1 GB of input CPU 793 -> 493 s, shuffle 0.93 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 8.52 -> 3.44 GB, longest task 39 -> 19 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -26,6 +26,8 @@ from ridelens.functions.exact import sum_of_parts
 from ridelens.operators.reports import mean_of, rollup, totals
 
 MEASURES = ("total", "km", "secs", "stars")
+# The trip columns that these measures are made of.
+MEASURED = ("total_amount", "distance_km", "trip_duration_minutes", "rating_filled")
 
 
 def folders_up_to(batch_id: int, after: int = -1) -> list[int]:
@@ -56,6 +58,8 @@ def start_running_totals(
     """Keep, per group of `keys`, the trips of a stream, their exact sums and the
     different values of the `distinct` columns in `sink`."""
     spark = trips.sparkSession
+    # Each micro-batch is cached, so only what it's read for may be in it.
+    trips = trips.select(*dict.fromkeys([*keys, *distinct, *MEASURED]))
     kept = {"totals": totals(trips, keys, MEASURES)} | ({"members": _members(trips, keys, distinct)} if distinct else {})
     schemas = {name: df.schema for name, df in kept.items()}
     for name, schema in schemas.items():

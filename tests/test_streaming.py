@@ -4,13 +4,14 @@ import os
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
 from ridelens.operators import curate as C
 from ridelens.operators import reports as R
 from ridelens.plans import jobs
 from ridelens.schema import RAW_SCHEMA
 from ridelens.streaming.reports import READERS, start_running_report
-from ridelens.streaming.totals import folders_up_to
+from ridelens.streaming.totals import folders_up_to, start_running_totals
 from tests.helpers import rows_of
 
 BATCH = {
@@ -75,6 +76,26 @@ def test_folders_merge_as_batches_come(spark, sf0001, tmp_path):
     assert rows_of(READERS["monthly_trends"](spark, sink)) == want
 
 
+def test_batches_hold_only_the_columns_that_totals_need(spark, sf0001, tmp_path):
+    source = str(tmp_path / "source")
+    raw = jobs.raw_trips(spark, sf0001).limit(50)
+    raw.write.parquet(source)
+    read = {c: spark.sparkContext.accumulator(0) for c in ("total_amount", "driver_tip")}
+
+    def counted(column):
+        def count(amount, seen=read[column]):
+            seen.add(1)
+            return amount
+
+        return F.udf(count, "double")(column)
+
+    curated = C.curate_with_rating(spark.readStream.schema(RAW_SCHEMA).parquet(source), None)
+    trips = curated.withColumns({c: counted(c) for c in read})
+    start_running_totals(trips, ["pickup_month"], ["rider_id"], str(tmp_path / "sink"), str(tmp_path / "checkpoint")).awaitTermination()
+    assert read["total_amount"].value == C.curate_with_rating(spark.read.schema(RAW_SCHEMA).parquet(source), None).count()
+    assert read["driver_tip"].value == 0
+
+
 def test_folders_cover_every_batch_once():
     covers = {}
     for batch in range(100):
