stream_business_summary: don't compare ids again within one folder

Symptom: Reading the summary shuffled all stored city, driver and rider ids to remove repeats, though the stream had just done so when it wrote them.
Evidence: The ids of one folder are different from each other. Only those of several folders can be repeats, yet the reader compared them in either case.
Fix: The reader removes repeats only when the batches so far lie in more than one folder. They lie in one after the first batch, and whenever the number of batches is a power of two.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 605 -> 418 s, shuffle 0.27 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 8.54 -> 3.64 GB, longest task 33 -> 17 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 3079 -> 1808 s, shuffle 1.78 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 39.20 -> 21.87 GB, longest task 42 -> 24 s, peak JVM execution memory of a task 403 -> 302 MB; with hot keys, at 1 GB of input CPU 642 -> 467 s, shuffle 0.27 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 8.38 -> 3.49 GB, longest task 34 -> 20 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -94,10 +94,13 @@ def running_measures(spark: SparkSession, sink: str, keys: Sequence[str], distin
     far, with the same rounding as the batch reports."""
     rows = spark.read.parquet(f"{sink}/totals")
     latest = max((r.batch_id for r in rows.select("batch_id").distinct().collect()), default=-1)
-    needed = F.col("batch_id").isin(folders_up_to(latest))
+    folders = folders_up_to(latest)
+    needed = F.col("batch_id").isin(folders)
     rows = rows.where(needed).drop("batch_id")
     if distinct:
-        members = spark.read.parquet(f"{sink}/members").where(needed).drop("batch_id").distinct()
+        members = spark.read.parquet(f"{sink}/members").where(needed).drop("batch_id")
+        # Within one folder, each is there once.
+        members = members.distinct() if len(folders) > 1 else members
         rows = rows.unionByName(members, allowMissingColumns=True)
     counts = [F.count_if(F.col("kind") == c).alias(f"distinct_{c}") for c in distinct]
     return rollup(rows, keys, MEASURES, *counts).select(

@@ -96,6 +96,20 @@ def test_batches_hold_only_the_columns_that_totals_need(spark, sf0001, tmp_path)
     assert read["driver_tip"].value == 0
 
 
+def test_ids_are_compared_only_across_folders(spark, sf0001, tmp_path):
+    raw = jobs.raw_trips(spark, sf0001).limit(200)
+    source, sink = str(tmp_path / "source"), str(tmp_path / "sink")
+    # The same trips again in the second and third batch: no new ids.
+    for batch, folders in enumerate([1, 1, 2], 1):
+        raw.write.mode("append").parquet(source)
+        stream = spark.readStream.schema(RAW_SCHEMA).parquet(source)
+        start_running_report(stream, "business_summary", sink, str(tmp_path / "checkpoint")).awaitTermination()
+        report = READERS["business_summary"](spark, sink)
+        assert ("keys=[kind" in report._jdf.queryExecution().sparkPlan().toString()) == (folders > 1)
+        want = R.business_summary(C.curate_with_rating(spark.read.schema(RAW_SCHEMA).parquet(source), None))
+        assert rows_of(report) == rows_of(want), batch
+
+
 def test_folders_cover_every_batch_once():
     covers = {}
     for batch in range(100):
